@@ -1,12 +1,510 @@
 """Reference SQL (DuckDB dialect) that states what some queries return.
 
 Each statement reads the input tables registered as views under their own
-names; the tests compare the Spark queries with these results.
+names. The statements are written independently of the Spark code, from
+the definitions of the queries, and the tests compare the two. Decimal
+band limits are tested by cross-multiplying, because DuckDB divides
+decimals in double precision.
 """
 
 from __future__ import annotations
 
+# Text bars: one row per element of data.tradesTable.rows of every valid body.
+FLATTENED_BARS_CTE = r"""
+valid_bodies as (
+    select response_id, body::JSON as j from quote_responses where json_valid(body)
+),
+bar_arrays as (
+    select response_id, j->>'$.data.symbol' as symbol,
+           cast(j->'$.data.tradesTable.rows' as JSON[]) as elements
+    from valid_bodies
+    where json_type(j->'$.data.tradesTable.rows') = 'ARRAY'
+),
+bar_elements as (
+    select response_id, symbol, u.e, cast(u.pos - 1 as integer) as position
+    from bar_arrays, unnest(elements) with ordinality as u(e, pos)
+),
+text_bars as (
+    select response_id, position, symbol,
+           case
+             when regexp_full_match(e->>'date', '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+               then try_strptime(e->>'date', '%m/%d/%Y')
+             when regexp_full_match(e->>'date', '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+               then try_strptime(e->>'date', '%Y-%m-%d')
+           end as date,
+           e->>'open' as open, e->>'high' as high, e->>'low' as low,
+           e->>'close' as close, e->>'volume' as volume
+    from bar_elements
+)"""
+
+# Typed bars: prices to decimal(13,4), volume to bigint ('N/A' is 0).
+CLEANSED_BARS_CTE = FLATTENED_BARS_CTE + r""",
+typed_bars as (
+    select response_id, position, symbol, date,
+           case when regexp_full_match(replace(replace(open, '$', ''), ',', ''), '[+-]?[0-9]{1,9}([.][0-9]+)?')
+                then cast(replace(replace(open, '$', ''), ',', '') as decimal(13,4)) end as open,
+           case when regexp_full_match(replace(replace(high, '$', ''), ',', ''), '[+-]?[0-9]{1,9}([.][0-9]+)?')
+                then cast(replace(replace(high, '$', ''), ',', '') as decimal(13,4)) end as high,
+           case when regexp_full_match(replace(replace(low, '$', ''), ',', ''), '[+-]?[0-9]{1,9}([.][0-9]+)?')
+                then cast(replace(replace(low, '$', ''), ',', '') as decimal(13,4)) end as low,
+           case when regexp_full_match(replace(replace(close, '$', ''), ',', ''), '[+-]?[0-9]{1,9}([.][0-9]+)?')
+                then cast(replace(replace(close, '$', ''), ',', '') as decimal(13,4)) end as close,
+           case when volume = 'N/A' then 0
+                when regexp_full_match(replace(volume, ',', ''), '[0-9]+')
+                then try_cast(replace(volume, ',', '') as bigint) end as volume
+    from text_bars
+)"""
+
+# The bars: latest response per (symbol, date), then the lowest position.
+LATEST_BARS_CTE = CLEANSED_BARS_CTE + r""",
+bars as (
+    select symbol, date, open, high, low, close, volume from (
+        select *, row_number() over (partition by symbol, date
+                                     order by response_id desc, position) as rn
+        from typed_bars where symbol is not null and date is not null)
+    where rn = 1
+),
+measured as (
+    select *,
+           cast((open + high + low + close) * 0.25 as decimal(17,6)) as olhc4,
+           cast(open - close as decimal(14,4)) as oc_delta,
+           cast(high - low as decimal(14,4)) as hl_delta
+    from bars
+),
+indexed as (
+    select *,
+           case when olhc4 <> 0 then cast(oc_delta as double) / cast(olhc4 as double) end as relative_oc,
+           case when olhc4 <> 0 then cast(hl_delta as double) / cast(olhc4 as double) end as relative_hl,
+           row_number() over (partition by symbol order by date) as x,
+           -- relative move band, compared exactly by cross-multiplying with the sign of olhc4
+           case
+             when olhc4 is null or olhc4 = 0 or oc_delta is null then 'level'
+             when oc_delta * sign(olhc4) > 0.01 * abs(olhc4) then 'up_g_0.01'
+             when oc_delta * sign(olhc4) > 0.005 * abs(olhc4) then 'up_b_0.01_0.005'
+             when oc_delta * sign(olhc4) > 0.0025 * abs(olhc4) then 'up_b_0.005_0.0025'
+             when oc_delta * sign(olhc4) < -0.01 * abs(olhc4) then 'down_g_0.01'
+             when oc_delta * sign(olhc4) < -0.005 * abs(olhc4) then 'down_b_0.01_0.005'
+             when oc_delta * sign(olhc4) < -0.0025 * abs(olhc4) then 'down_b_0.005_0.0025'
+             else 'level'
+           end as relative_move_state
+    from measured
+),
+features as (
+    select *,
+           avg(volume) over w14 as ma_vol_14,
+           avg(cast(olhc4 as double)) over w14 as ma_olhc_14,
+           case when count(olhc4) over w14 >= 2 then regr_slope(cast(olhc4 as double), x) over w14 end
+               as slope_olhc_14,
+           case when count(olhc4) over w14 >= 2 then regr_intercept(cast(olhc4 as double), x) over w14 end
+               as intercept_olhc_14
+    from indexed
+    window w14 as (partition by symbol order by date rows between 13 preceding and current row)
+),
+states as (
+    select symbol, date,
+           case when open > prev_close then 'up' when open < prev_close then 'down' else 'level' end
+               as open_gap_state,
+           case when olhc4 > prev_olhc4 then 'up' when olhc4 < prev_olhc4 then 'down' else 'level' end
+               as typical_price_state,
+           relative_move_state
+    from (select *,
+                 case when row_number() over w = 1 then close else lag(close) over w end as prev_close,
+                 case when row_number() over w = 1 then olhc4 else lag(olhc4) over w end as prev_olhc4
+          from indexed window w as (partition by symbol order by date))
+)"""
+
+
+def _with(cte: str, body: str) -> str:
+    return "with " + cte.strip() + "\n" + body.strip()
+
+
+def _matrix(state: str) -> str:
+    """Transition probabilities of one state column of ``states``."""
+    return _with(LATEST_BARS_CTE, f"""
+, pairs as (
+    select symbol, {state} as event, lead({state}) over (partition by symbol order by date) as next_event
+    from states
+),
+counts as (
+    select symbol, event, next_event, count(*) as c from pairs where next_event is not null
+    group by all
+)
+select symbol, event, next_event,
+       c / sum(c) over (partition by symbol) as tuple_p,
+       c / sum(c) over (partition by symbol, event) as transition_p
+from counts
+""")
+
+
+FLATTEN_QUOTES_SQL = _with(FLATTENED_BARS_CTE, """
+select response_id, position, symbol, date, open, high, low, close, volume from text_bars
+""")
+
+CLEANSE_PRICES_SQL = _with(CLEANSED_BARS_CTE, """
+select response_id, position, symbol, date, open, high, low, close from typed_bars
+""")
+
+CLEANSE_VOLUME_SQL = _with(CLEANSED_BARS_CTE, "select response_id, position, volume from typed_bars")
+
+LATEST_BARS_SQL = _with(LATEST_BARS_CTE, "select * from bars")
+
+TREND_FEATURES_SQL = _with(LATEST_BARS_CTE, """
+select symbol, date, open, high, low, close, volume, olhc4, oc_delta, hl_delta, relative_oc, relative_hl,
+       ma_vol_14, ma_olhc_14, x, slope_olhc_14, intercept_olhc_14, atan(slope_olhc_14) as phi_slope_olhc_14
+from features
+""")
+
+TYPICAL_PRICE_SQL = _with(LATEST_BARS_CTE, "select symbol, date, olhc4 from measured")
+PRICE_DELTAS_SQL = _with(LATEST_BARS_CTE, "select symbol, date, oc_delta, hl_delta from measured")
+RELATIVE_DELTAS_SQL = _with(LATEST_BARS_CTE, "select symbol, date, relative_oc, relative_hl from indexed")
+BAR_INDEX_SQL = _with(LATEST_BARS_CTE, "select symbol, date, x from indexed")
+MOVING_AVG_VOLUME_SQL = _with(LATEST_BARS_CTE, "select symbol, date, ma_vol_14 from features")
+MOVING_AVG_PRICE_SQL = _with(LATEST_BARS_CTE, "select symbol, date, ma_olhc_14 from features")
+ROLLING_SLOPE_SQL = _with(LATEST_BARS_CTE, "select symbol, date, slope_olhc_14 from features")
+ROLLING_INTERCEPT_SQL = _with(LATEST_BARS_CTE, "select symbol, date, intercept_olhc_14 from features")
+SLOPE_ANGLE_SQL = _with(LATEST_BARS_CTE, "select symbol, date, atan(slope_olhc_14) as phi_slope_olhc_14 "
+                                         "from features")
+
+CLASSIFY_STATES_SQL = _with(LATEST_BARS_CTE, """
+select symbol, date, open_gap_state, typical_price_state, relative_move_state from states
+""")
+
+PREVIOUS_VALUE_SQL = _with(LATEST_BARS_CTE, """
+select symbol, date,
+       case when row_number() over w = 1 then close else lag(close) over w end as prev_close,
+       case when row_number() over w = 1 then olhc4 else lag(olhc4) over w end as prev_olhc4
+from measured window w as (partition by symbol order by date)
+""")
+
+ADJACENT_STATES_SQL = _with(LATEST_BARS_CTE, """
+select symbol, date, relative_move_state as event,
+       lag(relative_move_state) over w as prev_event, lead(relative_move_state) over w as next_event
+from states window w as (partition by symbol order by date)
+""")
+
+TRANSITION_COUNTS_SQL = _with(LATEST_BARS_CTE, """
+, pairs as (
+    select symbol, relative_move_state as event,
+           lead(relative_move_state) over (partition by symbol order by date) as next_event
+    from states
+),
+counts as (select symbol, event, next_event, count(*) as c from pairs where next_event is not null group by all)
+select symbol, event, next_event, c as count_per_event_tuple,
+       sum(c) over (partition by symbol, event) as count_per_event,
+       sum(c) over (partition by symbol) as count_per_symbol
+from counts
+""")
+
+OPEN_GAP_MATRIX_SQL = _matrix("open_gap_state")
+TYPICAL_PRICE_MATRIX_SQL = _matrix("typical_price_state")
+RELATIVE_MOVE_MATRIX_SQL = _matrix("relative_move_state")
+
+VOLUME_CHANGE_MATRIX_SQL = _with(LATEST_BARS_CTE, """
+, labelled as (
+    select symbol, date,
+           case when volume > (case when row_number() over w = 1 then volume else lag(volume) over w end) then 'up'
+                when volume < (case when row_number() over w = 1 then volume else lag(volume) over w end) then 'down'
+                else 'level' end as event
+    from bars window w as (partition by symbol order by date)
+),
+pairs as (select symbol, event, lead(event) over (partition by symbol order by date) as next_event from labelled),
+counts as (select symbol, event, next_event, count(*) as c from pairs where next_event is not null group by all)
+select symbol, event, next_event,
+       c / sum(c) over (partition by symbol) as tuple_p,
+       c / sum(c) over (partition by symbol, event) as transition_p
+from counts
+""")
+
+POOLED_MATRIX_SQL = _with(LATEST_BARS_CTE, """
+, pairs as (
+    select relative_move_state as event,
+           lead(relative_move_state) over (partition by symbol order by date) as next_event
+    from states
+),
+counts as (select event, next_event, count(*) as c from pairs where next_event is not null group by all)
+select event, next_event, c / sum(c) over () as tuple_p, c / sum(c) over (partition by event) as transition_p
+from counts
+""")
+
+MATRIX_BY_YEAR_SQL = _with(LATEST_BARS_CTE, """
+, pairs as (
+    select symbol, cast(year(date) as integer) as year, open_gap_state as event,
+           lead(open_gap_state) over (partition by symbol order by date) as next_event
+    from states
+),
+counts as (select symbol, year, event, next_event, count(*) as c from pairs where next_event is not null group by all)
+select symbol, year, event, next_event,
+       c / sum(c) over (partition by symbol, year) as tuple_p,
+       c / sum(c) over (partition by symbol, year, event) as transition_p
+from counts
+""")
+
+NEXT_STATE_FORECAST_SQL = _with(LATEST_BARS_CTE, """
+, pairs as (
+    select symbol, relative_move_state as event,
+           lead(relative_move_state) over (partition by symbol order by date) as next_event
+    from states
+),
+counts as (select symbol, event, next_event, count(*) as c from pairs where next_event is not null group by all),
+probs as (select *, c / sum(c) over (partition by symbol, event) as p from counts),
+best as (
+    select symbol, event, next_event, p from (
+        select *, row_number() over (partition by symbol, event order by p desc, next_event) as rn from probs)
+    where rn = 1
+),
+latest as (
+    select symbol, date as last_date, relative_move_state as last_state from (
+        select *, row_number() over (partition by symbol order by date desc) as rn from states)
+    where rn = 1
+)
+select l.symbol, l.last_date, l.last_state, coalesce(b.next_event, 'level') as next_state, b.p as probability
+from latest l left join best b on b.symbol = l.symbol and b.event = l.last_state
+""")
+
+HOLDOUT_ACCURACY_SQL = _with(LATEST_BARS_CTE, """
+, pairs as (
+    select symbol, date, relative_move_state as event,
+           lead(date) over (partition by symbol order by date) as next_date,
+           lead(relative_move_state) over (partition by symbol order by date) as next_event
+    from states
+),
+train as (
+    select symbol, event, next_event, count(*) as c from pairs
+    where next_event is not null and date < timestamp '2022-01-01' and next_date < timestamp '2022-01-01'
+    group by all
+),
+probs as (select *, c / sum(c) over (partition by symbol, event) as p from train),
+best as (
+    select symbol, event, next_event as predicted from (
+        select *, row_number() over (partition by symbol, event order by p desc, next_event) as rn from probs)
+    where rn = 1
+),
+test as (select * from pairs where next_event is not null and date >= timestamp '2022-01-01')
+select t.symbol, count(*) as test_pairs,
+       count(*) filter (where coalesce(b.predicted, 'level') = t.next_event) as correct,
+       count(*) filter (where coalesce(b.predicted, 'level') = t.next_event) / count(*) as accuracy
+from test t left join best b on b.symbol = t.symbol and b.event = t.event
+group by t.symbol
+""")
+
+TREND_FORECAST_ERROR_SQL = _with(LATEST_BARS_CTE, """
+, paired as (
+    select symbol, slope_olhc_14 * (x + 1) + intercept_olhc_14 as forecast,
+           lead(cast(olhc4 as double)) over (partition by symbol order by date) as next_olhc4
+    from features
+)
+select symbol, count(*) as pairs, avg(next_olhc4 - forecast) as mean_error,
+       avg(abs(next_olhc4 - forecast)) as mean_abs_error
+from paired where forecast is not null and next_olhc4 is not null group by symbol
+""")
+
+BAR_REVISIONS_SQL = _with(CLEANSED_BARS_CTE, """
+select symbol, date, count(distinct (open, high, low, close, volume)) as versions,
+       count(distinct response_id) as responses
+from typed_bars where symbol is not null and date is not null
+group by symbol, date having count(distinct (open, high, low, close, volume)) >= 2
+""")
+
+HISTORY_GAPS_SQL = _with(LATEST_BARS_CTE, """
+, pairs as (
+    select symbol, lag(date) over (partition by symbol order by date) as prev_date, date from bars
+),
+gaps as (
+    select symbol, prev_date, date,
+           (select count(*) from range(prev_date + interval 1 day, date, interval 1 day) r(d)
+            where isodow(d) <= 5) as missing_weekdays
+    from pairs where prev_date is not null
+)
+select symbol, prev_date, date, cast(missing_weekdays as integer) as missing_weekdays
+from gaps where missing_weekdays >= 1
+""")
+
+OHLC_SANITY_SQL = _with(LATEST_BARS_CTE, """
+select symbol, date, open, high, low, close from bars
+where open is not null and high is not null and low is not null and close is not null
+  and not (low <= open and open <= high and low <= close and close <= high and low > 0)
+""")
+
+CHECK_NOT_NULL_SQL = _with(CLEANSED_BARS_CTE, """
+select 'symbol' as "column", count(*) filter (where symbol is null) as failures, count(*) as checked from typed_bars
+union all select 'date', count(*) filter (where date is null), count(*) from typed_bars
+union all select 'open', count(*) filter (where open is null), count(*) from typed_bars
+union all select 'high', count(*) filter (where high is null), count(*) from typed_bars
+union all select 'low', count(*) filter (where low is null), count(*) from typed_bars
+union all select 'close', count(*) filter (where close is null), count(*) from typed_bars
+union all select 'volume', count(*) filter (where volume is null), count(*) from typed_bars
+""")
+
+QUARANTINE_SQL = _with(CLEANSED_BARS_CTE, """
+select response_id, position,
+       list_filter([case when symbol is null then 'symbol' end, case when date is null then 'date' end,
+                    case when open is null then 'open' end, case when high is null then 'high' end,
+                    case when low is null then 'low' end, case when close is null then 'close' end,
+                    case when volume is null then 'volume' end], lambda x: x is not null) as bad_columns
+from typed_bars
+where symbol is null or date is null or open is null or high is null or low is null or close is null
+   or volume is null
+""")
+
+LATEST_RUN_SQL = """
+select id, pipeline_id, started, finished from (
+    select *, row_number() over (partition by pipeline_id order by started desc nulls first, id desc) as rn
+    from pipeline_runs)
+where rn = 1
+"""
+
+RUN_OVERVIEW_SQL = """
+with latest as (
+    select * from (
+        select *, row_number() over (partition by pipeline_id order by started desc nulls first, id desc) as rn
+        from pipeline_runs) where rn = 1
+),
+names as (
+    select pipeline_id, string_agg(base_name, ',' order by base_name collate c) as pipeline_objects
+    from pipeline_objects where base_name is not null group by pipeline_id
+)
+select p.id as pipeline_id, p.name, n.pipeline_objects, l.id as current_run_id,
+       l.started as current_started, l.finished as current_finished
+from pipelines p left join names n on n.pipeline_id = p.id left join latest l on l.pipeline_id = p.id
+"""
+
+RUN_INTERVALS_SQL = """
+with events as (
+    select distinct event_id, pipeline_id, action, ts from run_events where action in ('start', 'finish')
+),
+flagged as (
+    select *, action <> coalesce(lag(action) over (partition by pipeline_id order by ts, event_id), 'finish')
+              as counted
+    from events
+),
+counted as (
+    select *, lead(ts) over (partition by pipeline_id order by ts, event_id) as next_ts
+    from flagged where counted
+)
+select event_id as run_id, pipeline_id, ts as started, next_ts as finished from counted where action = 'start'
+"""
+
+RUN_DURATION_STATS_SQL = """
+with runs as (""" + RUN_INTERVALS_SQL + """)
+select pipeline_id, count(*) as runs, count(*) filter (where finished is null) as open_runs,
+       avg(epoch_us(finished) - epoch_us(started)) / 1e6 as mean_seconds,
+       max(epoch_us(finished) - epoch_us(started)) / 1e6 as max_seconds
+from runs group by pipeline_id
+"""
+
+CHECK_UNIQUE_KEY_SQL = """
+select 'quote_responses' as table_name, cast(response_id as varchar) as key_value, count(*) as occurrences
+from quote_responses where response_id is not null group by 2 having count(*) >= 2
+union all
+select 'pipelines', cast(id as varchar), count(*) from pipelines where id is not null group by 2 having count(*) >= 2
+union all
+select 'pipeline_objects', cast(id as varchar), count(*) from pipeline_objects where id is not null
+group by 2 having count(*) >= 2
+union all
+select 'pipeline_runs', cast(id as varchar), count(*) from pipeline_runs where id is not null
+group by 2 having count(*) >= 2
+union all
+select 'run_events', cast(event_id as varchar), count(*) from run_events where event_id is not null
+group by 2 having count(*) >= 2
+union all
+select 'hash_ledger', base_object_name || '|' || hash, count(*) from hash_ledger
+where base_object_name is not null and hash is not null group by 2 having count(*) >= 2
+"""
+
+CHECK_FOREIGN_KEY_SQL = """
+select 'pipeline_objects.pipeline_id' as child, pipeline_id as value, count(*) as rows from pipeline_objects
+where pipeline_id is not null and pipeline_id not in (select id from pipelines where id is not null) group by 2
+union all
+select 'pipeline_runs.pipeline_id', pipeline_id, count(*) from pipeline_runs
+where pipeline_id is not null and pipeline_id not in (select id from pipelines where id is not null) group by 2
+union all
+select 'run_events.pipeline_id', pipeline_id, count(*) from run_events
+where pipeline_id is not null and pipeline_id not in (select id from pipelines where id is not null) group by 2
+union all
+select 'hash_ledger.run_id', run_id, count(*) from hash_ledger
+where run_id is not null and run_id not in (select id from pipeline_runs where id is not null) group by 2
+union all
+select 'hash_ledger.landing_id', landing_id, count(*) from hash_ledger
+where landing_id is not null
+  and landing_id not in (select response_id from quote_responses where response_id is not null) group by 2
+"""
+
+SYMBOL_UNIVERSE_SQL = """
+with entries as (
+    select file_id, upper(trim(e->>'Symbol')) as symbol
+    from constituent_files, unnest(cast(body::JSON as JSON[])) as u(e)
+)
+select symbol, count(distinct file_id) as files from entries
+where symbol is not null and symbol <> '' group by symbol
+"""
+
+SYMBOL_COVERAGE_SQL = _with(LATEST_BARS_CTE, """
+, universe as (
+    select distinct upper(trim(e->>'Symbol')) as symbol
+    from constituent_files, unnest(cast(body::JSON as JSON[])) as u(e)
+    where upper(trim(e->>'Symbol')) <> ''
+),
+spans as (select symbol, count(*) as bars, min(date) as first_date, max(date) as last_date from bars group by 1)
+select coalesce(u.symbol, s.symbol) as symbol, u.symbol is not null as listed, coalesce(s.bars, 0) as bars,
+       s.first_date, s.last_date
+from universe u full join spans s on s.symbol = u.symbol
+""")
+
+SCOPE_HISTORY_SQL = _with(LATEST_BARS_CTE, """
+, universe as (
+    select distinct upper(trim(e->>'Symbol')) as symbol
+    from constituent_files, unnest(cast(body::JSON as JSON[])) as u(e)
+)
+select symbol, date, open, high, low, close, volume from (
+    select *, row_number() over (partition by symbol order by date desc) as rn from bars
+    where symbol in (select symbol from universe where symbol is not null)
+      and date between timestamp '2014-02-10' and timestamp '2024-02-10')
+where rn <= 9999
+""")
+
 
 def reference_sql() -> dict[str, str]:
     """Reference SQL by query name."""
-    return {}
+    return {
+        "flatten_quotes": FLATTEN_QUOTES_SQL,
+        "cleanse_prices": CLEANSE_PRICES_SQL,
+        "cleanse_volume": CLEANSE_VOLUME_SQL,
+        "dedupe_bars": LATEST_BARS_SQL,
+        "trend_features": TREND_FEATURES_SQL,
+        "typical_price": TYPICAL_PRICE_SQL,
+        "price_deltas": PRICE_DELTAS_SQL,
+        "relative_deltas": RELATIVE_DELTAS_SQL,
+        "bar_index": BAR_INDEX_SQL,
+        "moving_avg_volume": MOVING_AVG_VOLUME_SQL,
+        "moving_avg_price": MOVING_AVG_PRICE_SQL,
+        "rolling_slope": ROLLING_SLOPE_SQL,
+        "rolling_intercept": ROLLING_INTERCEPT_SQL,
+        "slope_angle": SLOPE_ANGLE_SQL,
+        "classify_states": CLASSIFY_STATES_SQL,
+        "previous_value": PREVIOUS_VALUE_SQL,
+        "adjacent_states": ADJACENT_STATES_SQL,
+        "transition_counts": TRANSITION_COUNTS_SQL,
+        "markov_open_gap": OPEN_GAP_MATRIX_SQL,
+        "markov_typical_price": TYPICAL_PRICE_MATRIX_SQL,
+        "markov_relative_move": RELATIVE_MOVE_MATRIX_SQL,
+        "transition_matrix": VOLUME_CHANGE_MATRIX_SQL,
+        "markov_pooled_matrix": POOLED_MATRIX_SQL,
+        "transition_matrix_by_year": MATRIX_BY_YEAR_SQL,
+        "markov_next_state_forecast": NEXT_STATE_FORECAST_SQL,
+        "markov_holdout_accuracy": HOLDOUT_ACCURACY_SQL,
+        "trend_forecast_error": TREND_FORECAST_ERROR_SQL,
+        "bar_revisions": BAR_REVISIONS_SQL,
+        "history_gaps": HISTORY_GAPS_SQL,
+        "ohlc_sanity_check": OHLC_SANITY_SQL,
+        "check_not_null": CHECK_NOT_NULL_SQL,
+        "quarantine_bad_bars": QUARANTINE_SQL,
+        "latest_run": LATEST_RUN_SQL,
+        "run_overview": RUN_OVERVIEW_SQL,
+        "run_intervals": RUN_INTERVALS_SQL,
+        "run_duration_stats": RUN_DURATION_STATS_SQL,
+        "check_unique_key": CHECK_UNIQUE_KEY_SQL,
+        "check_foreign_key": CHECK_FOREIGN_KEY_SQL,
+        "symbol_universe": SYMBOL_UNIVERSE_SQL,
+        "symbol_coverage": SYMBOL_COVERAGE_SQL,
+        "scope_history": SCOPE_HISTORY_SQL,
+    }
