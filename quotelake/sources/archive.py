@@ -27,10 +27,7 @@ def write_payload_archive(responses: DataFrame, path: str) -> None:
 
 
 def read_payload_archive(spark: SparkSession, path: str) -> DataFrame:
-    """Read the archive back as ``(symbol, body)``: one whole file per symbol folder.
-
-    The text writer ends every body with one line separator, which is removed.
-    """
+    """Read the archive back as ``(symbol, body)``: one whole file per symbol folder."""
     files = (spark.read.schema("value string, symbol string")
              .option("wholetext", True).text(path))
-    return files.select("symbol", F.expr("substring(value, 1, length(value) - 1)").alias("body"))
+    return files.select("symbol", F.col("value").alias("body"))
