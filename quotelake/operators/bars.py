@@ -27,15 +27,20 @@ BAR_COLUMNS = ("symbol", "date", "open", "high", "low", "close", "volume")
 # Shape of one element of data.tradesTable.rows; every value is text.
 BAR_ELEMENT_TYPE = ("array<struct<date:string,open:string,high:string,"
                     "low:string,close:string,volume:string>>")
-SYMBOL_PATH = "$.data.symbol"
-ROWS_PATH = "$.data.tradesTable.rows"
+# The part of a bar-provider response the bars are read from; other keys are skipped.
+PAYLOAD_SCHEMA = f"data struct<symbol:string, tradesTable:struct<rows:{BAR_ELEMENT_TYPE}>>"
 
 
-def flatten_payload(payload: Column) -> tuple[Column, Column]:
-    """Symbol and bar-element array of a parsed payload."""
-    symbol = F.try_variant_get(payload, SYMBOL_PATH, "string")
-    rows = F.try_variant_get(payload, ROWS_PATH, BAR_ELEMENT_TYPE)
-    return symbol, rows
+def flatten_payload(body: Column) -> tuple[Column, Column]:
+    """Symbol and bar-element array of a JSON body.
+
+    Parsing with a declared schema streams through the text and skips every
+    field it does not name, which is far cheaper than building the whole
+    value. It does not reject text after the value, so callers check
+    validity separately (``parse_payload``).
+    """
+    parsed = F.from_json(body, PAYLOAD_SCHEMA)
+    return parsed["data"]["symbol"], parsed["data"]["tradesTable"]["rows"]
 
 
 def flatten_quotes(responses: DataFrame, body: str = "body", id_col: str = "response_id",
@@ -48,12 +53,10 @@ def flatten_quotes(responses: DataFrame, body: str = "body", id_col: str = "resp
     stay text, NULL where the key is missing. ``keep`` names extra columns
     of ``responses`` to carry along.
     """
-    payload = parse_payload(body)
-    symbol, rows = flatten_payload(payload)
+    symbol, rows = flatten_payload(F.col(body))
     parsed = (responses
-              .select(id_col, *keep, symbol.alias("symbol"), rows.alias("_rows"),
-                      payload.isNotNull().alias("_valid"))
-              .where("_valid"))
+              .where(parse_payload(body).isNotNull())
+              .select(id_col, *keep, symbol.alias("symbol"), rows.alias("_rows")))
     exploded = parsed.select(id_col, *keep, "symbol",
                              F.posexplode("_rows").alias("position", "_e"))
     return exploded.select(

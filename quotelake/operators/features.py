@@ -6,8 +6,9 @@ bar per trading day, so a window partition is bounded by the length of the
 date range (about 2,520 bars for ten years), however large the data grows.
 
 Prices stay ``decimal`` until the final ratios, so band limits such as
-``relative_oc = 0.01`` are hit exactly. The trend fit is built from exact
-frame sums (``n, Σx, Σy, Σxy, Σx²``) and divided once in double precision.
+``relative_oc = 0.01`` are hit exactly. Sliding aggregates run on
+primitive values (whole millionths, doubles) to stay off arbitrary
+precision arithmetic.
 """
 
 from __future__ import annotations
@@ -59,11 +60,16 @@ def with_bar_index(bars: DataFrame, key: str = "symbol", order: str = "date") ->
 def with_moving_means(bars: DataFrame, frame: int = FRAME_ROWS, key: str = "symbol",
                       order: str = "date") -> DataFrame:
     """Add ``ma_vol_14`` and ``ma_olhc_14``: means of the non-NULL values over the bar
-    and up to ``frame - 1`` preceding bars (rows, not days)."""
+    and up to ``frame - 1`` preceding bars (rows, not days).
+
+    The price mean is summed in whole millionths (``olhc4`` has six
+    decimals), which keeps the sliding sum on primitive values.
+    """
     w = series_window(key, order).rowsBetween(-(frame - 1), 0)
+    units = (F.col("olhc4") * F.lit(1_000_000)).cast("bigint")
     return (bars
             .withColumn("ma_vol_14", F.avg("volume").over(w))
-            .withColumn("ma_olhc_14", F.avg("olhc4").over(w).cast("double")))
+            .withColumn("ma_olhc_14", F.avg(units).over(w) / F.lit(1_000_000.0)))
 
 
 def with_rolling_trend(bars: DataFrame, frame: int = FRAME_ROWS, key: str = "symbol",
@@ -72,22 +78,15 @@ def with_rolling_trend(bars: DataFrame, frame: int = FRAME_ROWS, key: str = "sym
 
     Only frame rows with ``olhc4`` not NULL take part; fewer than two give
     NULL. ``x`` must already be present (``with_bar_index``); it is not
-    restarted per frame, so the intercept is the fit at ``x = 0``.
+    restarted per frame, so the intercept is the fit at ``x = 0``. The fit
+    uses Spark's co-moment aggregates in double precision.
     """
     w = series_window(key, order).rowsBetween(-(frame - 1), 0)
-    y = F.col("olhc4")
-    x = F.when(y.isNotNull(), F.col("x").cast("decimal(20,0)"))
-    n = F.count(y).over(w).cast("decimal(20,0)")
-    sx = F.sum(x).over(w)
-    sy = F.sum(y).over(w)
-    sxy = F.sum(x * y).over(w)
-    sxx = F.sum(x * x).over(w)
-    det = n * sxx - sx * sx
-    slope = F.when(det != 0, (n * sxy - sx * sy).cast("double") / det.cast("double"))
-    intercept = F.when(det != 0, (sxx * sy - sx * sxy).cast("double") / det.cast("double"))
+    y = F.col("olhc4").cast("double")
+    x = F.col("x").cast("double")
     return (bars
-            .withColumn("slope_olhc_14", slope)
-            .withColumn("intercept_olhc_14", intercept)
+            .withColumn("slope_olhc_14", F.regr_slope(y, x).over(w))
+            .withColumn("intercept_olhc_14", F.regr_intercept(y, x).over(w))
             .withColumn("phi_slope_olhc_14", F.atan("slope_olhc_14")))
 
 

@@ -109,9 +109,8 @@ def landing_duplicates(hashed: DataFrame) -> DataFrame:
 
 def run_load_summary(landed: DataFrame) -> DataFrame:
     """Per run: landed payloads, distinct contents, bar rows and the landing time span."""
-    bar_rows = F.coalesce(F.size(B.flatten_payload(parse_payload("raw_data"))[1]), F.lit(0))
-    per_row = landed.select("_run_id", "_hash", "_landing_timestamp",
-                            F.greatest(bar_rows, F.lit(0)).alias("_bars"))
+    bar_rows = F.coalesce(F.size(B.flatten_payload(F.col("raw_data"))[1]), F.lit(0))
+    per_row = landed.select("_run_id", "_hash", "_landing_timestamp", bar_rows.alias("_bars"))
     return per_row.groupBy(F.col("_run_id").alias("run_id")).agg(
         F.count("*").alias("payloads"),
         F.count_distinct("_hash").alias("distinct_hashes"),

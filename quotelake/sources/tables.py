@@ -81,9 +81,28 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+# Tables whose rows carry whole JSON bodies; parsing them is the heaviest work.
+BODY_TABLES = ("quote_responses", "series_responses")
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one input table from ``tables_dir`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+    return spread_small_scan(df) if name in BODY_TABLES else df
+
+
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Give a scan at least one partition per core before CPU-heavy parsing.
+
+    A small file of few row groups is read by as many tasks as it has
+    splits; its bodies are then spread round-robin over the cores. A large
+    input already has more splits than cores and is left as it is, so no
+    shuffle is added at scale. Column pruning reaches below the spread.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
 
 
 class Tables:
