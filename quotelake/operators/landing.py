@@ -60,7 +60,7 @@ def reject_invalid_payloads(candidates: DataFrame) -> DataFrame:
             .where(F.col("reason").isNotNull()))
 
 
-def first_per_hash(landed: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+def first_per_hash(landed: DataFrame) -> DataFrame:
     """One landed row per ``_hash``: the earliest ``_landing_timestamp``, then the lowest ``landing_id``."""
     w = Window.partitionBy("_hash").orderBy("_landing_timestamp", "landing_id")
     return (landed

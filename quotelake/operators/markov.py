@@ -20,6 +20,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotelake.session import checkpoint_root
+
 DEFAULT_STATE = "level"
 
 # States from the open against the previous bar's close.
@@ -230,26 +232,41 @@ def complete_chain(matrix: DataFrame, key: str = "symbol") -> DataFrame:
     return probs.unionByName(absorbing)
 
 
+def _multiply(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """Distributed product of two per-key matrices given as ``(key, a, b, p)`` rows."""
+    lhs = left.select(key, "a", F.col("b").alias("_m"), F.col("p").alias("_p"))
+    rhs = right.select(key, F.col("a").alias("_m"), "b", F.col("p").alias("_q"))
+    return (lhs.join(rhs, [key, "_m"])
+            .groupBy(key, "a", "b")
+            .agg(F.sum(F.col("_p") * F.col("_q")).alias("p")))
+
+
 def k_step_transition(matrix: DataFrame, k: int = 5, key: str = "symbol") -> DataFrame:
     """``P^k``: probability of each state ``k`` steps after each starting state.
 
-    Computed as ``k - 1`` distributed matrix products: a join on the
-    intermediate state and a sum per ``(key, start, end)``. Each key holds
-    at most ``states³`` joined rows per step. Only states reachable in
-    exactly ``k`` steps appear.
+    Computed by repeated squaring, about ``2 log2(k)`` distributed matrix
+    products: a join on the intermediate state and a sum per
+    ``(key, start, end)``. Each key holds at most ``states³`` joined rows per
+    product. The chain is checkpointed to the shared checkpoint folder
+    first. Only states reachable in exactly ``k`` steps appear.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    chain = complete_chain(matrix, key)
-    step = chain.select(key, F.col("a").alias("m"), F.col("b").alias("state"), F.col("p").alias("q"))
-    current = chain.select(key, F.col("a").alias("event"), F.col("b").alias("m"),
-                           F.col("p").alias("probability"))
-    for _ in range(k - 1):
-        current = (current.join(step, [key, "m"])
-                   .groupBy(key, "event", "state")
-                   .agg(F.sum(F.col("probability") * F.col("q")).alias("probability"))
-                   .withColumnRenamed("state", "m"))
-    return current.select(key, "event", F.col("m").alias("state"), "probability").where("probability > 0")
+    checkpoint_root(matrix.sparkSession)
+    # Every product reads the chain again; cutting its lineage once keeps the
+    # bars pipeline behind it from being recomputed for each product.
+    power = complete_chain(matrix, key).checkpoint()
+    result = None
+    remaining = k
+    while remaining:
+        if remaining & 1:
+            result = power if result is None else _multiply(result, power, key)
+        remaining >>= 1
+        if remaining:
+            power = _multiply(power, power, key)
+    return (result.select(key, F.col("a").alias("event"), F.col("b").alias("state"),
+                          F.col("p").alias("probability"))
+            .where("probability > 0"))
 
 
 def stationary_distribution(matrix: DataFrame, key: str = "symbol") -> DataFrame:

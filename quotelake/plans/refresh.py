@@ -18,7 +18,6 @@ from quotelake.plans.promotion import Promotion, object_rows
 
 OBJECT_NAME = "historical_1d_quotes"
 REFRESH_PIPELINE = "quotes_history"
-STEPS = ("land", "promote", "build")
 
 
 def _log_event(spark: SparkSession, root: str, pass_id: int, action: str) -> None:

@@ -6,11 +6,11 @@ import pytest
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
-from quotelake.session import build_session  # noqa: E402
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    from quotelake.session import build_session
+
     session = build_session("local[4]", app_name="quotelake-tests", shuffle_partitions=4)
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
