@@ -44,19 +44,19 @@ def flatten_payload(body: Column) -> tuple[Column, Column]:
 
 
 def flatten_quotes(responses: DataFrame, body: str = "body", id_col: str = "response_id",
-                   keep: Sequence[str] = ()) -> DataFrame:
+                   keep: Sequence[str] = (), validated: bool = False) -> DataFrame:
     """One text row per element of ``data.tradesTable.rows`` of each valid JSON body.
 
     ``position`` is the 0-based index in the array; repeated elements are
     kept. A missing or empty array, or ``"data": null``, gives no rows. Only
     ``date`` is typed here (``M/D/YYYY`` or ``YYYY-MM-DD``); the other values
     stay text, NULL where the key is missing. ``keep`` names extra columns
-    of ``responses`` to carry along.
+    of ``responses`` to carry along. ``validated`` skips the validity check
+    for bodies already known to be valid JSON (landed payloads).
     """
     symbol, rows = flatten_payload(F.col(body))
-    parsed = (responses
-              .where(parse_payload(body).isNotNull())
-              .select(id_col, *keep, symbol.alias("symbol"), rows.alias("_rows")))
+    valid = responses if validated else responses.where(parse_payload(body).isNotNull())
+    parsed = valid.select(id_col, *keep, symbol.alias("symbol"), rows.alias("_rows"))
     exploded = parsed.select(id_col, *keep, "symbol",
                              F.posexplode("_rows").alias("position", "_e"))
     return exploded.select(

@@ -125,7 +125,8 @@ def typed_bars_with_lineage(landed: DataFrame) -> DataFrame:
     Prices are given as double, volume as bigint, and the parsed date as
     ``timestamp``.
     """
-    flat = B.flatten_quotes(landed, body="raw_data", id_col="landing_id", keep=("_run_id", "_hash"))
+    flat = B.flatten_quotes(landed, body="raw_data", id_col="landing_id", keep=("_run_id", "_hash"),
+                            validated=True)
     return flat.select(
         "landing_id", "position", "symbol", F.col("date").alias("timestamp"),
         *[B.parse_price(c).cast("double").alias(c) for c in ("open", "low", "high", "close")],

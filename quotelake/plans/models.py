@@ -67,14 +67,15 @@ def not_null_report(text_bars: DataFrame, cleansed: DataFrame) -> DataFrame:
 def build_quote_models(staged: DataFrame, warehouse: str) -> DataFrame:
     """Rebuild every bar model and analytic from staged payloads and return the test report.
 
-    ``staged`` holds one row per payload (``landing_id``, ``raw_data``).
+    ``staged`` holds one row per landed, hence valid, payload (``landing_id``, ``raw_data``).
     Writes the text and cleansed bars, the trend features of the latest bar
     per symbol and day, and the three transition matrices, all under
     ``warehouse/models``.
     """
     spark = staged.sparkSession
     root = f"{warehouse.rstrip('/')}/models"
-    text = B.flatten_quotes(staged.select(F.col("landing_id").alias("response_id"), F.col("raw_data").alias("body")))
+    text = B.flatten_quotes(staged.select(F.col("landing_id").alias("response_id"), F.col("raw_data").alias("body")),
+                            validated=True)
     storage.overwrite(text, f"{root}/{TEXT_MODEL}")
     text = spark.read.parquet(f"{root}/{TEXT_MODEL}")
     cleansed = B.cleanse_bars(text)

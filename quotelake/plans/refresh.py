@@ -64,7 +64,7 @@ def daily_quote_refresh(responses: DataFrame, objects: DataFrame, runs: DataFram
 
     report = spark.read.parquet(f"{root}/tests/pass={pass_id}")
     bar_rows = B.flatten_quotes(staged.select(F.col("_landing_id").alias("response_id"),
-                                              F.col("raw_data").alias("body")))
+                                              F.col("raw_data").alias("body")), validated=True)
     counts = [
         landing.agg(F.count("*").alias("landed")),
         rejects.agg(F.count("*").alias("rejected")),

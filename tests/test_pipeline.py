@@ -207,3 +207,17 @@ def test_refresh_restarts_to_the_same_row(spark, tiny, tmp_path):
     assert clean == resumed
     row = clean[0]
     assert row.landed + row.rejected == t.quote_responses.count()
+
+
+def test_typed_bars_keep_lineage_and_values(spark, small):
+    typed = jobs.typed_bars_with_lineage(spark, small)
+    landed = jobs.land_payloads(spark, small).select("landing_id", "_run_id", "_hash")
+    prices = jobs.cleanse_prices(spark, small).withColumnRenamed("response_id", "landing_id")
+    expected = (prices.join(landed, "landing_id")
+                .select("landing_id", "position", F.col("open").cast("double").alias("open"), "_run_id", "_hash"))
+    got = typed.select("landing_id", "position", "open", "_run_id", "_hash")
+    assert got.count() == expected.count()
+    assert got.exceptAll(expected).count() == 0
+    summary = jobs.run_load_summary(spark, small)
+    assert summary.agg(F.sum("bar_rows")).collect()[0][0] == typed.count()
+    assert summary.agg(F.sum("payloads")).collect()[0][0] == landed.count()
