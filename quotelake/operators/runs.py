@@ -118,6 +118,30 @@ def open_run_by_object(object_names: DataFrame, objects: DataFrame, runs: DataFr
     return names.join(candidates, "object_key", "left").select("object_name", "current_run_id")
 
 
+def run_validity(runs: DataFrame) -> DataFrame:
+    """Per pipeline, the time span in which each run is the latest started one.
+
+    Runs with equal ``started`` collapse to the greatest id. A run is the
+    latest from its ``started`` until the next later ``started`` of its
+    pipeline (``valid_to``, NULL for the last run). The next start is found
+    inside the run's day, else from the nearest later day through a per-day
+    summary, so no task holds a whole pipeline's runs.
+    """
+    starts = (runs.where(F.col("started").isNotNull())
+              .groupBy("pipeline_id", "started")
+              .agg(F.max_by(F.struct("id", "finished"), "id").alias("_r"))
+              .select("pipeline_id", "started", F.col("_r.id").alias("id"), F.col("_r.finished").alias("finished"))
+              .withColumn("_day", _bucket(F.col("started"))))
+    in_day = Window.partitionBy("pipeline_id", "_day").orderBy("started")
+    starts = starts.withColumn("_next", F.lead("started").over(in_day))
+    day_first = starts.groupBy("pipeline_id", "_day").agg(F.min("started").alias("_first"))
+    by_day = Window.partitionBy("pipeline_id").orderBy("_day")
+    carry = day_first.select("pipeline_id", "_day", F.lead("_first").over(by_day).alias("_carry"))
+    return (starts.join(carry, ["pipeline_id", "_day"], "left")
+            .select("pipeline_id", "id", "started", "finished",
+                    F.coalesce("_next", "_carry").alias("valid_to")))
+
+
 def stamp_lineage(responses: DataFrame, objects: DataFrame, runs: DataFrame) -> DataFrame:
     """Landing id, landing time and the run open for the response's object when it arrived.
 
@@ -125,40 +149,34 @@ def stamp_lineage(responses: DataFrame, objects: DataFrame, runs: DataFrame) ->
     (whole name, any case) with ``started <= received_at``, the latest by
     ``(started, id)``; its id if it had not finished by ``received_at``.
 
-    Responses and runs are merged into one timeline per (owner, day); a
-    response takes the last run before it in its day, else the last run of
-    the nearest earlier day, carried over a per-day summary.
+    Each run's validity span (``run_validity``) is listed once per day it
+    covers, so a response meets only the spans of its own day: an equi-join
+    on (pipeline, day) plus a range test, one match per owner. Responses
+    are never sorted by time; a day holding a large share of them is a
+    skewed join partition that adaptive execution splits. The spans add at
+    most one row per run and per calendar day of a pipeline.
     """
-    own = owners(objects)
-    resp = (responses.select("response_id", F.lower("object_name").alias("object_key"), "received_at")
-            .join(F.broadcast(own), "object_key")
-            .select("response_id", "pipeline_id", F.col("received_at").alias("_t"),
-                    F.lit(1).alias("_kind"), F.lit(None).cast("struct<started:timestamp_ntz,id:bigint,"
-                                                                 "finished:timestamp_ntz>").alias("_run")))
-    run_rows = (runs.where(F.col("started").isNotNull())
-                .select(F.lit(None).cast("bigint").alias("response_id"), "pipeline_id",
-                        F.col("started").alias("_t"), F.lit(0).alias("_kind"),
-                        F.struct("started", "id", "finished").alias("_run")))
-    timeline = resp.unionByName(run_rows).withColumn("_day", _bucket(F.col("_t")))
-    in_day = (Window.partitionBy("pipeline_id", "_day")
-              .orderBy("_t", "_kind", F.col("_run.id"))
-              .rowsBetween(Window.unboundedPreceding, 0))
-    timeline = timeline.withColumn("_last_run", F.last("_run", ignorenulls=True).over(in_day))
-
-    day_last = (run_rows.withColumn("_day", _bucket(F.col("_t")))
-                .groupBy("pipeline_id", "_day")
-                .agg(F.max_by("_run", F.struct(F.col("_run.started"), F.col("_run.id"))).alias("_day_run")))
-    days = timeline.where("_kind = 1").select("pipeline_id", "_day").distinct()
-    by_day = (Window.partitionBy("pipeline_id").orderBy("_day")
-              .rowsBetween(Window.unboundedPreceding, -1))
-    carry = (days.join(day_last, ["pipeline_id", "_day"], "full")
-             .select("pipeline_id", "_day", F.last("_day_run", ignorenulls=True).over(by_day).alias("_carry")))
-    hits = (timeline.where("_kind = 1")
-            .join(carry, ["pipeline_id", "_day"], "left")
-            .select("response_id", F.coalesce("_last_run", "_carry").alias("r"))
-            .where(F.col("r").isNotNull())
+    own = F.broadcast(owners(objects))
+    resp = (responses.select("response_id", F.lower("object_name").alias("object_key"),
+                             F.col("received_at").alias("_t"))
+            .join(own, "object_key")
+            .withColumn("_day", _bucket(F.col("_t"))))
+    spans = run_validity(runs)
+    start_day = _bucket(F.col("started"))
+    end_day = F.coalesce(_bucket(F.col("valid_to")), start_day)
+    by_day = spans.select("pipeline_id", "id", "started", "finished", "valid_to",
+                          F.explode(F.sequence(start_day, end_day)).alias("_day"))
+    within = (F.col("started") <= F.col("_t")) & (F.col("valid_to").isNull() | (F.col("_t") < F.col("valid_to")))
+    in_span = resp.join(by_day, ["pipeline_id", "_day"]).where(within)
+    # The last run of a pipeline stays latest for good: one row per pipeline,
+    # matched to every response after its start day.
+    tails = F.broadcast(spans.where(F.col("valid_to").isNull())
+                        .select("pipeline_id", "id", "started", "finished", start_day.alias("_start_day")))
+    after_tail = resp.join(tails, "pipeline_id").where(F.col("_day") > F.col("_start_day"))
+    cols = ["response_id", "id", "started", "finished"]
+    hits = (in_span.select(*cols).unionByName(after_tail.select(*cols))
             .groupBy("response_id")
-            .agg(F.max_by("r", F.struct(F.col("r.started"), F.col("r.id"))).alias("r")))
+            .agg(F.max_by(F.struct("id", "finished"), F.struct("started", "id")).alias("r")))
     stamped = responses.select("response_id", "received_at").join(hits, "response_id", "left")
     open_then = F.col("r.finished").isNull() | (F.col("r.finished") > F.col("received_at"))
     return stamped.select(

@@ -4,15 +4,17 @@ A bar table keeps, per ``(symbol, date)``, the row of the greatest
 ``response_id`` (then the lowest position), so merges commute: arrival
 order and repeated merges do not change the result.
 
-Tables are versioned folders (``v=<n>``); a merge reads the newest
-committed version and writes the next one, so a stopped merge leaves the
-previous version intact and a replay of version ``n`` rewrites the same
-rows.
+Tables are versioned and bucketed by a hash of the symbol
+(``v=<n>/bucket=<b>``). A merge writes version ``n`` holding only the
+buckets its rows touch; a reader takes every bucket from its newest
+committed version. A stopped merge leaves earlier versions intact, a
+replay of version ``n`` rewrites the same rows, and the work of a merge is
+proportional to the buckets it touches, not to the whole table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotelake.operators import bars as B
@@ -35,6 +37,65 @@ def merge_bars(current: DataFrame, incoming: DataFrame) -> DataFrame:
     return keyed_bars(current.select(*KEYED_COLUMNS).unionByName(incoming.select(*KEYED_COLUMNS)))
 
 
+BUCKETS = 64
+
+
+class BucketedTable:
+    """A table keyed by ``key`` stored as versions of hash buckets."""
+
+    def __init__(self, spark: SparkSession, path: str, key: str = "symbol", buckets: int = BUCKETS):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.key = key
+        self.buckets = buckets
+
+    def bucket_of(self) -> Column:
+        return F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int")
+
+    def versions(self) -> list[int]:
+        return sorted(int(v) for v in storage.committed_partitions(self.spark, self.path, "v"))
+
+    def layout(self, below: int | None = None) -> dict[int, int]:
+        """Bucket -> newest committed version holding it (versions below ``below`` only)."""
+        out: dict[int, int] = {}
+        for v in self.versions():
+            if below is not None and v >= below:
+                continue
+            for name in storage.list_children(self.spark, f"{self.path}/v={v}"):
+                if name.startswith("bucket="):
+                    out[int(name[len("bucket="):])] = v
+        return out
+
+    def read(self, below: int | None = None, buckets: set[int] | None = None) -> DataFrame | None:
+        """The current rows, optionally of some buckets only; None when nothing is committed."""
+        paths = [f"{self.path}/v={v}/bucket={b}" for b, v in sorted(self.layout(below).items())
+                 if buckets is None or b in buckets]
+        if not paths:
+            return None
+        return self.spark.read.parquet(*paths)
+
+    def touched(self, df: DataFrame) -> set[int]:
+        """Buckets holding rows of ``df``; at most ``buckets`` values reach the driver."""
+        return {r[0] for r in df.select(self.bucket_of()).distinct().collect()}
+
+    def write(self, df: DataFrame, version: int) -> None:
+        """Write version ``version`` holding the buckets of ``df``'s rows."""
+        out = df.withColumn("bucket", self.bucket_of()).repartition("bucket")
+        # A version folder is written whole; a static overwrite also leaves the
+        # commit marker that readers look for.
+        (out.write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy("bucket").parquet(f"{self.path}/v={version}"))
+
+
+def merge_into(table: BucketedTable, incoming: DataFrame, version: int) -> set[int]:
+    """Merge keyed bars into ``table`` as ``version``; return the buckets rewritten."""
+    touched = table.touched(incoming)
+    current = table.read(below=version, buckets=touched)
+    merged = incoming if current is None else merge_bars(current, incoming)
+    table.write(merged.select(*KEYED_COLUMNS), version)
+    return touched
+
+
 class VersionedTable:
     """A table stored as numbered, fully written versions under one folder."""
 
@@ -76,11 +137,17 @@ def change_report(initial: DataFrame, final: DataFrame) -> DataFrame:
 def upsert_daily_bars(cleansed_before: DataFrame, cleansed_after: DataFrame, table_path: str) -> DataFrame:
     """Write the initial bars table, merge the later responses into it and report each row's change.
 
-    Version 0 holds the bars of the earlier responses, version 1 the
-    merged table. Merging the same responses again yields the same rows.
+    Version 0 holds the bars of the earlier responses; version 1 rewrites
+    only the buckets the later responses touch. Merging the same responses
+    again yields the same rows.
     """
     spark = cleansed_before.sparkSession
-    table = VersionedTable(spark, table_path)
-    initial = table.read(0) if 0 in table.versions() else table.write(keyed_bars(cleansed_before), 0)
-    merged = table.read(1) if 1 in table.versions() else table.write(merge_bars(initial, cleansed_after), 1)
-    return change_report(initial, merged)
+    table = BucketedTable(spark, table_path)
+    if 0 not in table.versions():
+        table.write(keyed_bars(cleansed_before), 0)
+    initial = table.read(below=1)
+    if 1 not in table.versions():
+        merge_into(table, keyed_bars(cleansed_after), 1)
+    merged = table.read()
+    initial = initial.select(*B.BAR_COLUMNS) if initial is not None else merged.limit(0).select(*B.BAR_COLUMNS)
+    return change_report(initial, merged.select(*B.BAR_COLUMNS))

@@ -5,10 +5,11 @@ is consumed (``availableNow``) and keeps its progress in a checkpoint, so a
 restart resumes after the last committed micro-batch.
 
 Micro-batches are merged into versioned tables (``v=<batch_id>``): batch
-``n`` reads the newest version below ``n`` and writes version ``n``. A batch
+``n`` reads the newest versions below ``n`` and writes version ``n``. A batch
 replayed after a stop rewrites the same version from the same inputs, so a
-restart neither loses nor doubles a batch. Derived tables are recomputed
-only for the symbols or pipelines a batch touches.
+restart neither loses nor doubles a batch. Bar tables are bucketed by
+symbol and a batch rewrites only the buckets it touches; derived tables
+are recomputed only for the symbols a batch touches.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from quotelake.operators import features as FT
 from quotelake.operators import landing as L
 from quotelake.operators import markov as M
 from quotelake.operators import runs as R
-from quotelake.plans.upsert import KEYED_COLUMNS, VersionedTable, keyed_bars, merge_bars
+from quotelake.plans.upsert import BucketedTable, VersionedTable, keyed_bars, merge_into
 from quotelake.sources.tables import RUN_EVENTS, SCHEMAS
 
 MAX_FILES_PER_TRIGGER = 1
@@ -63,33 +64,36 @@ class BarStream:
     from a greater ``response_id``. After each merge the features and counts
     of the symbols the batch touched are recomputed from their whole
     history, because a late bar renumbers and refits every bar after it.
+    All three tables are bucketed by symbol, so a batch reads and rewrites
+    only the buckets of the symbols it carries.
     """
 
     def __init__(self, spark: SparkSession, root: str, derive: tuple[str, ...] = ()):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.bars = VersionedTable(spark, f"{self.root}/bars")
-        self.features = VersionedTable(spark, f"{self.root}/trend_features")
-        self.counts = VersionedTable(spark, f"{self.root}/transition_counts")
+        self.bars = BucketedTable(spark, f"{self.root}/bars")
+        self.features = BucketedTable(spark, f"{self.root}/trend_features")
+        self.counts = BucketedTable(spark, f"{self.root}/transition_counts")
         self.derive = derive
 
+    def _refresh(self, table: BucketedTable, fresh: DataFrame, touched_symbols: DataFrame,
+                 buckets: set[int], batch_id: int) -> None:
+        previous = table.read(below=batch_id, buckets=buckets)
+        table.write(_replace_keys(previous, fresh, touched_symbols, "symbol"), batch_id)
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        incoming = keyed_bars(B.cleansed_bars(batch.select("response_id", "body")))
-        incoming = incoming.cache()
-        previous = self.bars.read(self.bars.latest_version(below=batch_id))
-        merged = incoming if previous is None else merge_bars(previous, incoming)
-        bars = self.bars.write(merged.select(*KEYED_COLUMNS), batch_id)
+        incoming = keyed_bars(B.cleansed_bars(batch.select("response_id", "body"))).cache()
+        buckets = merge_into(self.bars, incoming, batch_id)
         touched = incoming.select("symbol").distinct()
-        history = bars.join(touched, "symbol", "left_semi").select(*B.BAR_COLUMNS)
-        if "trend_features" in self.derive:
-            fresh = FT.trend_features(history)
-            prev = self.features.read(self.features.latest_version(below=batch_id))
-            self.features.write(_replace_keys(prev, fresh, touched, "symbol"), batch_id)
-        if "transition_counts" in self.derive:
-            states = M.label_states(FT.with_price_measures(history), "relative_oc", M.RELATIVE_MOVE_STATES)
-            fresh = M.transition_counts(states)
-            prev = self.counts.read(self.counts.latest_version(below=batch_id))
-            self.counts.write(_replace_keys(prev, fresh, touched, "symbol"), batch_id)
+        current = self.bars.read(below=batch_id + 1, buckets=buckets)
+        if current is not None and self.derive:
+            history = current.join(touched, "symbol", "left_semi").select(*B.BAR_COLUMNS)
+            if "trend_features" in self.derive:
+                self._refresh(self.features, FT.trend_features(history), touched, buckets, batch_id)
+            if "transition_counts" in self.derive:
+                states = M.label_states(FT.with_price_measures(history), "relative_oc",
+                                        M.RELATIVE_MOVE_STATES)
+                self._refresh(self.counts, M.transition_counts(states), touched, buckets, batch_id)
         incoming.unpersist()
 
 
