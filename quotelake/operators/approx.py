@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotelake.session import checkpoint_root
+
 # Relative rank error of 1/100000: well inside one percent of the group size,
 # and exact ranks for groups smaller than that.
 QUANTILE_ACCURACY = 100_000
@@ -38,14 +40,20 @@ def approx_distinct(df: DataFrame, key: str, value: str, out: str = "distinct_co
                     rsd: float = 0.01, exact_below: int = EXACT_BELOW) -> DataFrame:
     """Approximate distinct count of ``value`` per ``key``; exact for small groups.
 
-    A HyperLogLog++ sketch estimates every group. Groups estimated below
-    ``exact_below`` are then counted exactly; those are small by definition,
-    so the exact pass stays cheap.
+    A HyperLogLog++ sketch estimates every group in one pass. Groups
+    estimated below ``exact_below`` are then counted exactly; those are small
+    by definition, so the exact pass stays cheap. The estimates (one row per
+    group) are checkpointed so the first pass is not recomputed, and NULL
+    values are left to the aggregates, which ignore them, rather than
+    filtered up front (a filter would be pushed into the scan and evaluate
+    ``value`` a second time).
     """
-    rows = df.where(F.col(value).isNotNull()).select(key, value)
-    estimate = rows.groupBy(key).agg(F.approx_count_distinct(value, rsd).alias("_est"))
+    checkpoint_root(df.sparkSession)
+    rows = df.select(key, value)
+    estimate = rows.groupBy(key).agg(F.approx_count_distinct(value, rsd).alias("_est")).checkpoint()
     small = estimate.where(F.col("_est") < exact_below).select(key)
     exact = (rows.join(small, key, "left_semi")
              .groupBy(key).agg(F.count_distinct(value).alias("_exact")))
-    return (estimate.join(exact, key, "left")
+    return (estimate.where(F.col("_est") > 0)
+            .join(exact, key, "left")
             .select(key, F.coalesce("_exact", "_est").cast("bigint").alias(out)))

@@ -30,17 +30,24 @@ def hashed_responses(responses: DataFrame) -> DataFrame:
 
 
 def landing_candidates(responses: DataFrame, lineage: DataFrame) -> DataFrame:
-    """Every response with its hash and the run stamped on it (either may be NULL)."""
+    """Every response with its hash, the run stamped on it and the reason it is refused, if any.
+
+    ``reason`` is ``invalid_json`` when the body does not parse, else
+    ``no_open_run`` when no run was open for it, else NULL.
+    """
     stamped = lineage.select("landing_id", "_run_id")
+    reason = (F.when(F.col("_hash").isNull(), F.lit(INVALID_JSON))
+              .when(F.col("_run_id").isNull(), F.lit(NO_OPEN_RUN)))
     return (hashed_responses(responses)
             .join(stamped, F.col("response_id") == F.col("landing_id"), "left")
-            .drop("landing_id"))
+            .drop("landing_id")
+            .withColumn("reason", reason))
 
 
 def land_payloads(candidates: DataFrame) -> DataFrame:
-    """Rows that land: valid JSON with an open run. Body bytes are kept as received."""
+    """Rows that land: those without a reason to refuse them. Body bytes are kept as received."""
     return (candidates
-            .where(F.col("_hash").isNotNull() & F.col("_run_id").isNotNull())
+            .where(F.col("reason").isNull())
             .select(F.col("response_id").alias("landing_id"),
                     F.col("body").alias("raw_data"),
                     F.col("received_at").alias("_landing_timestamp"),
@@ -53,11 +60,9 @@ def reject_invalid_payloads(candidates: DataFrame) -> DataFrame:
     ``invalid_json`` when the body does not parse; otherwise ``no_open_run``.
     A valid body with no bars is not rejected.
     """
-    reason = (F.when(F.col("_hash").isNull(), F.lit(INVALID_JSON))
-              .when(F.col("_run_id").isNull(), F.lit(NO_OPEN_RUN)))
     return (candidates
-            .select("response_id", "object_name", "received_at", reason.alias("reason"))
-            .where(F.col("reason").isNotNull()))
+            .where(F.col("reason").isNotNull())
+            .select("response_id", "object_name", "received_at", "reason"))
 
 
 def first_per_hash(landed: DataFrame) -> DataFrame:
