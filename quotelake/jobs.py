@@ -382,6 +382,17 @@ def provider_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return H.provider_reconciliation(_bars(t), H.latest_series_close(series))
 
 
+def symbol_volatility(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per bar: close-to-close return and 14-row volatility of returns and relative moves."""
+    return FT.rolling_volatility(_bars(_tables(spark, tables_dir)))
+
+
+def provider_coverage_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days held by only one of the two providers, for symbols both carry."""
+    t = _tables(spark, tables_dir)
+    return H.provider_coverage_gaps(_bars(t), S.flatten_series(t.series_responses))
+
+
 def payload_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each symbol's latest response written to its own folder, read back."""
     t = _tables(spark, tables_dir)

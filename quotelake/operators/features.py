@@ -127,3 +127,25 @@ def trend_forecast_error(features: DataFrame, key: str = "symbol", order: str =
         F.count("*").alias("pairs"),
         F.avg("error").alias("mean_error"),
         F.avg(F.abs("error")).alias("mean_abs_error"))
+
+
+def rolling_volatility(bars: DataFrame, frame: int = FRAME_ROWS, key: str = "symbol",
+                       order: str = "date") -> DataFrame:
+    """Close-to-close return and the rolling spread of returns and relative moves.
+
+    ``close_return`` = close / previous close - 1 (NULL for the first bar or
+    a NULL or zero previous close). ``vol_return_14`` and
+    ``vol_relative_oc_14`` are sample standard deviations over the bar and up
+    to ``frame - 1`` preceding bars, of the non-NULL values; NULL with fewer
+    than two.
+    """
+    w = series_window(key, order)
+    frame_w = w.rowsBetween(-(frame - 1), 0)
+    measured = with_price_measures(bars.select(*BAR_COLUMNS))
+    ret = (F.try_divide(F.col("close"), F.lag("close").over(w)) - F.lit(1)).cast("double")
+    with_ret = measured.select(key, order, ret.alias("close_return"),
+                               F.col("relative_oc").cast("double").alias("_rel"))
+    return with_ret.select(
+        key, order, "close_return",
+        F.stddev_samp("close_return").over(frame_w).alias("vol_return_14"),
+        F.stddev_samp("_rel").over(frame_w).alias("vol_relative_oc_14"))

@@ -39,3 +39,18 @@ def provider_reconciliation(bars: DataFrame, series_closes: DataFrame) -> DataFr
     b = series_closes.select("symbol", "date", F.col("close").alias("close_b"))
     return (a.join(b, ["symbol", "date"])
             .withColumn("diff", F.col("close_b") - F.col("close_a").cast("double")))
+
+
+def provider_coverage_gaps(bars: DataFrame, series: DataFrame) -> DataFrame:
+    """Days that only one provider has, for symbols both providers carry.
+
+    ``present_in`` is ``bars_only`` or ``series_only``. Symbols compare
+    exactly; a day counts for the series provider when any response holds it.
+    """
+    a = bars.select("symbol", "date").distinct().withColumn("_a", F.lit(True))
+    b = series.where(F.col("date").isNotNull()).select("symbol", "date").distinct().withColumn("_b", F.lit(True))
+    common = a.select("symbol").distinct().join(b.select("symbol").distinct(), "symbol")
+    both = (a.join(common, "symbol", "left_semi")
+            .join(b.join(common, "symbol", "left_semi"), ["symbol", "date"], "full"))
+    present = F.when(F.col("_b").isNull(), F.lit("bars_only")).when(F.col("_a").isNull(), F.lit("series_only"))
+    return both.select("symbol", "date", present.alias("present_in")).where(F.col("present_in").isNotNull())

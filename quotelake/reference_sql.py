@@ -431,7 +431,7 @@ where landing_id is not null
 
 SYMBOL_UNIVERSE_SQL = """
 with entries as (
-    select file_id, upper(trim(e->>'Symbol')) as symbol
+    select file_id, upper(regexp_replace(e->>'Symbol', '^\s+|\s+$', '', 'g')) as symbol
     from constituent_files, unnest(cast(body::JSON as JSON[])) as u(e)
 )
 select symbol, count(distinct file_id) as files from entries
@@ -440,9 +440,9 @@ where symbol is not null and symbol <> '' group by symbol
 
 SYMBOL_COVERAGE_SQL = _with(LATEST_BARS_CTE, """
 , universe as (
-    select distinct upper(trim(e->>'Symbol')) as symbol
+    select distinct upper(regexp_replace(e->>'Symbol', '^\s+|\s+$', '', 'g')) as symbol
     from constituent_files, unnest(cast(body::JSON as JSON[])) as u(e)
-    where upper(trim(e->>'Symbol')) <> ''
+    where upper(regexp_replace(e->>'Symbol', '^\s+|\s+$', '', 'g')) <> ''
 ),
 spans as (select symbol, count(*) as bars, min(date) as first_date, max(date) as last_date from bars group by 1)
 select coalesce(u.symbol, s.symbol) as symbol, u.symbol is not null as listed, coalesce(s.bars, 0) as bars,
@@ -452,7 +452,7 @@ from universe u full join spans s on s.symbol = u.symbol
 
 SCOPE_HISTORY_SQL = _with(LATEST_BARS_CTE, """
 , universe as (
-    select distinct upper(trim(e->>'Symbol')) as symbol
+    select distinct upper(regexp_replace(e->>'Symbol', '^\s+|\s+$', '', 'g')) as symbol
     from constituent_files, unnest(cast(body::JSON as JSON[])) as u(e)
 )
 select symbol, date, open, high, low, close, volume from (
@@ -462,6 +462,42 @@ select symbol, date, open, high, low, close, volume from (
 where rn <= 9999
 """)
 
+SYMBOL_VOLATILITY_SQL = _with(LATEST_BARS_CTE, """
+, returns as (
+    select symbol, date,
+           case when lag(close) over w <> 0
+                then cast(close as double) / cast(lag(close) over w as double) - 1 end as close_return,
+           relative_oc
+    from indexed window w as (partition by symbol order by date)
+)
+select symbol, date, close_return,
+       stddev_samp(close_return) over w14 as vol_return_14,
+       stddev_samp(relative_oc) over w14 as vol_relative_oc_14
+from returns
+window w14 as (partition by symbol order by date rows between 13 preceding and current row)
+""")
+
+PROVIDER_COVERAGE_GAPS_SQL = _with(LATEST_BARS_CTE, """
+, series_bodies as (
+    select symbol, body::JSON as j from series_responses where json_valid(body)
+),
+series_days as (
+    select distinct symbol,
+           case when regexp_full_match(k, '[0-9]{4}-[0-9]{2}-[0-9]{2}') then try_strptime(k, '%Y-%m-%d') end as date
+    from (select symbol, unnest(json_keys(j, '$."Time Series (Daily)"')) as k
+          from series_bodies where json_type(j, '$."Time Series (Daily)"') = 'OBJECT')
+),
+bar_days as (select distinct symbol, date from bars),
+series_known as (select * from series_days where date is not null),
+common as (select distinct symbol from bar_days intersect select distinct symbol from series_known),
+a as (select * from bar_days where symbol in (select symbol from common)),
+b as (select * from series_known where symbol in (select symbol from common))
+select coalesce(a.symbol, b.symbol) as symbol, coalesce(a.date, b.date) as date,
+       case when b.date is null then 'bars_only' else 'series_only' end as present_in
+from a full join b on a.symbol = b.symbol and a.date = b.date
+where a.date is null or b.date is null
+""")
+
 
 def reference_sql() -> dict[str, str]:
     """Reference SQL by query name."""
@@ -507,4 +543,6 @@ def reference_sql() -> dict[str, str]:
         "symbol_universe": SYMBOL_UNIVERSE_SQL,
         "symbol_coverage": SYMBOL_COVERAGE_SQL,
         "scope_history": SCOPE_HISTORY_SQL,
+        "symbol_volatility": SYMBOL_VOLATILITY_SQL,
+        "provider_coverage_gaps": PROVIDER_COVERAGE_GAPS_SQL,
     }

@@ -15,7 +15,8 @@ def symbol_universe(files: DataFrame) -> DataFrame:
     Missing, null or empty symbols are dropped; repeated entries in one file count once.
     """
     entries = files.select("file_id", F.explode(F.from_json("body", CONSTITUENT_ARRAY)).alias("e"))
-    symbols = entries.select("file_id", F.upper(F.trim(F.col("e.Symbol"))).alias("symbol"))
+    trimmed = F.regexp_replace(F.col("e.Symbol"), r"^\s+|\s+$", "")
+    symbols = entries.select("file_id", F.upper(trimmed).alias("symbol"))
     return (symbols.where(F.col("symbol").isNotNull() & (F.col("symbol") != ""))
             .groupBy("symbol").agg(F.count_distinct("file_id").alias("files")))
 
