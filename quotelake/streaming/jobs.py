@@ -24,17 +24,24 @@ from quotelake.operators import landing as L
 from quotelake.operators import markov as M
 from quotelake.operators import runs as R
 from quotelake.plans.upsert import BucketedTable, VersionedTable, keyed_bars, merge_into
-from quotelake.sources.tables import RUN_EVENTS, SCHEMAS
+from quotelake.plans import storage
+from quotelake.sources.tables import RUN_EVENTS, SCHEMAS, table_path
 
 MAX_FILES_PER_TRIGGER = 1
 
 
 def read_stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """One input table of ``tables_dir`` as a file stream with its declared schema."""
-    return (spark.readStream.schema(SCHEMAS[name])
-            .option("pathGlobFilter", f"{name}.parquet")
-            .option("maxFilesPerTrigger", MAX_FILES_PER_TRIGGER)
-            .parquet(tables_dir))
+    """One input table of ``tables_dir`` as a file stream with its declared schema.
+
+    The table is ``<name>.parquet``: either a folder that files keep arriving
+    in, or a single file.
+    """
+    path = table_path(tables_dir, name)
+    reader = (spark.readStream.schema(SCHEMAS[name])
+              .option("maxFilesPerTrigger", MAX_FILES_PER_TRIGGER))
+    if storage.is_dir(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
 
 
 def run_until_consumed(stream: DataFrame, checkpoint: str,
