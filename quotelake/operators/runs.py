@@ -3,9 +3,11 @@ which run was open for an object when a response arrived.
 
 Scale: runs and events grow with the data while pipelines do not, so one
 pipeline may own nearly every run. Nothing here is windowed over a whole
-pipeline. Sequences are cut into (pipeline, day) partitions; the only
-per-pipeline window runs over one summary row per day, which is bounded by
-the length of the calendar, not by the data.
+pipeline. Sequences are cut into time buckets per pipeline: a day, or an
+hour, minute or second of a day that holds many rows (``time_buckets``), so
+no bucket holds more than about ``MAX_BUCKET_ROWS`` rows unless one second
+does. Values that cross a bucket boundary are carried through one summary
+row per bucket.
 """
 
 from __future__ import annotations
@@ -14,13 +16,38 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 RUN_ACTIONS = ("start", "finish")
+MAX_BUCKET_ROWS = 200_000
+SECONDS_PER_DAY = 86_400
 
 
-def _bucket(ts: Column) -> Column:
-    return F.to_date(ts)
+def time_buckets(df: DataFrame, ts: str, key: str = "pipeline_id",
+                 max_rows: int = MAX_BUCKET_ROWS) -> DataFrame:
+    """Add ``_day`` and ``_b``: a time bucket per row, finer on days that hold many rows.
 
-
-def run_intervals(events: DataFrame) -> DataFrame:
+    A (key, day) with at most ``max_rows`` rows is one bucket; busier days
+    are cut into hours, minutes or seconds so that a bucket holds about
+    ``max_rows`` rows at most. ``_b`` is a number that grows with time
+    (seconds since 1970-01-01 of the bucket's start, read from the wall
+    clock, so it does not depend on the session time zone). The per-day
+    counts have one row per key and calendar day and are broadcast.
+    """
+    day = F.to_date(ts)
+    counted = df.withColumn("_day", day)
+    counts = counted.groupBy(key, "_day").agg(F.count("*").alias("_n"))
+    n = F.col("_n")
+    unit = (F.when(n <= max_rows, 0).when(n <= max_rows * 24, 1)
+            .when(n <= max_rows * 1440, 2).otherwise(3))
+    units = F.broadcast(counts.select(key, "_day", unit.alias("_unit")))
+    t = F.col(ts)
+    u = F.col("_unit")
+    hour, minute, second = F.hour(t) * 3600, F.minute(t) * 60, F.second(t)
+    offset = (F.when(u == 0, 0).when(u == 1, hour).when(u == 2, hour + minute)
+              .otherwise(hour + minute + second))
+    start = F.unix_date(F.col("_day")).cast("bigint") * SECONDS_PER_DAY + offset
+    return counted.join(units, [key, "_day"]).withColumn("_b", start).drop("_unit")
+
+
+def run_intervals(events: DataFrame, max_bucket_rows: int = MAX_BUCKET_ROWS) -> DataFrame:
     """Fold a start/finish log into one row per pipeline run.
 
     Per pipeline, events with action ``start`` or ``finish`` are ordered by
@@ -29,37 +56,35 @@ def run_intervals(events: DataFrame) -> DataFrame:
     start opens a run (``run_id`` = its event id) that the next counted
     event finishes. Rows with the same ``event_id`` are one event.
 
-    Both neighbours are found inside (pipeline, day) partitions; the first
-    and last event of a day take their neighbour from the nearest earlier
-    or later day through a per-day summary.
+    Both neighbours are found inside (pipeline, time bucket) partitions; the
+    first and last event of a bucket take their neighbour from the nearest
+    earlier or later bucket through a per-bucket summary.
     """
     ev = (events
           .where(F.col("action").isin(*RUN_ACTIONS))
           .dropDuplicates(["event_id"])
-          .select("event_id", "pipeline_id", "action", "ts")
-          .withColumn("_day", _bucket(F.col("ts"))))
+          .select("event_id", "pipeline_id", "action", "ts"))
+    ev = time_buckets(ev, "ts", max_rows=max_bucket_rows)
     order = [F.col("ts"), F.col("event_id")]
-    in_day = Window.partitionBy("pipeline_id", "_day").orderBy(*order)
-    ev = ev.withColumn("_prev_action", F.lag("action").over(in_day))
-
-    # Last action of the nearest earlier day with events, per (pipeline, day).
-    day_last = (ev.groupBy("pipeline_id", "_day")
-                .agg(F.max_by("action", F.struct(*order)).alias("_last_action")))
-    by_day = Window.partitionBy("pipeline_id").orderBy("_day")
-    carry = day_last.select("pipeline_id", "_day",
-                            F.lag("_last_action").over(by_day).alias("_carry_action"))
-    ev = (ev.join(carry, ["pipeline_id", "_day"], "left")
+    in_bucket = Window.partitionBy("pipeline_id", "_b").orderBy(*order)
+    by_bucket = Window.partitionBy("pipeline_id").orderBy("_b")
+    ev = ev.withColumn("_prev_action", F.lag("action").over(in_bucket))
+
+    # Last action of the nearest earlier bucket with events.
+    bucket_last = (ev.groupBy("pipeline_id", "_b")
+                   .agg(F.max_by("action", F.struct(*order)).alias("_last_action")))
+    carry = bucket_last.select("pipeline_id", "_b", F.lag("_last_action").over(by_bucket).alias("_carry_action"))
+    ev = (ev.join(carry, ["pipeline_id", "_b"], "left")
           .withColumn("_prev_action", F.coalesce("_prev_action", "_carry_action", F.lit("finish"))))
     counted = ev.where(F.col("action") != F.col("_prev_action")).drop("_prev_action", "_carry_action")
 
-    # Time of the next counted event: inside the day, else the nearest later day's first.
-    counted = counted.withColumn("_next_ts", F.lead("ts").over(in_day))
-    day_first = (counted.groupBy("pipeline_id", "_day")
-                 .agg(F.min_by("ts", F.struct(*order)).alias("_first_ts")))
-    carry_next = day_first.select("pipeline_id", "_day",
-                                  F.lead("_first_ts").over(by_day).alias("_carry_next"))
+    # Time of the next counted event: inside the bucket, else the nearest later bucket's first.
+    counted = counted.withColumn("_next_ts", F.lead("ts").over(in_bucket))
+    bucket_first = (counted.groupBy("pipeline_id", "_b")
+                    .agg(F.min_by("ts", F.struct(*order)).alias("_first_ts")))
+    carry_next = bucket_first.select("pipeline_id", "_b", F.lead("_first_ts").over(by_bucket).alias("_carry_next"))
     starts = counted.where(F.col("action") == "start")
-    return (starts.join(carry_next, ["pipeline_id", "_day"], "left")
+    return (starts.join(carry_next, ["pipeline_id", "_b"], "left")
             .select(F.col("event_id").alias("run_id"), "pipeline_id",
                     F.col("ts").alias("started"),
                     F.coalesce("_next_ts", "_carry_next").alias("finished")))
@@ -118,65 +143,50 @@ def open_run_by_object(object_names: DataFrame, objects: DataFrame, runs: DataFr
     return names.join(candidates, "object_key", "left").select("object_name", "current_run_id")
 
 
-def run_validity(runs: DataFrame) -> DataFrame:
-    """Per pipeline, the time span in which each run is the latest started one.
-
-    Runs with equal ``started`` collapse to the greatest id. A run is the
-    latest from its ``started`` until the next later ``started`` of its
-    pipeline (``valid_to``, NULL for the last run). The next start is found
-    inside the run's day, else from the nearest later day through a per-day
-    summary, so no task holds a whole pipeline's runs.
-    """
-    starts = (runs.where(F.col("started").isNotNull())
-              .groupBy("pipeline_id", "started")
-              .agg(F.max_by(F.struct("id", "finished"), "id").alias("_r"))
-              .select("pipeline_id", "started", F.col("_r.id").alias("id"), F.col("_r.finished").alias("finished"))
-              .withColumn("_day", _bucket(F.col("started"))))
-    in_day = Window.partitionBy("pipeline_id", "_day").orderBy("started")
-    starts = starts.withColumn("_next", F.lead("started").over(in_day))
-    day_first = starts.groupBy("pipeline_id", "_day").agg(F.min("started").alias("_first"))
-    by_day = Window.partitionBy("pipeline_id").orderBy("_day")
-    carry = day_first.select("pipeline_id", "_day", F.lead("_first").over(by_day).alias("_carry"))
-    return (starts.join(carry, ["pipeline_id", "_day"], "left")
-            .select("pipeline_id", "id", "started", "finished",
-                    F.coalesce("_next", "_carry").alias("valid_to")))
-
-
-def stamp_lineage(responses: DataFrame, objects: DataFrame, runs: DataFrame) -> DataFrame:
+def stamp_lineage(responses: DataFrame, objects: DataFrame, runs: DataFrame,
+                  max_bucket_rows: int = MAX_BUCKET_ROWS) -> DataFrame:
     """Landing id, landing time and the run open for the response's object when it arrived.
 
     An as-of join: among the runs of the pipelines owning ``object_name``
     (whole name, any case) with ``started <= received_at``, the latest by
     ``(started, id)``; its id if it had not finished by ``received_at``.
 
-    Each run's validity span (``run_validity``) is listed once per day it
-    covers, so a response meets only the spans of its own day: an equi-join
-    on (pipeline, day) plus a range test, one match per owner. Responses
-    are never sorted by time; a day holding a large share of them is a
-    skewed join partition that adaptive execution splits. The spans add at
-    most one row per run and per calendar day of a pipeline.
+    Responses and runs are merged into one timeline per owner and cut into
+    time buckets (``time_buckets``). A response takes the last run before
+    it in its bucket, else the last run of the nearest earlier bucket,
+    carried over a per-bucket summary. No response is paired with more than
+    one run, and no bucket grows with the data.
     """
     own = F.broadcast(owners(objects))
-    resp = (responses.select("response_id", F.lower("object_name").alias("object_key"),
-                             F.col("received_at").alias("_t"))
+    run_type = "struct<started:timestamp_ntz,id:bigint,finished:timestamp_ntz>"
+    resp = (responses.select("response_id", F.lower("object_name").alias("object_key"), "received_at")
             .join(own, "object_key")
-            .withColumn("_day", _bucket(F.col("_t"))))
-    spans = run_validity(runs)
-    start_day = _bucket(F.col("started"))
-    end_day = F.coalesce(_bucket(F.col("valid_to")), start_day)
-    by_day = spans.select("pipeline_id", "id", "started", "finished", "valid_to",
-                          F.explode(F.sequence(start_day, end_day)).alias("_day"))
-    within = (F.col("started") <= F.col("_t")) & (F.col("valid_to").isNull() | (F.col("_t") < F.col("valid_to")))
-    in_span = resp.join(by_day, ["pipeline_id", "_day"]).where(within)
-    # The last run of a pipeline stays latest for good: one row per pipeline,
-    # matched to every response after its start day.
-    tails = F.broadcast(spans.where(F.col("valid_to").isNull())
-                        .select("pipeline_id", "id", "started", "finished", start_day.alias("_start_day")))
-    after_tail = resp.join(tails, "pipeline_id").where(F.col("_day") > F.col("_start_day"))
-    cols = ["response_id", "id", "started", "finished"]
-    hits = (in_span.select(*cols).unionByName(after_tail.select(*cols))
+            .select("response_id", "pipeline_id", F.col("received_at").alias("_t"),
+                    F.lit(1).alias("_kind"), F.lit(None).cast(run_type).alias("_run")))
+    run_rows = (runs.where(F.col("started").isNotNull())
+                .select(F.lit(None).cast("bigint").alias("response_id"), "pipeline_id",
+                        F.col("started").alias("_t"), F.lit(0).alias("_kind"),
+                        F.struct("started", "id", "finished").alias("_run")))
+    timeline = time_buckets(resp.unionByName(run_rows), "_t", max_rows=max_bucket_rows)
+    in_bucket = (Window.partitionBy("pipeline_id", "_b")
+                 .orderBy("_t", "_kind", F.col("_run.id"))
+                 .rowsBetween(Window.unboundedPreceding, 0))
+    timeline = timeline.withColumn("_last_run", F.last("_run", ignorenulls=True).over(in_bucket))
+
+    bucket_last = (timeline.where("_kind = 0")
+                   .groupBy("pipeline_id", "_b")
+                   .agg(F.max_by("_run", F.struct(F.col("_run.started"), F.col("_run.id"))).alias("_bucket_run")))
+    buckets = timeline.select("pipeline_id", "_b").distinct()
+    before = (Window.partitionBy("pipeline_id").orderBy("_b")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    carry = (buckets.join(bucket_last, ["pipeline_id", "_b"], "left")
+             .select("pipeline_id", "_b", F.last("_bucket_run", ignorenulls=True).over(before).alias("_carry")))
+    hits = (timeline.where("_kind = 1")
+            .join(carry, ["pipeline_id", "_b"], "left")
+            .select("response_id", F.coalesce("_last_run", "_carry").alias("r"))
+            .where(F.col("r").isNotNull())
             .groupBy("response_id")
-            .agg(F.max_by(F.struct("id", "finished"), F.struct("started", "id")).alias("r")))
+            .agg(F.max_by("r", F.struct(F.col("r.started"), F.col("r.id"))).alias("r")))
     stamped = responses.select("response_id", "received_at").join(hits, "response_id", "left")
     open_then = F.col("r.finished").isNull() | (F.col("r.finished") > F.col("received_at"))
     return stamped.select(

@@ -221,3 +221,18 @@ def test_typed_bars_keep_lineage_and_values(spark, small):
     summary = jobs.run_load_summary(spark, small)
     assert summary.agg(F.sum("bar_rows")).collect()[0][0] == typed.count()
     assert summary.agg(F.sum("payloads")).collect()[0][0] == landed.count()
+
+
+def test_fine_time_buckets_give_the_same_runs_and_stamps(spark, small):
+    from quotelake.operators import runs as R
+    t = jobs._tables(spark, small)
+    coarse = sorted(tuple(r) for r in R.run_intervals(t.run_events).collect())
+    for rows in (1, 2, 3):
+        fine = sorted(tuple(r) for r in R.run_intervals(t.run_events, max_bucket_rows=rows).collect())
+        assert fine == coarse
+    responses = brute.table(small, "quote_responses")
+    want = brute.stamp(responses, brute.table(small, "pipeline_objects"), brute.table(small, "pipeline_runs"))
+    for rows in (1, 2):
+        got = {r.landing_id: r._run_id for r in
+               R.stamp_lineage(t.quote_responses, t.pipeline_objects, t.pipeline_runs, max_bucket_rows=rows).collect()}
+        assert got == want
