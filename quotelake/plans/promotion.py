@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quotelake.operators import landing as L
+from quotelake.operators.runs import time_buckets
 from quotelake.plans import storage
 from quotelake.sources.tables import HASH_LEDGER
 
@@ -126,8 +127,9 @@ def backfill_by_run(landed: DataFrame, runs: DataFrame, base_ledger: DataFrame,
 
     ``staged`` counts the hashes first promoted by the run; ``ledger_size``
     is the base ledger's rows for the object plus all staged so far. The
-    running total is taken per day of the run's start and carried across
-    days through a per-day summary, so no single task sees every run.
+    running total is taken per time bucket of the runs' starts and carried
+    across buckets through a per-bucket summary, so no single task sees
+    every run.
     """
     base = base_ledger.where(F.col("base_object_name") == F.lit(object_name))
     base_hashes = base.select(F.col("hash").alias("_hash")).distinct()
@@ -140,14 +142,16 @@ def backfill_by_run(landed: DataFrame, runs: DataFrame, base_ledger: DataFrame,
              .join(order, "_run_id", "left")
              .join(staged, "_run_id", "left")
              .withColumn("staged", F.coalesce("staged", F.lit(0)).cast("bigint"))
-             .withColumn("_day", F.to_date("_started")))
-    in_day = (Window.partitionBy("_day").orderBy("_started", "_run_id")
-              .rowsBetween(Window.unboundedPreceding, 0))
-    steps = steps.withColumn("_in_day", F.sum("staged").over(in_day))
-    per_day = steps.groupBy("_day").agg(F.sum("staged").alias("_day_total"))
-    before = (Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1))
-    carry = per_day.select("_day", F.coalesce(F.sum("_day_total").over(before), F.lit(0)).alias("_carry"))
-    return (steps.join(carry, "_day", "left")
+             .withColumn("_all", F.lit(0)))
+    steps = time_buckets(steps, "_started", key="_all")
+    in_bucket = (Window.partitionBy("_b").orderBy("_started", "_run_id")
+                 .rowsBetween(Window.unboundedPreceding, 0))
+    steps = steps.withColumn("_in_bucket", F.sum("staged").over(in_bucket))
+    per_bucket = steps.groupBy("_b").agg(F.sum("staged").alias("_bucket_total"))
+    # One summary row per non-empty time bucket: bounded by the calendar.
+    before = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_bucket.select("_b", F.coalesce(F.sum("_bucket_total").over(before), F.lit(0)).alias("_carry"))
+    return (steps.join(carry, "_b", "left")
             .select(F.col("_run_id").alias("run_id"), "staged",
-                    (F.lit(base_rows) + F.col("_carry") + F.col("_in_day")).cast("bigint").alias("ledger_size"),
+                    (F.lit(base_rows) + F.col("_carry") + F.col("_in_bucket")).cast("bigint").alias("ledger_size"),
                     "_started"))
