@@ -91,6 +91,7 @@ def build_quote_models(staged: DataFrame, warehouse: str) -> DataFrame:
         "typical_price": M.typical_price_matrix(measured),
         "relative_move": M.relative_move_matrix(measured),
     }
+    # A matrix has at most states² rows per symbol: written whole, not bucketed.
     for name, kind in MATRIX_MODELS.items():
-        materialize(matrices[kind], f"{root}/{name}", replace_all=True)
+        storage.overwrite(matrices[kind], f"{root}/{name}")
     return not_null_report(text, cleansed)

@@ -429,7 +429,7 @@ where landing_id is not null
   and landing_id not in (select response_id from quote_responses where response_id is not null) group by 2
 """
 
-SYMBOL_UNIVERSE_SQL = """
+SYMBOL_UNIVERSE_SQL = r"""
 with entries as (
     select file_id, upper(regexp_replace(e->>'Symbol', '^\s+|\s+$', '', 'g')) as symbol
     from constituent_files, unnest(cast(body::JSON as JSON[])) as u(e)
@@ -438,7 +438,7 @@ select symbol, count(distinct file_id) as files from entries
 where symbol is not null and symbol <> '' group by symbol
 """
 
-SYMBOL_COVERAGE_SQL = _with(LATEST_BARS_CTE, """
+SYMBOL_COVERAGE_SQL = _with(LATEST_BARS_CTE, r"""
 , universe as (
     select distinct upper(regexp_replace(e->>'Symbol', '^\s+|\s+$', '', 'g')) as symbol
     from constituent_files, unnest(cast(body::JSON as JSON[])) as u(e)
@@ -450,7 +450,7 @@ select coalesce(u.symbol, s.symbol) as symbol, u.symbol is not null as listed, c
 from universe u full join spans s on s.symbol = u.symbol
 """)
 
-SCOPE_HISTORY_SQL = _with(LATEST_BARS_CTE, """
+SCOPE_HISTORY_SQL = _with(LATEST_BARS_CTE, r"""
 , universe as (
     select distinct upper(regexp_replace(e->>'Symbol', '^\s+|\s+$', '', 'g')) as symbol
     from constituent_files, unnest(cast(body::JSON as JSON[])) as u(e)
