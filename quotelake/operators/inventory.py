@@ -2,63 +2,127 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions.hashing import parse_payload
-from quotelake.session import checkpoint_root
 
-MAX_DEPTH = 64
+# A merged type that hides the keys inside it (arrays whose elements differ in type).
+OPAQUE_TYPE = "VARIANT"
 
 
-def _as_object(c: str = "v"):
-    return F.try_variant_get(c, "$", "map<string,variant>")
-
-
-def _as_array(c: str = "v"):
-    return F.try_variant_get(c, "$", "array<variant>")
-
-
-def key_paths(responses: DataFrame, body: str = "body", time_col: str = "received_at",
-              max_depth: int = MAX_DEPTH) -> DataFrame:
+def key_paths(responses: DataFrame, body: str = "body", time_col: str = "received_at") -> DataFrame:
     """One row per distinct key path: responses holding it, first and last seen.
 
     A path joins object keys from the root with '.', and writes '[]' after
     a key whose value is an array whose elements are searched (array
     positions are not distinguished). Keys with a null value count.
 
-    The walk descends one nesting level per step. Each step is a narrow
-    explode of the containers (objects and arrays) found by the previous
-    one; its output is checkpointed, so the bodies are parsed once and no
-    step recomputes the ones before it. Paths are deduplicated per response
-    before the final aggregation. The loop ends at the deepest level.
+    One pass: Spark parses each body and infers its type
+    (``schema_of_variant``, which merges the elements of an array), and a
+    small vectorised function lists the paths of that type string. Only
+    when the type hides keys (an array mixing objects with other values
+    merges to ``VARIANT``) does the function receive the body and walk it.
     """
-    spark = responses.sparkSession
-    checkpoint_root(spark)
-    level = (responses
-             .select("response_id", F.col(time_col).alias("_t"), F.lit("").alias("path"),
-                     parse_payload(body).alias("v"))
-             .where(F.col("v").isNotNull())
-             .checkpoint())
-    found = []
-    for _ in range(max_depth):
-        children = (level.where(_as_object().isNotNull())
-                    .select("response_id", "_t", "path", F.explode(_as_object()).alias("k", "v"))
-                    .select("response_id", "_t",
-                            F.when(F.col("path") == "", F.col("k"))
-                            .otherwise(F.concat_ws(".", "path", "k")).alias("path"), "v"))
-        elements = (level.where(_as_array().isNotNull())
-                    .select("response_id", "_t", F.concat("path", F.lit("[]")).alias("path"),
-                            F.explode(_as_array()).alias("v")))
-        named = F.when(_as_array().isNotNull(), F.concat("path", F.lit("[]"))).otherwise(F.col("path"))
-        found.append(children.groupBy("response_id", named.alias("path")).agg(F.min("_t").alias("_t"))
-                     .checkpoint())
-        containers = _as_object().isNotNull() | _as_array().isNotNull()
-        level = children.where(containers).unionByName(elements.where(containers)).checkpoint()
-        if level.isEmpty():
-            break
-    paths = found[0]
-    for more in found[1:]:
-        paths = paths.unionByName(more)
-    return paths.groupBy("path").agg(
+    payload = parse_payload(body)
+    typed = (responses
+             .select("response_id", F.col(time_col).alias("_t"), F.col(body).alias("_body"),
+                     F.schema_of_variant(payload).alias("_type"))
+             .where(F.col("_type").isNotNull()))
+    hidden = F.when(F.col("_type").contains(OPAQUE_TYPE), F.col("_body"))
+    paths = typed.select("response_id", "_t", _paths_function()(F.col("_type"), hidden).alias("_paths"))
+    per_response = paths.select("response_id", "_t", F.explode(F.array_distinct("_paths")).alias("path"))
+    return per_response.groupBy("path").agg(
         F.count("*").alias("responses"), F.min("_t").alias("first_seen"), F.max("_t").alias("last_seen"))
+
+
+def _paths_function():
+    """Vectorised key-path lister that python workers run without importing this package."""
+    import json
+
+    def from_value(value, prefix, out):
+        if isinstance(value, dict):
+            for k, v in value.items():
+                p = k if prefix == "" else f"{prefix}.{k}"
+                out.add(p + "[]" if isinstance(v, list) else p)
+                from_value(v, p, out)
+        elif isinstance(value, list):
+            for v in value:
+                from_value(v, prefix + "[]", out)
+
+    def from_type(text):
+        # Type strings look like OBJECT<a: BIGINT, `b c`: ARRAY<OBJECT<x: VOID>>>.
+        pos = 0
+
+        def parse_type():
+            nonlocal pos
+            if text.startswith("OBJECT<", pos):
+                pos += len("OBJECT<")
+                fields = []
+                while text[pos] != ">":
+                    name = parse_name()
+                    pos += 2  # ": "
+                    fields.append((name, parse_type()))
+                    if text.startswith(", ", pos):
+                        pos += 2
+                pos += 1
+                return ("object", fields)
+            if text.startswith("ARRAY<", pos):
+                pos += len("ARRAY<")
+                element = parse_type()
+                pos += 1
+                return ("array", element)
+            depth = 0
+            start = pos
+            while pos < len(text) and (depth > 0 or text[pos] not in ",>"):
+                depth += {"(": 1, ")": -1}.get(text[pos], 0)
+                pos += 1
+            return ("scalar", text[start:pos])
+
+        def parse_name():
+            nonlocal pos
+            if text[pos] == "`":
+                pos += 1
+                chars = []
+                while True:
+                    if text[pos] == "`" and text.startswith("``", pos):
+                        chars.append("`")
+                        pos += 2
+                    elif text[pos] == "`":
+                        pos += 1
+                        return "".join(chars)
+                    else:
+                        chars.append(text[pos])
+                        pos += 1
+            end = text.index(":", pos)
+            name = text[pos:end]
+            pos = end
+            return name
+
+        def walk(node, prefix, out):
+            kind, inner = node
+            if kind == "object":
+                for name, child in inner:
+                    p = name if prefix == "" else f"{prefix}.{name}"
+                    out.add(p + "[]" if child[0] == "array" else p)
+                    walk(child, p, out)
+            elif kind == "array":
+                walk(inner, prefix + "[]", out)
+
+        out = set()
+        walk(parse_type(), "", out)
+        return out
+
+    def paths(types: pd.Series, bodies: pd.Series) -> pd.Series:
+        result = []
+        for type_text, body_text in zip(types, bodies):
+            found = set()
+            if body_text is not None and not (isinstance(body_text, float)):
+                from_value(json.loads(body_text), "", found)
+            else:
+                found = from_type(type_text)
+            result.append(sorted(found))
+        return pd.Series(result)
+
+    return F.pandas_udf(paths, "array<string>")

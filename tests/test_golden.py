@@ -168,3 +168,15 @@ def test_k_step_and_stationary_laws(spark):
     # c is absorbing and reached from a and b with certainty; x and y alternate.
     assert math.isclose(pi[("S", "c")], 1.0) and abs(pi[("S", "a")]) < 1e-12
     assert math.isclose(pi[("T", "x")], 0.5) and math.isclose(pi[("T", "y")], 0.5)
+
+
+def test_key_paths_of_mixed_and_nested_values(spark):
+    from quotelake.operators.inventory import key_paths
+    # Made-up bodies covering nulls, empty and mixed arrays, quoted and nested keys.
+    bodies = ['{"a":null,"b":[{"x":1},{"y":"s"}],"1. open":{"k:v":2,"a`b":3},"e":[],"m":[1,"x",{"z":1}]}',
+              '[{"q":1}]', '{"n":[[{"deep":1}]]}', "<html>"]
+    df = spark.createDataFrame([(i, dt.datetime(2024, 1, i + 1), b) for i, b in enumerate(bodies)],
+                               "response_id bigint, received_at timestamp_ntz, body string")
+    got = {r.path: r.responses for r in key_paths(df).collect()}
+    assert got == {"a": 1, "b[]": 1, "b[].x": 1, "b[].y": 1, "1. open": 1, "1. open.k:v": 1, "1. open.a`b": 1,
+                   "e[]": 1, "m[]": 1, "m[].z": 1, "[].q": 1, "n[]": 1, "n[][].deep": 1}
