@@ -82,7 +82,9 @@ def build_quote_models(staged: DataFrame, warehouse: str) -> DataFrame:
     storage.overwrite(cleansed, f"{root}/{CLEANSED_MODEL}")
     cleansed = spark.read.parquet(f"{root}/{CLEANSED_MODEL}")
 
-    latest = B.latest_bars(cleansed)
+    # The latest bar per symbol and day feeds four analytics: deduplicate once.
+    storage.overwrite(B.latest_bars(cleansed), f"{root}/latest_bars")
+    latest = spark.read.parquet(f"{root}/latest_bars")
     features = FT.trend_features(latest)
     materialize(features, f"{root}/{FEATURES_MODEL}", replace_all=True)
     measured = FT.with_price_measures(latest)
