@@ -75,3 +75,36 @@ def backfill(landed, runs, ledger, object_name):
         size += len(new)
         out[run] = (len(new), size)
     return out
+
+
+def landed(tables_dir: str) -> list[dict]:
+    """Responses that land: valid JSON with a run stamped on them."""
+    responses = table(tables_dir, "quote_responses")
+    runs = stamp(responses, table(tables_dir, "pipeline_objects"), table(tables_dir, "pipeline_runs"))
+    out = []
+    for r in responses:
+        h = canonical_hash(r["body"])
+        if h is not None and runs[r["response_id"]] is not None:
+            out.append({"landing_id": r["response_id"], "raw_data": r["body"], "_hash": h,
+                        "_landing_timestamp": r["received_at"], "_run_id": runs[r["response_id"]],
+                        "object_name": r["object_name"]})
+    return out
+
+
+def first_per_hash(rows: list[dict]) -> dict[str, dict]:
+    best = {}
+    for r in rows:
+        k = (r["_landing_timestamp"], r["landing_id"])
+        if r["_hash"] not in best or k < (best[r["_hash"]]["_landing_timestamp"], best[r["_hash"]]["landing_id"]):
+            best[r["_hash"]] = r
+    return best
+
+
+def latest_runs(runs: list[dict]) -> dict[int, dict]:
+    out = {}
+    for u in runs:
+        k = (u["started"] is None, u["started"] or 0, u["id"])
+        cur = out.get(u["pipeline_id"])
+        if cur is None or k > (cur["started"] is None, cur["started"] or 0, cur["id"]):
+            out[u["pipeline_id"]] = u
+    return out

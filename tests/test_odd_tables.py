@@ -25,6 +25,9 @@ def odd(data_root):
     P.test_typed_bars_keep_lineage_and_values,
     P.test_upsert_ends_at_dedupe,
     P.test_quantiles_within_allowed_rank,
+    P.test_landing_reports_match_scan,
+    P.test_landing_duplicates_match_scan,
+    P.test_open_run_by_object_matches_scan,
 ], ids=lambda f: f.__name__.removeprefix("test_"))
 def test_on_odd_tables(spark, odd, check):
     check(spark, odd)

@@ -236,3 +236,75 @@ def test_fine_time_buckets_give_the_same_runs_and_stamps(spark, small):
         got = {r.landing_id: r._run_id for r in
                R.stamp_lineage(t.quote_responses, t.pipeline_objects, t.pipeline_runs, max_bucket_rows=rows).collect()}
         assert got == want
+
+
+def test_landing_reports_match_scan(spark, small):
+    rows = brute.landed(small)
+    first = brute.first_per_hash(rows)
+    copies = {}
+    for r in rows:
+        copies[r["_hash"]] = copies.get(r["_hash"], 0) + 1
+    got = {r._hash: (r.landing_id, r.copies) for r in jobs.dedupe_payloads(spark, small).collect()}
+    assert got == {h: (r["landing_id"], copies[h]) for h, r in first.items()}
+
+    ledger = {r["hash"] for r in brute.table(small, "hash_ledger") if r["base_object_name"] == "historical_1d_quotes"}
+    own = [r for r in rows if r["object_name"].lower() == "historical_1d_quotes"]
+    want_new = {h: r["landing_id"] for h, r in brute.first_per_hash(own).items() if h not in ledger}
+    got_new = {r._hash: r._landing_id for r in jobs.new_landing_records(spark, small).collect()}
+    assert got_new == want_new
+
+    summary = {r.run_id: (r.payloads, r.distinct_hashes) for r in jobs.run_load_summary(spark, small).collect()}
+    want = {}
+    for r in rows:
+        n, hs = want.get(r["_run_id"], (0, set()))
+        want[r["_run_id"]] = (n + 1, hs | {r["_hash"]})
+    assert summary == {k: (n, len(hs)) for k, (n, hs) in want.items()}
+
+
+def test_landing_duplicates_match_scan(spark, small):
+    groups = {}
+    for r in brute.table(small, "quote_responses"):
+        h = brute.canonical_hash(r["body"])
+        if h is not None:
+            groups.setdefault(h, []).append(r)
+    want = {h: (len(g), len({x["body"] for x in g}), min(x["response_id"] for x in g),
+                max(x["response_id"] for x in g)) for h, g in groups.items() if len(g) >= 2}
+    got = {r.hash: (r.copies, r.texts, r.first_response_id, r.last_response_id)
+           for r in jobs.landing_duplicates(spark, small).collect()}
+    assert got == want
+
+
+def test_open_run_by_object_matches_scan(spark, small):
+    objects = brute.table(small, "pipeline_objects")
+    latest = brute.latest_runs(brute.table(small, "pipeline_runs"))
+    want = {}
+    for r in brute.table(small, "quote_responses"):
+        name = r["object_name"]
+        owners = {o["pipeline_id"] for o in objects if o["base_name"] is not None
+                  and o["base_name"].lower() == name.lower()}
+        ids = [latest[p]["id"] for p in owners if p in latest and latest[p]["finished"] is None]
+        want[name] = max(ids) if ids else None
+    got = {r.object_name: r.current_run_id for r in jobs.open_run_by_object(spark, small).collect()}
+    assert got == want
+
+
+def test_model_build_report_matches_reference_counts(spark, small, tmp_path):
+    import duckdb
+
+    from compare import TABLES
+    from quotelake.reference_sql import CLEANSED_BARS_CTE, CHECK_NOT_NULL_SQL
+    staged_ids = [r["landing_id"] for r in brute.first_per_hash(brute.landed(small)).values()]
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"create view all_{t} as select * from read_parquet('{small}/{t}.parquet')")
+    con.execute("create table staged_ids as select unnest(?) as id", [staged_ids])
+    con.execute("create view quote_responses as select * from all_quote_responses "
+                "where response_id in (select id from staged_ids)")
+    cleansed = {r[0]: r[1] for r in con.execute(CHECK_NOT_NULL_SQL).fetchall()}
+    text_sql = ("with " + CLEANSED_BARS_CTE.strip() + "\n select " + ", ".join(
+        f"count(*) filter (where {c} is null)" for c in ("symbol", "date", "open", "high", "low", "close", "volume"))
+        + " from text_bars")
+    text = dict(zip(("symbol", "date", "open", "high", "low", "close", "volume"), con.execute(text_sql).fetchone()))
+    got = {(r.model, r.column): r.failures for r in jobs.build_quote_models(spark, small).collect()}
+    assert {c: got[("historical_1d_quotes_cleansed", c)] for c in cleansed} == cleansed
+    assert {c: got[("historical_1d_quotes", c)] for c in text} == text
