@@ -498,6 +498,55 @@ from a full join b on a.symbol = b.symbol and a.date = b.date
 where a.date is null or b.date is null
 """)
 
+# Series rows: one per day of every body with an object under 'Time Series (Daily)'; each field
+# is found by the second word of its header ('4. close' gives close).
+SERIES_ROWS_CTE = r"""
+series_bodies as (
+    select response_id, symbol, received_at, body::JSON as j from series_responses where json_valid(body)
+),
+series_days as (
+    select response_id, symbol, received_at,
+           unnest(map_entries(json_transform(j->'$."Time Series (Daily)"',
+                                             '"MAP(VARCHAR, MAP(VARCHAR, VARCHAR))"'))) as e
+    from series_bodies where json_type(j->'$."Time Series (Daily)"') = 'OBJECT'
+),
+series_fields as (
+    select response_id, symbol, received_at, e.key as day,
+           list_filter(map_entries(e.value), lambda x: trim(split_part(x.key, ' ', 2)) = 'open')[1].value as open,
+           list_filter(map_entries(e.value), lambda x: trim(split_part(x.key, ' ', 2)) = 'high')[1].value as high,
+           list_filter(map_entries(e.value), lambda x: trim(split_part(x.key, ' ', 2)) = 'low')[1].value as low,
+           list_filter(map_entries(e.value), lambda x: trim(split_part(x.key, ' ', 2)) = 'close')[1].value as close,
+           list_filter(map_entries(e.value), lambda x: trim(split_part(x.key, ' ', 2)) = 'volume')[1].value
+               as volume
+    from series_days
+),
+series_rows as (
+    select response_id, symbol, received_at,
+           case when regexp_full_match(day, '[0-9]{4}-[0-9]{2}-[0-9]{2}') then try_strptime(day, '%Y-%m-%d') end
+               as date,
+           try_cast(open as double) as open, try_cast(high as double) as high,
+           try_cast(low as double) as low, try_cast(close as double) as close,
+           case when regexp_full_match(trim(volume), '[+-]?[0-9]+') then try_cast(trim(volume) as bigint) end
+               as volume
+    from series_fields
+)"""
+
+DAILY_SERIES_SQL = _with(SERIES_ROWS_CTE, """
+select response_id, symbol, date, open, high, low, close, volume from series_rows
+""")
+
+PROVIDER_RECONCILIATION_SQL = _with(LATEST_BARS_CTE + "," + SERIES_ROWS_CTE, """
+, series_close as (
+    select symbol, date, close from (
+        select *, row_number() over (partition by symbol, date order by received_at desc, response_id desc) as rn
+        from series_rows where close is not null)
+    where rn = 1
+)
+select a.symbol, a.date, a.close as close_a, b.close as close_b, b.close - cast(a.close as double) as diff
+from bars a join series_close b on a.symbol = b.symbol and a.date = b.date
+where a.close is not null
+""")
+
 
 def reference_sql() -> dict[str, str]:
     """Reference SQL by query name."""
@@ -545,4 +594,6 @@ def reference_sql() -> dict[str, str]:
         "scope_history": SCOPE_HISTORY_SQL,
         "symbol_volatility": SYMBOL_VOLATILITY_SQL,
         "provider_coverage_gaps": PROVIDER_COVERAGE_GAPS_SQL,
+        "daily_series_ingest": DAILY_SERIES_SQL,
+        "provider_reconciliation": PROVIDER_RECONCILIATION_SQL,
     }

@@ -28,12 +28,16 @@ def flatten_series(responses: DataFrame, series_key: str = SERIES_KEY) -> DataFr
     """
     days = (responses
             .select("response_id", "symbol", F.explode(_series(series_key)).alias("day", "fields")))
-    named = days.select("response_id", "symbol", "day",
-                        F.transform_keys("fields", lambda k, v: second_word(k)).alias("f"))
-    return named.select(
+    return days.select(
         "response_id", "symbol", parse_iso_date("day").alias("date"),
-        *[F.col("f")[c].try_cast("double").alias(c) for c in ("open", "high", "low", "close")],
-        F.col("f")["volume"].try_cast("bigint").alias("volume"))
+        *[field(c).try_cast("double").alias(c) for c in ("open", "high", "low", "close")],
+        field("volume").try_cast("bigint").alias("volume"))
+
+
+def field(name: str, fields: str = "fields"):
+    """The value of the first header whose second word is ``name`` ('4. close' for close)."""
+    matching = F.map_filter(fields, lambda k, v: second_word(k) == F.lit(name))
+    return F.try_element_at(F.map_values(matching), F.lit(1))
 
 
 def bodies_without_series(responses: DataFrame, series_key: str = SERIES_KEY) -> DataFrame:
