@@ -308,3 +308,38 @@ def test_model_build_report_matches_reference_counts(spark, small, tmp_path):
     got = {(r.model, r.column): r.failures for r in jobs.build_quote_models(spark, small).collect()}
     assert {c: got[("historical_1d_quotes_cleansed", c)] for c in cleansed} == cleansed
     assert {c: got[("historical_1d_quotes", c)] for c in text} == text
+
+
+def test_stationary_distribution_is_stationary(spark, small):
+    matrix = jobs.markov_relative_move(spark, small).collect()
+    pi = {}
+    for r in jobs.markov_stationary_distribution(spark, small).collect():
+        pi.setdefault(r.symbol, {})[r.state] = r.probability
+    for symbol, dist in pi.items():
+        rows = [r for r in matrix if r.symbol == symbol]
+        states = sorted(dist)
+        assert set(states) == {r.event for r in rows} | {r.next_event for r in rows}
+        ix = {s: i for i, s in enumerate(states)}
+        P = np.zeros((len(states), len(states)))
+        for r in rows:
+            P[ix[r.event], ix[r.next_event]] = r.transition_p
+        for s in states:
+            if P[ix[s]].sum() == 0:
+                P[ix[s], ix[s]] = 1.0
+        v = np.array([dist[s] for s in states])
+        assert abs(v.sum() - 1) < 1e-9 and (v >= -1e-12).all()
+        assert np.abs(v @ P - v).max() < 1e-9
+
+
+def test_relative_move_quantiles_within_allowed_rank(spark, small):
+    values = {}
+    for r in jobs.relative_deltas(spark, small).where("relative_oc is not null").collect():
+        values.setdefault(r.symbol, []).append(r.relative_oc)
+    got = jobs.approx_relative_move_quantiles(spark, small).collect()
+    assert {(r.symbol, r.q) for r in got} == {(s, q) for s in values for q in (0.1, 0.5, 0.9)}
+    for r in got:
+        vs = sorted(values[r.symbol])
+        n = len(vs)
+        target = max(1, math.ceil(r.q * n))
+        ranks = [i + 1 for i, v in enumerate(vs) if v == r.value]
+        assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n
