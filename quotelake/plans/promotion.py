@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from quotelake.operators import landing as L
 from quotelake.operators.runs import time_buckets
 from quotelake.plans import storage
+from quotelake.session import checkpoint_root
 from quotelake.sources.tables import HASH_LEDGER
 
 STAGING_SCHEMA = T.StructType([
@@ -102,23 +103,20 @@ class Promotion:
         return staged.count()
 
 
-def first_promotion_per_hash(landed: DataFrame, runs: DataFrame, base_hashes: DataFrame) -> DataFrame:
-    """For every hash not in ``base_hashes``, the run that promotes it when runs are replayed in order.
+def first_promotion_per_run(pairs: DataFrame, runs: DataFrame, base_hashes: DataFrame) -> DataFrame:
+    """Per run, how many hashes it promotes when runs are replayed in order.
 
     Replaying promotion run by run (by the run's ``started``, then id)
     stages a hash in the first run whose landed rows hold it and never
     again, so the replay equals one aggregation: the minimum of
-    ``(started, run_id)`` per hash. The earliest copy within that run is
-    the staged row.
+    ``(started, run_id)`` per hash not in ``base_hashes``. ``pairs`` holds the
+    distinct ``(_hash, _run_id)`` of the landed rows.
     """
     order = runs.select(F.col("id").alias("_run_id"), F.col("started").alias("_started"))
-    rows = (landed.join(base_hashes, "_hash", "left_anti")
-            .join(order, "_run_id", "left"))
-    first = F.min(F.struct("_started", "_run_id"))
-    firsts = rows.groupBy("_hash").agg(first.alias("_first"))
-    return (rows.join(firsts, "_hash")
-            .where(F.col("_run_id") == F.col("_first._run_id"))
-            .drop("_first"))
+    firsts = (pairs.join(base_hashes, "_hash", "left_anti")
+              .join(order, "_run_id", "left")
+              .groupBy("_hash").agg(F.min(F.struct("_started", "_run_id")).alias("_first")))
+    return firsts.groupBy(F.col("_first._run_id").alias("_run_id")).agg(F.count("*").alias("staged"))
 
 
 def backfill_by_run(landed: DataFrame, runs: DataFrame, base_ledger: DataFrame,
@@ -129,20 +127,22 @@ def backfill_by_run(landed: DataFrame, runs: DataFrame, base_ledger: DataFrame,
     is the base ledger's rows for the object plus all staged so far. The
     running total is taken per time bucket of the runs' starts and carried
     across buckets through a per-bucket summary, so no single task sees
-    every run.
+    every run. The distinct ``(hash, run)`` pairs and the one row per run
+    are checkpointed, so the landed bodies are hashed once.
     """
+    checkpoint_root(landed.sparkSession)
     base = base_ledger.where(F.col("base_object_name") == F.lit(object_name))
     base_hashes = base.select(F.col("hash").alias("_hash")).distinct()
     base_rows = base.count()
-    promoted = first_promotion_per_hash(landed, runs, base_hashes)
-    staged = (promoted.select("_hash", "_run_id").distinct()
-              .groupBy("_run_id").agg(F.count("*").alias("staged")))
+    pairs = landed.select("_hash", "_run_id").distinct().checkpoint()
+    staged = first_promotion_per_run(pairs, runs, base_hashes)
     order = runs.select(F.col("id").alias("_run_id"), F.col("started").alias("_started"))
-    steps = (landed.select("_run_id").distinct()
+    steps = (pairs.select("_run_id").distinct()
              .join(order, "_run_id", "left")
              .join(staged, "_run_id", "left")
              .withColumn("staged", F.coalesce("staged", F.lit(0)).cast("bigint"))
-             .withColumn("_all", F.lit(0)))
+             .withColumn("_all", F.lit(0))
+             .checkpoint())
     steps = time_buckets(steps, "_started", key="_all")
     in_bucket = (Window.partitionBy("_b").orderBy("_started", "_run_id")
                  .rowsBetween(Window.unboundedPreceding, 0))
