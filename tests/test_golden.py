@@ -21,6 +21,7 @@ def _bars(spark, rows):
     return spark.createDataFrame(rows, schema)
 
 
+# Made-up bars of an invented symbol, for these tests only.
 SIX_BARS = [
     ("AAA", dt.datetime(2024, 1, 2), D("100"), D("102"), D("98"), D("101"), 1000),
     ("AAA", dt.datetime(2024, 1, 3), D("102"), D("104"), D("100"), D("100"), 2000),
@@ -78,6 +79,7 @@ def test_six_bar_states_and_matrices(spark):
 
 
 def test_one_bar_symbol_adds_no_matrix_rows(spark):
+    # A made-up symbol with a single bar.
     rows = SIX_BARS + [("BBB", dt.datetime(2024, 1, 2), D("1"), D("1"), D("1"), D("1"), 1)]
     bars = _bars(spark, rows)
     assert FT.trend_features(bars).count() == 7
@@ -85,6 +87,7 @@ def test_one_bar_symbol_adds_no_matrix_rows(spark):
 
 
 def test_frame_edge_of_squares(spark):
+    # Made-up bars whose four prices all equal x squared.
     rows = [("SQ", dt.datetime(2024, 1, 1) + dt.timedelta(days=x), D(x * x), D(x * x), D(x * x), D(x * x), 1)
             for x in range(1, 17)]
     got = {r.x: r for r in FT.trend_features(_bars(spark, rows)).collect()}
@@ -104,12 +107,14 @@ def test_frame_edge_of_squares(spark):
     ("9.95", "10.05", "down_b_0.01_0.005"),
 ])
 def test_band_limits_are_exact(spark, open_, close, state):
+    # A made-up bar whose typical price is 10.
     bars = _bars(spark, [("B", dt.datetime(2024, 1, 2), D(open_), D("11"), D("9"), D(close), 1)])
     row = M.classify_states(FT.with_price_measures(bars)).collect()[0]
     assert row.relative_move_state == state
 
 
 def test_zero_prices_give_null_ratios_and_level(spark):
+    # A made-up bar with all prices zero.
     bars = _bars(spark, [("Z", dt.datetime(2024, 1, 2), D(0), D(0), D(0), D(0), 1)])
     f = FT.trend_features(bars).collect()[0]
     assert f.relative_oc is None and f.relative_hl is None
@@ -144,6 +149,7 @@ def test_dirty_values(spark):
 
 
 def test_latest_landed_bar_wins(spark):
+    # Made-up responses that repeat one day with revised volumes.
     def body(vol):
         return json.dumps({"data": {"symbol": "AAA", "tradesTable": {"rows": [
             {"date": "01/02/2024", "open": "1", "high": "2", "low": "1", "close": "2", "volume": vol},
@@ -156,6 +162,7 @@ def test_latest_landed_bar_wins(spark):
 
 
 def test_k_step_and_stationary_laws(spark):
+    # Made-up chains: S has an absorbing state, T alternates between two states.
     matrix = spark.createDataFrame(
         [("S", "a", "b", 1.0), ("S", "b", "a", 0.5), ("S", "b", "c", 0.5),
          ("T", "x", "y", 1.0), ("T", "y", "x", 1.0)],
