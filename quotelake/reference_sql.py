@@ -547,6 +547,52 @@ from bars a join series_close b on a.symbol = b.symbol and a.date = b.date
 where a.close is not null
 """)
 
+# The run open for each response's object when it arrived, by scanning every owner's runs.
+STAMPED_RESPONSES_CTE = """
+owners as (
+    select distinct lower(base_name) as object_key, pipeline_id from pipeline_objects where base_name is not null
+),
+candidates as (
+    select r.response_id, u.id, u.started, u.finished,
+           row_number() over (partition by r.response_id order by u.started desc, u.id desc) as rn
+    from quote_responses r
+    join owners o on o.object_key = lower(r.object_name)
+    join pipeline_runs u on u.pipeline_id = o.pipeline_id and u.started is not null
+                        and u.started <= r.received_at
+),
+stamped as (
+    select r.response_id, r.object_name, r.received_at, r.body,
+           case when c.finished is null or c.finished > r.received_at then c.id end as run_id
+    from quote_responses r left join (select * from candidates where rn = 1) c on c.response_id = r.response_id
+)"""
+
+STAMP_LINEAGE_SQL = _with(STAMPED_RESPONSES_CTE, """
+select response_id as landing_id, received_at as _landing_timestamp, run_id as _run_id from stamped
+""")
+
+REJECTED_RESPONSES_SQL = _with(STAMPED_RESPONSES_CTE, """
+select response_id, object_name, received_at,
+       case when not coalesce(json_valid(body), false) then 'invalid_json' else 'no_open_run' end as reason
+from stamped
+where not coalesce(json_valid(body), false) or run_id is null
+""")
+
+OPEN_RUN_BY_OBJECT_SQL = """
+with latest as (
+    select * from (
+        select *, row_number() over (partition by pipeline_id order by started desc nulls first, id desc) as rn
+        from pipeline_runs) where rn = 1
+),
+owners as (
+    select distinct lower(base_name) as object_key, pipeline_id from pipeline_objects where base_name is not null
+),
+names as (select distinct object_name from quote_responses)
+select n.object_name,
+       (select max(l.id) from owners o join latest l on l.pipeline_id = o.pipeline_id
+        where o.object_key = lower(n.object_name) and l.finished is null) as current_run_id
+from names n
+"""
+
 
 def reference_sql() -> dict[str, str]:
     """Reference SQL by query name."""
@@ -596,4 +642,7 @@ def reference_sql() -> dict[str, str]:
         "provider_coverage_gaps": PROVIDER_COVERAGE_GAPS_SQL,
         "daily_series_ingest": DAILY_SERIES_SQL,
         "provider_reconciliation": PROVIDER_RECONCILIATION_SQL,
+        "stamp_lineage": STAMP_LINEAGE_SQL,
+        "reject_invalid_payloads": REJECTED_RESPONSES_SQL,
+        "open_run_by_object": OPEN_RUN_BY_OBJECT_SQL,
     }
