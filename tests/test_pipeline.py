@@ -343,3 +343,24 @@ def test_relative_move_quantiles_within_allowed_rank(spark, small):
         target = max(1, math.ceil(r.q * n))
         ranks = [i + 1 for i, v in enumerate(vs) if v == r.value]
         assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n
+
+
+def test_materialize_modes(spark, tiny, tmp_path):
+    from quotelake.plans import models
+    features = jobs.trend_features(spark, tiny)
+    path = str(tmp_path / "features")
+    models.materialize(features, path, mode="overwrite")
+    models.materialize(features, path, mode="append")
+    assert models.read_model(spark, path).count() == 2 * features.count()
+    models.materialize(features, path, mode="overwrite")
+    assert models.read_model(spark, path).count() == features.count()
+    # Replaying one symbol rewrites only its bucket; the other symbols keep their rows.
+    one = features.select("symbol").distinct().orderBy("symbol").first().symbol
+    models.materialize(features.where(F.col("symbol") == one).limit(3), path, mode="overwrite")
+    table = models.read_model(spark, path)
+    others = features.where(F.col("symbol") != one)
+    same_bucket = (others.withColumn("_b", models.symbol_bucket())
+                   .join(features.where(F.col("symbol") == one).select(models.symbol_bucket().alias("_b")).distinct(),
+                         "_b", "left_semi"))
+    assert table.where(F.col("symbol") == one).count() == 3
+    assert table.where(F.col("symbol") != one).count() == others.count() - same_bucket.count()
