@@ -102,7 +102,11 @@ def new_landing_records(landed: DataFrame, ledger: DataFrame, object_name: str)
 
 
 def landing_duplicates(hashed: DataFrame) -> DataFrame:
-    """Payload contents held by two or more responses, and whether the copies differ in text."""
+    """Payload contents held by two or more responses, and whether the copies differ in text.
+
+    ``texts`` counts distinct bodies through the MD5 of their bytes, so the
+    distinct count shuffles 32-character digests instead of whole bodies.
+    """
     return (hashed.where(F.col("_hash").isNotNull())
             .groupBy(F.col("_hash").alias("hash"))
             .agg(F.count("*").alias("copies"),
