@@ -7,12 +7,24 @@ from pyspark.sql import functions as F
 
 
 def parse_payload(c: Column | str) -> Column:
-    """The body parsed as a variant; NULL when it is not valid JSON.
+    """The body parsed as a variant; NULL when it is not exactly one valid JSON value.
 
     Objects in a variant keep their keys sorted and one value per key
     (the last one, with ``spark.sql.variant.allowDuplicateKeys``).
     """
-    return F.try_parse_json(F.col(c) if isinstance(c, str) else c)
+    body = F.col(c) if isinstance(c, str) else c
+    return F.when(is_json(body), F.try_parse_json(body))
+
+
+def is_json(body: Column) -> Column:
+    """Whether a text holds one JSON value and nothing after it.
+
+    Spark's parsers stop after the first value. Wrapped as an array of one element and as an object of one
+    key, the text is read to its end: nothing that could follow the value is valid in both.
+    """
+    as_array = F.json_array_length(F.concat(F.lit("["), body, F.lit("]")))
+    as_object = F.json_object_keys(F.concat(F.lit('{"value":'), body, F.lit("}")))
+    return F.coalesce(as_array == 1, F.lit(False)) & as_object.isNotNull()
 
 
 def canonical_json(payload: Column) -> Column:

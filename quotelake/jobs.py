@@ -276,10 +276,10 @@ def approx_relative_move_quantiles(spark: SparkSession, tables_dir: str) -> Data
 
 
 def approx_distinct_hashes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Approximate number of distinct payload contents per object (case ignored)."""
+    """Number of distinct payload contents per object (case ignored)."""
     t = _tables(spark, tables_dir)
     hashed = L.hashed_responses(t.quote_responses.select("object_name", "body"))
-    return AP.approx_distinct(hashed.select(F.lower("object_name").alias("object_key"), "_hash"),
+    return AP.distinct_values(hashed.select(F.lower("object_name").alias("object_key"), "_hash"),
                               "object_key", "_hash", out="distinct_hashes")
 
 
@@ -295,9 +295,10 @@ def quarantine_bad_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flattened bars with a missing or unparseable field, written apart from the good bars."""
     cleansed = _cleansed(_tables(spark, tables_dir))
     out = new_work_dir(spark, "quarantine")
-    storage.overwrite(B.good_bars(cleansed), f"{out}/good")
-    storage.overwrite(B.quarantine_bad_bars(cleansed), f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/quarantine")
+    # One pass over the responses writes both kinds, each to its own folder.
+    storage.overwrite(cleansed.withColumn("good", F.size(B.bad_columns()) == 0), out, ("good",))
+    return B.quarantine_bad_bars(spark.read.schema(cleansed.schema).parquet(f"{out}/good=false")) \
+        if storage.exists(spark, f"{out}/good=false") else B.quarantine_bad_bars(cleansed.limit(0))
 
 
 def history_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -447,6 +448,10 @@ def _landed(t: Tables) -> DataFrame:
     return L.land_payloads(_candidates(t))
 
 
+def _bodies(t: Tables) -> DataFrame:
+    return t.quote_responses.select(F.col("response_id").alias("landing_id"), F.col("body").alias("raw_data"))
+
+
 def _object_landed(t: Tables) -> DataFrame:
     return P.object_rows(_landed(t), t.quote_responses, OBJECT_NAME)
 
@@ -495,13 +500,13 @@ def typed_bars_with_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
 def new_landing_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed payloads of the bar object whose hash the ledger has not seen, one per hash."""
     t = _tables(spark, tables_dir)
-    return L.new_landing_records(_object_landed(t), t.hash_ledger, OBJECT_NAME)
+    return L.new_landing_records(_object_landed(t), t.hash_ledger, OBJECT_NAME, _bodies(t))
 
 
 def _promote(spark: SparkSession, tables_dir: str) -> P.Promotion:
     t = _tables(spark, tables_dir)
     promotion = P.Promotion(spark, new_work_dir(spark, "promotion"), OBJECT_NAME, base_ledger=t.hash_ledger)
-    promotion.promote(_object_landed(t), batch=1)
+    promotion.promote(_object_landed(t), batch=1, bodies=_bodies(t))
     return promotion
 
 
@@ -529,7 +534,7 @@ def backfill_promotions_by_run(spark: SparkSession, tables_dir: str) -> DataFram
 def build_quote_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild every bar model and analytic from the staged payloads; return the not-null tests."""
     t = _tables(spark, tables_dir)
-    staged = L.first_per_hash(_landed(t)).select("landing_id", "raw_data")
+    staged = L.first_per_hash(_landed(t), _bodies(t)).select("landing_id", "raw_data")
     out = new_work_dir(spark, "models")
     report = models.build_quote_models(staged, out)
     storage.overwrite(report, f"{out}/tests")

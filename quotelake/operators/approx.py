@@ -1,4 +1,4 @@
-"""Approximate aggregates: per-group quantiles and distinct counts from sketches.
+"""Per-group quantiles from sketches, and distinct counts.
 
 Sketches merge on the map side, so a group of any size is summarised
 without sorting or collecting its values.
@@ -11,14 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.session import checkpoint_root
-
 # Relative rank error of 1/100000: well inside one percent of the group size,
 # and exact ranks for groups smaller than that.
 QUANTILE_ACCURACY = 100_000
-# Estimates below this are replaced by exact counts; far above the
-# sketch's error at that size.
-EXACT_BELOW = 1000
 
 
 def approx_quantiles(df: DataFrame, key: str, value: str, quantiles: Sequence[float],
@@ -36,24 +31,11 @@ def approx_quantiles(df: DataFrame, key: str, value: str, quantiles: Sequence[fl
             .select(key, F.col("q").cast("double").alias("q"), F.col("v").alias(out)))
 
 
-def approx_distinct(df: DataFrame, key: str, value: str, out: str = "distinct_count",
-                    rsd: float = 0.01, exact_below: int = EXACT_BELOW) -> DataFrame:
-    """Approximate distinct count of ``value`` per ``key``; exact for small groups.
+def distinct_values(df: DataFrame, key: str, value: str, out: str = "distinct_count") -> DataFrame:
+    """Number of distinct non-NULL values of ``value`` per ``key``; keys without one are left out.
 
-    A HyperLogLog++ sketch estimates every group in one pass. Groups
-    estimated below ``exact_below`` are then counted exactly; those are small
-    by definition, so the exact pass stays cheap. The estimates (one row per
-    group) are checkpointed so the first pass is not recomputed, and NULL
-    values are left to the aggregates, which ignore them, rather than
-    filtered up front (a filter would be pushed into the scan and evaluate
-    ``value`` a second time).
+    Repeated pairs are dropped before and after the shuffle, which spreads the values of one key over
+    all tasks, so a key that holds most rows is counted as fast as the others.
     """
-    checkpoint_root(df.sparkSession)
-    rows = df.select(key, value)
-    estimate = rows.groupBy(key).agg(F.approx_count_distinct(value, rsd).alias("_est")).checkpoint()
-    small = estimate.where(F.col("_est") < exact_below).select(key)
-    exact = (rows.join(small, key, "left_semi")
-             .groupBy(key).agg(F.count_distinct(value).alias("_exact")))
-    return (estimate.where(F.col("_est") > 0)
-            .join(exact, key, "left")
-            .select(key, F.coalesce("_exact", "_est").cast("bigint").alias(out)))
+    pairs = df.select(key, value).distinct()
+    return pairs.groupBy(key).agg(F.count(value).alias(out)).where(F.col(out) > 0)

@@ -18,17 +18,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotelake.functions.hashing import parse_payload
+from quotelake.functions.hashing import is_json
 from quotelake.functions.parsing import parse_bar_date, parse_price, parse_volume
 
 PRICE_COLUMNS = ("open", "high", "low", "close")
 BAR_COLUMNS = ("symbol", "date", "open", "high", "low", "close", "volume")
 
 # Shape of one element of data.tradesTable.rows; every value is text.
-BAR_ELEMENT_TYPE = ("array<struct<date:string,open:string,high:string,"
-                    "low:string,close:string,volume:string>>")
+BAR_ELEMENT_TYPE = "struct<date:string,open:string,high:string,low:string,close:string,volume:string>"
 # The part of a bar-provider response the bars are read from; other keys are skipped.
-PAYLOAD_SCHEMA = f"data struct<symbol:string, tradesTable:struct<rows:{BAR_ELEMENT_TYPE}>>"
+PAYLOAD_SCHEMA = "data struct<symbol:string, tradesTable:struct<rows:array<{element}>>>"
 
 
 def flatten_payload(body: Column) -> tuple[Column, Column]:
@@ -37,10 +36,14 @@ def flatten_payload(body: Column) -> tuple[Column, Column]:
     Parsing with a declared schema streams through the text and skips every
     field it does not name, which is far cheaper than building the whole
     value. It does not reject text after the value, so callers check
-    validity separately (``parse_payload``).
+    validity separately (``is_json``). One element that isn't an object makes
+    the whole array unreadable at once; its elements are then read one by one,
+    and only the bad one has NULL values.
     """
-    parsed = F.from_json(body, PAYLOAD_SCHEMA)
-    return parsed["data"]["symbol"], parsed["data"]["tradesTable"]["rows"]
+    parsed = F.from_json(body, PAYLOAD_SCHEMA.format(element=BAR_ELEMENT_TYPE))["data"]
+    texts = F.from_json(body, PAYLOAD_SCHEMA.format(element="string"))["data"]
+    one_by_one = F.transform(texts["tradesTable"]["rows"], lambda e: F.from_json(e, BAR_ELEMENT_TYPE))
+    return F.coalesce(parsed["symbol"], texts["symbol"]), F.coalesce(parsed["tradesTable"]["rows"], one_by_one)
 
 
 def flatten_quotes(responses: DataFrame, body: str = "body", id_col: str = "response_id",
@@ -55,7 +58,7 @@ def flatten_quotes(responses: DataFrame, body: str = "body", id_col: str = "resp
     for bodies already known to be valid JSON (landed payloads).
     """
     symbol, rows = flatten_payload(F.col(body))
-    valid = responses if validated else responses.where(parse_payload(body).isNotNull())
+    valid = responses if validated else responses.where(is_json(F.col(body)))
     parsed = valid.select(id_col, *keep, symbol.alias("symbol"), rows.alias("_rows"))
     exploded = parsed.select(id_col, *keep, "symbol",
                              F.posexplode("_rows").alias("position", "_e"))

@@ -13,7 +13,7 @@ thousands of times is reduced on the map side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions.hashing import parse_payload, payload_hash_of
@@ -65,13 +65,18 @@ def reject_invalid_payloads(candidates: DataFrame) -> DataFrame:
             .select("response_id", "object_name", "received_at", "reason"))
 
 
-def first_per_hash(landed: DataFrame) -> DataFrame:
-    """One landed row per ``_hash``: the earliest ``_landing_timestamp``, then the lowest ``landing_id``."""
-    w = Window.partitionBy("_hash").orderBy("_landing_timestamp", "landing_id")
-    return (landed
-            .withColumn("_rank", F.row_number().over(w))
-            .where("_rank = 1")
-            .drop("_rank"))
+def first_per_hash(landed: DataFrame, bodies: DataFrame, seen: DataFrame | None = None) -> DataFrame:
+    """One landed row per ``_hash``: the earliest ``_landing_timestamp``, then the lowest ``landing_id``.
+
+    Rows are chosen without their bodies, by partial aggregation, so a content that arrived many times is
+    reduced before the shuffle; hashes in ``seen`` are then left out, and ``bodies`` (``landing_id``,
+    ``raw_data``) are fetched for the chosen rows only.
+    """
+    first = F.min(F.struct("_landing_timestamp", "landing_id", "_run_id"))
+    chosen = landed.groupBy("_hash").agg(first.alias("_first")).select("_hash", "_first.*")
+    if seen is not None:
+        chosen = chosen.join(seen, "_hash", "left_anti")
+    return bodies.join(chosen, "landing_id")
 
 
 def dedupe_payloads(landed: DataFrame) -> DataFrame:
@@ -88,15 +93,13 @@ def ledger_hashes(ledger: DataFrame, object_name: str) -> DataFrame:
     return ledger.where(F.col("base_object_name") == F.lit(object_name)).select(F.col("hash").alias("_hash"))
 
 
-def new_landing_records(landed: DataFrame, ledger: DataFrame, object_name: str) -> DataFrame:
+def new_landing_records(landed: DataFrame, ledger: DataFrame, object_name: str, bodies: DataFrame) -> DataFrame:
     """Landed payloads of ``object_name`` whose hash the ledger has not seen, one per hash.
 
-    ``landed`` must already be restricted to the object. The anti-join
-    shuffles only hashes from the ledger side; the earliest copy per hash
-    is kept.
+    ``landed`` must already be restricted to the object; ``bodies`` holds the
+    ``raw_data`` of each ``landing_id``. The earliest copy per hash is kept.
     """
-    unseen = landed.join(ledger_hashes(ledger, object_name), "_hash", "left_anti")
-    first = first_per_hash(unseen)
+    first = first_per_hash(landed, bodies, ledger_hashes(ledger, object_name))
     return first.select("raw_data", F.col("landing_id").alias("_landing_id"),
                         "_landing_timestamp", "_hash", "_run_id")
 

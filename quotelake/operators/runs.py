@@ -3,11 +3,9 @@ which run was open for an object when a response arrived.
 
 Scale: runs and events grow with the data while pipelines do not, so one
 pipeline may own nearly every run. Nothing here is windowed over a whole
-pipeline. Sequences are cut into time buckets per pipeline: a day, or an
-hour, minute or second of a day that holds many rows (``time_buckets``), so
-no bucket holds more than about ``MAX_BUCKET_ROWS`` rows unless one second
-does. Values that cross a bucket boundary are carried through one summary
-row per bucket.
+pipeline. Sequences are cut into hours per pipeline (``time_buckets``).
+Values that cross a bucket boundary are carried through one summary row per
+bucket, so a pipeline's summary is bounded by the calendar.
 """
 
 from __future__ import annotations
@@ -16,38 +14,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 RUN_ACTIONS = ("start", "finish")
-MAX_BUCKET_ROWS = 200_000
-SECONDS_PER_DAY = 86_400
+BUCKET_SECONDS = 3600
 
 
-def time_buckets(df: DataFrame, ts: str, key: str = "pipeline_id",
-                 max_rows: int = MAX_BUCKET_ROWS) -> DataFrame:
-    """Add ``_day`` and ``_b``: a time bucket per row, finer on days that hold many rows.
+def time_buckets(df: DataFrame, ts: str, seconds: int = BUCKET_SECONDS) -> DataFrame:
+    """Add ``_b``: the start of the row's time bucket, in seconds since 1970-01-01.
 
-    A (key, day) with at most ``max_rows`` rows is one bucket; busier days
-    are cut into hours, minutes or seconds so that a bucket holds about
-    ``max_rows`` rows at most. ``_b`` is a number that grows with time
-    (seconds since 1970-01-01 of the bucket's start, read from the wall
-    clock, so it does not depend on the session time zone). The per-day
-    counts have one row per key and calendar day and are broadcast.
+    It is read from the wall clock, so it does not depend on the session time zone.
     """
-    day = F.to_date(ts)
-    counted = df.withColumn("_day", day)
-    counts = counted.groupBy(key, "_day").agg(F.count("*").alias("_n"))
-    n = F.col("_n")
-    unit = (F.when(n <= max_rows, 0).when(n <= max_rows * 24, 1)
-            .when(n <= max_rows * 1440, 2).otherwise(3))
-    units = F.broadcast(counts.select(key, "_day", unit.alias("_unit")))
     t = F.col(ts)
-    u = F.col("_unit")
-    hour, minute, second = F.hour(t) * 3600, F.minute(t) * 60, F.second(t)
-    offset = (F.when(u == 0, 0).when(u == 1, hour).when(u == 2, hour + minute)
-              .otherwise(hour + minute + second))
-    start = F.unix_date(F.col("_day")).cast("bigint") * SECONDS_PER_DAY + offset
-    return counted.join(units, [key, "_day"]).withColumn("_b", start).drop("_unit")
+    clock = F.unix_date(F.to_date(t)).cast("bigint") * 86_400 + F.hour(t) * 3600 + F.minute(t) * 60 + F.second(t)
+    return df.withColumn("_b", clock - F.pmod(clock, F.lit(seconds)))
 
 
-def run_intervals(events: DataFrame, max_bucket_rows: int = MAX_BUCKET_ROWS) -> DataFrame:
+def run_intervals(events: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """Fold a start/finish log into one row per pipeline run.
 
     Per pipeline, events with action ``start`` or ``finish`` are ordered by
@@ -64,7 +44,7 @@ def run_intervals(events: DataFrame, max_bucket_rows: int = MAX_BUCKET_ROWS) ->
           .where(F.col("action").isin(*RUN_ACTIONS))
           .dropDuplicates(["event_id"])
           .select("event_id", "pipeline_id", "action", "ts"))
-    ev = time_buckets(ev, "ts", max_rows=max_bucket_rows)
+    ev = time_buckets(ev, "ts", seconds=bucket_seconds)
     order = [F.col("ts"), F.col("event_id")]
     in_bucket = Window.partitionBy("pipeline_id", "_b").orderBy(*order)
     by_bucket = Window.partitionBy("pipeline_id").orderBy("_b")
@@ -144,7 +124,7 @@ def open_run_by_object(object_names: DataFrame, objects: DataFrame, runs: DataFr
 
 
 def stamp_lineage(responses: DataFrame, objects: DataFrame, runs: DataFrame,
-                  max_bucket_rows: int = MAX_BUCKET_ROWS) -> DataFrame:
+                  bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """Landing id, landing time and the run open for the response's object when it arrived.
 
     An as-of join: among the runs of the pipelines owning ``object_name``
@@ -167,7 +147,7 @@ def stamp_lineage(responses: DataFrame, objects: DataFrame, runs: DataFrame,
                 .select(F.lit(None).cast("bigint").alias("response_id"), "pipeline_id",
                         F.col("started").alias("_t"), F.lit(0).alias("_kind"),
                         F.struct("started", "id", "finished").alias("_run")))
-    timeline = time_buckets(resp.unionByName(run_rows), "_t", max_rows=max_bucket_rows)
+    timeline = time_buckets(resp.unionByName(run_rows), "_t", seconds=bucket_seconds)
     in_bucket = (Window.partitionBy("pipeline_id", "_b")
                  .orderBy("_t", "_kind", F.col("_run.id"))
                  .rowsBetween(Window.unboundedPreceding, 0))

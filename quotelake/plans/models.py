@@ -15,6 +15,7 @@ from quotelake.operators import features as FT
 from quotelake.operators import markov as M
 from quotelake.operators import quality as Q
 from quotelake.plans import storage
+from quotelake.session import checkpoint_root
 
 TEXT_MODEL = "historical_1d_quotes"
 CLEANSED_MODEL = "historical_1d_quotes_cleansed"
@@ -39,13 +40,25 @@ def materialize(df: DataFrame, path: str, mode: str = "overwrite", buckets: int
 
     ``overwrite`` replaces the buckets written (dynamic partition
     overwrite), so rerunning over the same input keeps one copy of every
-    row and a replay of some symbols rewrites only their buckets;
-    ``replace_all`` replaces the whole table instead. ``append`` adds the
-    rows again.
+    row. A replay of some symbols carries the other symbols of their buckets
+    over unchanged. ``replace_all`` replaces the whole table instead.
+    ``append`` adds the rows again. Files are sorted by symbol and date, so a
+    reader of one symbol skips most of them; a large bucket is written by
+    several tasks.
     """
     if mode not in ("overwrite", "append"):
         raise ValueError("mode must be 'overwrite' or 'append'")
-    out = df.withColumn("symbol_bucket", symbol_bucket(buckets)).repartition("symbol_bucket")
+    out = df.withColumn("symbol_bucket", symbol_bucket(buckets))
+    spark = df.sparkSession
+    if mode == "overwrite" and not replace_all and storage.has_data(spark, path):
+        checkpoint_root(spark)
+        kept = (spark.read.parquet(path)
+                .join(out.select("symbol_bucket").distinct(), "symbol_bucket", "left_semi")
+                .join(df.select("symbol").distinct(), "symbol", "left_anti"))
+        # Written elsewhere first: a table can't be read while it is replaced.
+        out = out.unionByName(kept.checkpoint())
+    order = [c for c in ("symbol_bucket", "symbol", "date") if c in out.columns]
+    out = out.hint("rebalance", "symbol_bucket").sortWithinPartitions(*order)
     writer = out.write.mode(mode).partitionBy("symbol_bucket")
     if mode == "overwrite":
         writer = writer.option("partitionOverwriteMode", "static" if replace_all else "dynamic")

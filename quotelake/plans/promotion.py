@@ -82,14 +82,16 @@ class Promotion:
     def staged(self, batch: int) -> DataFrame:
         return self.spark.read.schema(STAGING_SCHEMA).parquet(self._staging_dir(batch))
 
-    def promote(self, landed: DataFrame, batch: int) -> int:
+    def promote(self, landed: DataFrame, batch: int, bodies: DataFrame | None = None) -> int:
         """Stage the never-seen payloads of ``landed`` as ``batch``; return how many were staged.
 
-        ``landed`` must hold only this object's rows.
+        ``landed`` must hold only this object's rows. ``bodies`` (``landing_id``, ``raw_data``) is where the
+        payloads are read from; by default ``landed`` itself.
         """
+        bodies = landed.select("landing_id", "raw_data") if bodies is None else bodies
         if storage.committed(self.spark, self._ledger_dir(batch)):
             return self.staged(batch).count()
-        new = L.new_landing_records(landed, self.ledger(exclude=batch), self.object_name)
+        new = L.new_landing_records(landed, self.ledger(exclude=batch), self.object_name, bodies)
         staging = new.select(
             F.col("_landing_id").alias("staging_id"), "raw_data", "_landing_id",
             F.localtimestamp().alias("_staging_timestamp"), "_landing_timestamp", "_hash", "_run_id")
@@ -143,7 +145,7 @@ def backfill_by_run(landed: DataFrame, runs: DataFrame, base_ledger: DataFrame,
              .withColumn("staged", F.coalesce("staged", F.lit(0)).cast("bigint"))
              .withColumn("_all", F.lit(0))
              .checkpoint())
-    steps = time_buckets(steps, "_started", key="_all")
+    steps = time_buckets(steps, "_started")
     in_bucket = (Window.partitionBy("_b").orderBy("_started", "_run_id")
                  .rowsBetween(Window.unboundedPreceding, 0))
     steps = steps.withColumn("_in_bucket", F.sum("staged").over(in_bucket))

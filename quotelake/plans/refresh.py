@@ -50,12 +50,13 @@ def daily_quote_refresh(responses: DataFrame, objects: DataFrame, runs: DataFram
         return None
 
     promotion = Promotion(spark, root, OBJECT_NAME, base_ledger=ledger)
-    promotion.promote(object_rows(landing, responses, OBJECT_NAME), batch=pass_id)
+    bodies = landing.select("landing_id", "raw_data")
+    promotion.promote(object_rows(landing, responses, OBJECT_NAME), batch=pass_id, bodies=bodies)
     staged = promotion.staged(pass_id)
     if stop_after == "promote":
         return None
 
-    distinct_payloads = L.first_per_hash(landing)
+    distinct_payloads = L.first_per_hash(landing, bodies)
     report = models.build_quote_models(distinct_payloads.select("landing_id", "raw_data"), root)
     storage.overwrite(report, f"{root}/tests/pass={pass_id}")
     if stop_after == "build":

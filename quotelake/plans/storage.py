@@ -31,6 +31,11 @@ def committed(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
+def has_data(spark: SparkSession, path: str) -> bool:
+    """True when a table at ``path`` holds data files or partitions, whether or not its last write finished."""
+    return any(name.startswith("part-") or "=" in name for name in list_children(spark, path))
+
+
 def list_children(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path`` (empty if it does not exist)."""
     fs, p = _fs_path(spark, path)

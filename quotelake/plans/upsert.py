@@ -80,7 +80,8 @@ class BucketedTable:
 
     def write(self, df: DataFrame, version: int) -> None:
         """Write version ``version`` holding the buckets of ``df``'s rows."""
-        out = df.withColumn("bucket", self.bucket_of()).repartition("bucket")
+        # Rebalancing splits a large bucket over several tasks, so their number has no ceiling.
+        out = df.withColumn("bucket", self.bucket_of()).hint("rebalance", "bucket")
         # A version folder is written whole; a static overwrite also leaves the
         # commit marker that readers look for.
         (out.write.mode("overwrite").option("partitionOverwriteMode", "static")

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 def latest_response_per_symbol(responses: DataFrame) -> DataFrame:
     """Per requested symbol (case kept): the body of the latest response by received_at, then id."""
-    best = F.max_by("body", F.struct("received_at", "response_id"))
-    return responses.groupBy(F.col("requested_symbol").alias("symbol")).agg(best.alias("body"))
+    best = F.max_by("response_id", F.struct("received_at", "response_id"))
+    latest = responses.groupBy("requested_symbol").agg(best.alias("response_id")).select("response_id")
+    return responses.join(latest, "response_id", "left_semi").select(F.col("requested_symbol").alias("symbol"), "body")
 
 
 def write_payload_archive(responses: DataFrame, path: str) -> None:
@@ -23,11 +24,13 @@ def write_payload_archive(responses: DataFrame, path: str) -> None:
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("symbol")
+     .option("lineSep", "\n")
      .text(path))
 
 
 def read_payload_archive(spark: SparkSession, path: str) -> DataFrame:
     """Read the archive back as ``(symbol, body)``: one whole file per symbol folder."""
-    files = (spark.read.schema("value string, symbol string")
-             .option("wholetext", True).text(path))
-    return files.select("symbol", F.col("value").alias("body"))
+    files = spark.read.schema("value string, symbol string").text(path, wholetext=True)
+    # The writer ends each body with one line end, and files an empty symbol like a missing one.
+    body = F.substr("value", F.lit(1), F.length("value") - 1)
+    return files.select(F.coalesce("symbol", F.lit("")).alias("symbol"), body.alias("body"))

@@ -27,18 +27,18 @@ from quotelake.plans.upsert import BucketedTable, VersionedTable, keyed_bars, me
 from quotelake.plans import storage
 from quotelake.sources.tables import RUN_EVENTS, SCHEMAS, table_path
 
-MAX_FILES_PER_TRIGGER = 1
 
-
-def read_stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+def read_stream(spark: SparkSession, tables_dir: str, name: str, trigger_bytes: str | None = None) -> DataFrame:
     """One input table of ``tables_dir`` as a file stream with its declared schema.
 
     The table is ``<name>.parquet``: either a folder that files keep arriving
-    in, or a single file.
+    in, or a single file. ``trigger_bytes`` (such as ``"50g"``) limits what one
+    micro-batch reads; without it a batch takes all files that have arrived.
     """
     path = table_path(tables_dir, name)
-    reader = (spark.readStream.schema(SCHEMAS[name])
-              .option("maxFilesPerTrigger", MAX_FILES_PER_TRIGGER))
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if trigger_bytes:
+        reader = reader.option("maxBytesPerTrigger", trigger_bytes)
     if storage.is_dir(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
@@ -105,7 +105,7 @@ class BarStream:
 
 
 def stream_bars(spark: SparkSession, tables_dir: str, root: str, derive: tuple[str, ...] = (),
-                restarts: int = 1) -> BarStream:
+                restarts: int = 1, trigger_bytes: str | None = None) -> BarStream:
     """Consume the response stream into a ``BarStream`` under ``root``.
 
     The stream is started ``1 + restarts`` times on one checkpoint; later
@@ -113,7 +113,7 @@ def stream_bars(spark: SparkSession, tables_dir: str, root: str, derive: tuple[s
     """
     target = BarStream(spark, root, derive)
     for _ in range(1 + restarts):
-        run_until_consumed(read_stream(spark, tables_dir, "quote_responses"),
+        run_until_consumed(read_stream(spark, tables_dir, "quote_responses", trigger_bytes),
                            f"{target.root}/_checkpoint", target.process)
     return target
 
@@ -143,18 +143,18 @@ class RunStream:
         self.runs.write(_replace_keys(prev, fresh, touched, "pipeline_id"), batch_id)
 
 
-def stream_run_intervals(spark: SparkSession, tables_dir: str, root: str, restarts: int = 1) -> DataFrame:
+def stream_run_intervals(spark: SparkSession, tables_dir: str, root: str, restarts: int = 1, trigger_bytes: str | None = None) -> DataFrame:
     """Consume the event stream and return the runs table."""
     target = RunStream(spark, root)
     for _ in range(1 + restarts):
-        run_until_consumed(read_stream(spark, tables_dir, "run_events"), f"{target.root}/_checkpoint",
+        run_until_consumed(read_stream(spark, tables_dir, "run_events", trigger_bytes), f"{target.root}/_checkpoint",
                            target.process)
     return target.runs.read()
 
 
 def stream_new_payloads(spark: SparkSession, tables_dir: str, root: str, objects: DataFrame,
                         runs: DataFrame, ledger: DataFrame, object_name: str,
-                        restarts: int = 1) -> DataFrame:
+                        restarts: int = 1, trigger_bytes: str | None = None) -> DataFrame:
     """Emit each distinct landed payload content once, across restarts.
 
     Stage one lands each micro-batch of responses (validity and the open
@@ -174,7 +174,7 @@ def stream_new_payloads(spark: SparkSession, tables_dir: str, root: str, objects
 
     seen = L.ledger_hashes(ledger, object_name)
     for _ in range(1 + restarts):
-        run_until_consumed(read_stream(spark, tables_dir, "quote_responses"), f"{root}/_land_checkpoint", land)
+        run_until_consumed(read_stream(spark, tables_dir, "quote_responses", trigger_bytes), f"{root}/_land_checkpoint", land)
         landed_schema = "landing_id bigint, raw_data string, _landing_timestamp timestamp_ntz, " \
                         "_hash string, _run_id bigint, batch int"
         landed = spark.readStream.schema(landed_schema).parquet(landed_dir)

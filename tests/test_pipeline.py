@@ -172,8 +172,41 @@ def test_series_ingest_matches_parse(spark, small):
     assert jobs.daily_series_ingest(spark, small).count() == want
 
 
+def test_archive_keeps_every_byte(spark, tmp_path):
+    from quotelake.sources import archive
+    rows = [(1, "", "a\nb\r\n", 1), (2, "X", "old", 1), (3, "X", "line\n\n", 2), (4, "x", "", 1)]
+    responses = spark.createDataFrame(rows, "response_id long, requested_symbol string, body string, received_at int")
+    archive.write_payload_archive(responses, str(tmp_path / "archive"))
+    read = archive.read_payload_archive(spark, str(tmp_path / "archive")).collect()
+    assert sorted(map(tuple, read)) == [("", "a\nb\r\n"), ("X", "line\n\n"), ("x", "")]
+
+
+def test_text_after_json_and_bad_elements(spark):
+    from quotelake.functions.hashing import payload_hash
+    from quotelake.operators.bars import flatten_quotes
+    bad = ['{"a":1} garbage', '{"a":1}{"b":2}', '{"a":1}] x', '{"a":1}} x', '1,2', '1,"k":2', "", "{", None]
+    good = ['{"a":1}', ' [1, 2] ', '"x"', "1", "null", "{}"]
+    df = spark.createDataFrame([(i, b) for i, b in enumerate(good + bad)], "response_id long, body string")
+    hashes = [r.h for r in df.orderBy("response_id").select(payload_hash("body").alias("h")).collect()]
+    assert all(hashes[:len(good)]) and not any(hashes[len(good):])
+    body = '{"data":{"symbol":"S","tradesTable":{"rows":[{"date":"01/02/2020","open":"$1"},"x",{"open":"$3"}]}}}'
+    bars = flatten_quotes(spark.createDataFrame([(1, body), (2, body + "x")], "response_id long, body string"))
+    assert [(r.response_id, r.position, r.symbol, r.open) for r in bars.orderBy("position").collect()] == [
+        (1, 0, "S", "$1"), (1, 1, "S", None), (1, 2, "S", "$3")]
+
+
+def test_append_after_a_stop_adds_no_row_twice(spark, tmp_path):
+    from quotelake.plans.ingest import append_new
+    path, rows = str(tmp_path / "table"), spark.range(50).withColumnRenamed("id", "key")
+    rows.where("key < 30").write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+    assert not (tmp_path / "table" / "_SUCCESS").exists()
+    assert append_new(spark, rows, path, "key").count() == append_new(spark, rows, path, "key").count() == 50
+
+
 def test_archive_round_trip(spark, small):
-    got = {r.symbol: r.body for r in jobs.payload_archive(spark, small).collect()}
+    read = jobs.payload_archive(spark, small).collect()
+    got = {r.symbol: r.body for r in read}
+    assert len(got) == len(read)
     latest = {}
     for r in brute.table(small, "quote_responses"):
         k = (r["received_at"], r["response_id"])
@@ -227,14 +260,14 @@ def test_fine_time_buckets_give_the_same_runs_and_stamps(spark, small):
     from quotelake.operators import runs as R
     t = jobs._tables(spark, small)
     coarse = sorted(tuple(r) for r in R.run_intervals(t.run_events).collect())
-    for rows in (1, 2, 3):
-        fine = sorted(tuple(r) for r in R.run_intervals(t.run_events, max_bucket_rows=rows).collect())
+    for seconds in (1, 60, 86_400):
+        fine = sorted(tuple(r) for r in R.run_intervals(t.run_events, bucket_seconds=seconds).collect())
         assert fine == coarse
     responses = brute.table(small, "quote_responses")
     want = brute.stamp(responses, brute.table(small, "pipeline_objects"), brute.table(small, "pipeline_runs"))
-    for rows in (1, 2):
+    for seconds in (1, 86_400):
         got = {r.landing_id: r._run_id for r in
-               R.stamp_lineage(t.quote_responses, t.pipeline_objects, t.pipeline_runs, max_bucket_rows=rows).collect()}
+               R.stamp_lineage(t.quote_responses, t.pipeline_objects, t.pipeline_runs, bucket_seconds=seconds).collect()}
         assert got == want
 
 
@@ -354,13 +387,11 @@ def test_materialize_modes(spark, tiny, tmp_path):
     assert models.read_model(spark, path).count() == 2 * features.count()
     models.materialize(features, path, mode="overwrite")
     assert models.read_model(spark, path).count() == features.count()
-    # Replaying one symbol rewrites only its bucket; the other symbols keep their rows.
+    # Replaying one symbol leaves every other symbol as it was.
     one = features.select("symbol").distinct().orderBy("symbol").first().symbol
-    models.materialize(features.where(F.col("symbol") == one).limit(3), path, mode="overwrite")
+    models.materialize(features.where(F.col("symbol") == one).limit(3), path, mode="overwrite", buckets=64)
     table = models.read_model(spark, path)
-    others = features.where(F.col("symbol") != one)
-    same_bucket = (others.withColumn("_b", models.symbol_bucket())
-                   .join(features.where(F.col("symbol") == one).select(models.symbol_bucket().alias("_b")).distinct(),
-                         "_b", "left_semi"))
     assert table.where(F.col("symbol") == one).count() == 3
-    assert table.where(F.col("symbol") != one).count() == others.count() - same_bucket.count()
+    others = features.where(F.col("symbol") != one)
+    assert table.where(F.col("symbol") != one).exceptAll(others.select(*table.columns)).count() == 0
+    assert table.where(F.col("symbol") != one).count() == others.count()
