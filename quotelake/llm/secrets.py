@@ -78,8 +78,8 @@ def randomness(token: Column) -> Column:
         total = lambda values: F.aggregate(values, F.lit(0.0), lambda s, x: s + x)
         pairs = F.arrays_zip(F.slice(code, 1, n - 1).alias("a"), F.slice(code, 2, n - 1).alias("b"))
 
-        even = sum((F.pow(count(lambda c, q=q: F.floor(c * 4 / size) == q) - n / 4, F.lit(2)) for q in range(4)),
-                   F.lit(0.0)) / (n / 4)
+        quarter = lambda q: count(lambda c: F.floor(c * 4 / size) == q)
+        even = sum((F.pow(quarter(q) - n / 4, F.lit(2)) for q in range(4)), F.lit(0.0)) / (n / 4)
         spread = 2 / (9 * 3)  # Wilson and Hilferty's normal form of chi-squared with 3 degrees of freedom
         uneven = _beyond((F.pow(even / 3, F.lit(1 / 3)) - (1 - spread)) / math.sqrt(spread))
 
