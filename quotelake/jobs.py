@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.operators import approx as AP
+from quotelake.operators import audit as AU
 from quotelake.operators import bars as B
 from quotelake.operators import features as FT
 from quotelake.operators import history as H
@@ -19,6 +20,7 @@ from quotelake.operators import inventory as INV
 from quotelake.operators import landing as L
 from quotelake.operators import markov as M
 from quotelake.operators import quality as Q
+from quotelake.operators import rollup as RU
 from quotelake.operators import runs as R
 from quotelake.plans import ingest, models, storage
 from quotelake.plans import promotion as P
@@ -601,3 +603,41 @@ def stream_new_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
     return ST.stream_new_payloads(spark, tables_dir, new_work_dir(spark, "stream_payloads"),
                                   t.pipeline_objects, t.pipeline_runs, t.hash_ledger, OBJECT_NAME)
+
+
+# Rollups and audits ---------------------------------------------------------------
+
+def period_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly, monthly and yearly bars per symbol."""
+    return RU.period_bars(dedupe_bars(spark, tables_dir))
+
+
+def merged_provider_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One daily history from both providers, naming the values that the series provider filled in."""
+    responses = _tables(spark, tables_dir).series_responses
+    series = S.flatten_series(responses).join(responses.select("response_id", "received_at"), "response_id")
+    return RU.merge_providers(dedupe_bars(spark, tables_dir), series)
+
+
+def run_lag_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run, how far the newest bar of each response lies behind its arrival."""
+    return AU.run_lag_report(_landed(_tables(spark, tables_dir)))
+
+
+def ledger_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run, the promoted hashes whose response is gone; the ledger rows are written to a table of their own."""
+    t = _tables(spark, tables_dir)
+    marked = AU.mark_orphans(t.hash_ledger, t.quote_responses)
+    storage.overwrite(marked.where("orphan").drop("orphan"), f"{new_work_dir(spark, 'orphans')}/hash_ledger")
+    return AU.orphans_per_run(marked)
+
+
+def publish_ordered_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the trend features and the three matrices sorted for reading by symbol, and report on the files."""
+    matrix = ("symbol", "event", "next_event")
+    return models.publish_ordered({
+        "trend_features": (trend_features(spark, tables_dir), ("symbol", "date")),
+        "markov_open_gap": (markov_open_gap(spark, tables_dir), matrix),
+        "markov_typical_price": (markov_typical_price(spark, tables_dir), matrix),
+        "markov_relative_move": (markov_relative_move(spark, tables_dir), matrix),
+    }, new_work_dir(spark, "ordered"))

@@ -7,7 +7,9 @@ analytics that share them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotelake.operators import bars as B
@@ -110,3 +112,23 @@ def build_quote_models(staged: DataFrame, warehouse: str) -> DataFrame:
     for name, kind in MATRIX_MODELS.items():
         storage.overwrite(matrices[kind], f"{root}/{name}")
     return not_null_report(text, cleansed)
+
+
+def publish_ordered(models: dict[str, tuple[DataFrame, tuple[str, ...]]], path: str) -> DataFrame:
+    """Write each model as a table whose files are sorted by the given columns, and check what was written.
+
+    Returns one row per model: rows, distinct symbols, and rows that follow a greater key in their file.
+    A rerun replaces the tables.
+    """
+    reports = []
+    for name, (rows, order) in models.items():
+        storage.overwrite(rows.hint("rebalance", "symbol").sortWithinPartitions(*order), f"{path}/{name}")
+        key = F.struct(*order)
+        in_file = Window.partitionBy("_file").orderBy("_row")
+        written = rows.sparkSession.read.schema(rows.schema).parquet(f"{path}/{name}").select(
+            "symbol", key.alias("_key"), F.col("_metadata.file_path").alias("_file"),
+            F.col("_metadata.row_index").alias("_row")).withColumn("_before", F.lag("_key").over(in_file))
+        reports.append(written.agg(
+            F.lit(name).alias("model"), F.count("*").alias("rows"), F.count_distinct("symbol").alias("symbols"),
+            F.count_if(F.col("_before") > F.col("_key")).alias("out_of_order")))
+    return reduce(DataFrame.unionByName, reports)
