@@ -380,8 +380,7 @@ def daily_series_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def provider_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Closing prices of both providers for the same symbol and day."""
     t = _tables(spark, tables_dir)
-    series = S.flatten_series(t.series_responses).join(
-        t.series_responses.select("response_id", "received_at"), "response_id")
+    series = S.flatten_series(t.series_responses, keep=("received_at",))
     return H.provider_reconciliation(_bars(t), H.latest_series_close(series))
 
 
@@ -614,8 +613,7 @@ def period_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def merged_provider_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One daily history from both providers, naming the values that the series provider filled in."""
-    responses = _tables(spark, tables_dir).series_responses
-    series = S.flatten_series(responses).join(responses.select("response_id", "received_at"), "response_id")
+    series = S.flatten_series(_tables(spark, tables_dir).series_responses, keep=("received_at",))
     return RU.merge_providers(dedupe_bars(spark, tables_dir), series)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions.hashing import parse_payload
+from quotelake.session import checkpoint_root
 
 # A merged type that hides the keys inside it (arrays whose elements differ in type).
 OPAQUE_TYPE = "VARIANT"
@@ -19,22 +20,25 @@ def key_paths(responses: DataFrame, body: str = "body", time_col: str = "receive
     a key whose value is an array whose elements are searched (array
     positions are not distinguished). Keys with a null value count.
 
-    One pass: Spark parses each body and infers its type
-    (``schema_of_variant``, which merges the elements of an array), and a
-    small vectorised function lists the paths of that type string. Only
-    when the type hides keys (an array mixing objects with other values
+    Spark parses each body once and infers its type (``schema_of_variant``,
+    which merges the elements of an array). Responses are counted per type,
+    and a small vectorised function lists the paths of each distinct type.
+    Only when the type hides keys (an array mixing objects with other values
     merges to ``VARIANT``) does the function receive the body and walk it.
     """
+    checkpoint_root(responses.sparkSession)
     payload = parse_payload(body)
-    typed = (responses
-             .select("response_id", F.col(time_col).alias("_t"), F.col(body).alias("_body"),
-                     F.schema_of_variant(payload).alias("_type"))
-             .where(F.col("_type").isNotNull()))
-    hidden = F.when(F.col("_type").contains(OPAQUE_TYPE), F.col("_body"))
-    paths = typed.select("response_id", "_t", _paths_function()(F.col("_type"), hidden).alias("_paths"))
-    per_response = paths.select("response_id", "_t", F.explode(F.array_distinct("_paths")).alias("path"))
-    return per_response.groupBy("path").agg(
-        F.count("*").alias("responses"), F.min("_t").alias("first_seen"), F.max("_t").alias("last_seen"))
+    kind = F.schema_of_variant(payload)
+    typed = responses.select(F.col(time_col).alias("_t"), kind.alias("_type"), F.when(
+        kind.contains(OPAQUE_TYPE), F.col(body)).alias("_body")).where("_type IS NOT NULL").checkpoint()
+    per_type = typed.where("_body IS NULL").groupBy("_type").agg(
+        F.count("*").alias("n"), F.min("_t").alias("first"), F.max("_t").alias("last"),
+        F.lit(None).cast("string").alias("_body"))
+    opaque = typed.where("_body IS NOT NULL").select(
+        "_type", F.lit(1).cast("bigint").alias("n"), F.col("_t").alias("first"), F.col("_t").alias("last"), "_body")
+    listed = per_type.unionByName(opaque).select("n", "first", "last", _paths_function()("_type", "_body").alias("_paths"))
+    return listed.select("n", "first", "last", F.explode(F.array_distinct("_paths")).alias("path")).groupBy("path").agg(
+        F.sum("n").alias("responses"), F.min("first").alias("first_seen"), F.max("last").alias("last_seen"))
 
 
 def _paths_function():

@@ -272,30 +272,30 @@ def k_step_transition(matrix: DataFrame, k: int = 5, key: str = "symbol") -> Dat
 def stationary_distribution(matrix: DataFrame, key: str = "symbol") -> DataFrame:
     """Per key, the long-run share of time in each state (Cesàro limit from a uniform start).
 
-    Every state the key names gets a row, zeros included. Each key's chain
-    is solved in one task with numpy; a chain has at most ``states²`` rows.
+    Every state the key names gets a row, zeros included. A chain has at most
+    ``states²`` entries, so each is gathered into one row; thousands of them
+    are then solved with numpy in one batch.
     """
-    chain = complete_chain(matrix, key).withColumnRenamed(key, "_key")
-    result = chain.groupBy("_key").applyInPandas(
-        _cesaro_solver(), "_key string, state string, probability double")
-    return result.withColumnRenamed("_key", key)
+    entries = complete_chain(matrix, key).groupBy(key).agg(F.collect_list(F.struct("a", "b", "p")).alias("_c"))
+    states = F.array_sort(F.array_distinct(F.concat("_c.a", "_c.b")))
+    solved = entries.select(key, states.alias("state"),
+                            _cesaro_solver()(states, "_c.a", "_c.b", "_c.p").alias("probability"))
+    return solved.select(key, F.inline(F.arrays_zip("state", "probability")))
 
 
 def _cesaro_solver():
-    """A per-key solver that python workers can run without importing this package.
+    """A batch solver that python workers can run without importing this package.
 
     The long-run share of time starting from the uniform distribution: each
     closed communicating class gets its unique stationary distribution,
     transient states get none, and the starting mass of a transient state is
     split over the closed classes by its absorption probabilities.
     """
-    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        key = pdf["_key"].iloc[0]
-        states = sorted(set(pdf["a"]) | set(pdf["b"]))
+    def solve(states, starts, ends, chances):
         n = len(states)
         index = {s: i for i, s in enumerate(states)}
         P = np.zeros((n, n))
-        for a, b, p in zip(pdf["a"], pdf["b"], pdf["p"]):
+        for a, b, p in zip(starts, ends, chances):
             P[index[a], index[b]] += p
         reach = (P > 0) | np.eye(n, dtype=bool)
         for _ in range(int(np.ceil(np.log2(max(n, 2)))) + 1):
@@ -324,6 +324,9 @@ def _cesaro_solver():
                 mass += float(start[transient] @ np.linalg.solve(fundamental, into))
             pi[members] += mass * local
         pi[np.abs(pi) < 1e-15] = 0.0
-        return pd.DataFrame({"_key": [key] * n, "state": states, "probability": pi})
+        return pi
 
-    return solve
+    def solve_all(states: pd.Series, starts: pd.Series, ends: pd.Series, chances: pd.Series) -> pd.Series:
+        return pd.Series([solve(*chain) for chain in zip(states, starts, ends, chances)], dtype=object)
+
+    return F.pandas_udf(solve_all, "array<double>")

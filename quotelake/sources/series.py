@@ -19,19 +19,20 @@ def _series(series_key: str):
     return F.try_variant_get(F.try_parse_json("body"), path, SERIES_TYPE)
 
 
-def flatten_series(responses: DataFrame, series_key: str = SERIES_KEY) -> DataFrame:
+def flatten_series(responses: DataFrame, series_key: str = SERIES_KEY, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per day of every body holding an object under ``series_key``.
 
     Each field is named by the second word of its header ('1. open' gives
     open); values parse as double (prices) and bigint (volume), NULL when
-    missing or unparseable. Overlapping responses keep all their rows.
+    missing or unparseable. Overlapping responses keep all their rows. ``keep``
+    names further columns of ``responses`` to carry along.
     """
     days = (responses
-            .select("response_id", "symbol", F.explode(_series(series_key)).alias("day", "fields")))
+            .select("response_id", "symbol", *keep, F.explode(_series(series_key)).alias("day", "fields")))
     return days.select(
         "response_id", "symbol", parse_iso_date("day").alias("date"),
         *[field(c).try_cast("double").alias(c) for c in ("open", "high", "low", "close")],
-        field("volume").try_cast("bigint").alias("volume"))
+        field("volume").try_cast("bigint").alias("volume"), *keep)
 
 
 def field(name: str, fields: str = "fields"):
