@@ -4,6 +4,7 @@ import json
 import math
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 import brute
@@ -108,6 +109,8 @@ def test_key_paths_match_walker(spark, small):
     got = {r.path: (r.responses, r.first_seen, r.last_seen) for r in jobs.payload_key_paths(spark, small).collect()}
     assert got.keys() == want.keys()
     assert all(got[p][0] == want[p][0] for p in want)
+    seen = lambda row: [pd.Timestamp(t) for t in row[1:]]
+    assert all(seen(got[p]) == seen(want[p]) for p in want)
 
 
 def test_quantiles_within_allowed_rank(spark, small):
