@@ -13,16 +13,18 @@ from pyspark.sql import functions as F
 
 from quotelake.operators import approx as AP
 from quotelake.operators import audit as AU
+from quotelake.operators import backtest as BT
 from quotelake.operators import bars as B
 from quotelake.operators import features as FT
 from quotelake.operators import history as H
 from quotelake.operators import inventory as INV
 from quotelake.operators import landing as L
 from quotelake.operators import markov as M
+from quotelake.operators import peers as PE
 from quotelake.operators import quality as Q
 from quotelake.operators import rollup as RU
 from quotelake.operators import runs as R
-from quotelake.plans import ingest, models, storage
+from quotelake.plans import forecast, ingest, models, rollback, storage
 from quotelake.plans import promotion as P
 from quotelake.plans import refresh as RF
 from quotelake.plans import upsert as U
@@ -37,6 +39,7 @@ HOLDOUT_START = "2022-01-01"
 FORECAST_STEPS = 5
 OBJECT_NAME = "historical_1d_quotes"
 UPSERT_CUTOFF = "2020-01-01"
+UNDO_SINCE = "2022-01-01"
 VOLUME_QUANTILES = (0.25, 0.5, 0.75, 0.99)
 RELATIVE_MOVE_QUANTILES = (0.1, 0.5, 0.9)
 
@@ -639,3 +642,41 @@ def publish_ordered_models(spark: SparkSession, tables_dir: str) -> DataFrame:
         "markov_typical_price": (markov_typical_price(spark, tables_dir), matrix),
         "markov_relative_move": (markov_relative_move(spark, tables_dir), matrix),
     }, new_work_dir(spark, "ordered"))
+
+
+# Versions, plans and studies --------------------------------------------------------
+
+def bar_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each bar with the responses that began and ended it."""
+    return B.bar_versions(_cleansed(_tables(spark, tables_dir)))
+
+
+def download_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The date ranges that each listed symbol still lacks."""
+    t = _tables(spark, tables_dir)
+    return H.download_plan(_cleansed(t), C.symbol_universe(t.constituent_files))
+
+
+def trend_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per symbol, holding it only after a rising trend against always holding it."""
+    return BT.trend_backtest(FT.with_bar_index(_measured(_tables(spark, tables_dir))))
+
+
+def peer_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each symbol the five others whose daily returns move most closely with its own."""
+    return PE.peer_correlations(_bars(_tables(spark, tables_dir)))
+
+
+def range_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each symbol's price will range on its next trading day, learned from the years before 2022."""
+    return forecast.range_forecast(_measured(_tables(spark, tables_dir)), HOLDOUT_START,
+                                   new_work_dir(spark, "range_forecast"))
+
+
+def rollback_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Withdraw what the runs since 2022 landed and promoted; return the bars that this removed or restored."""
+    t = _tables(spark, tables_dir)
+    warehouse = rollback.Warehouse(spark, new_work_dir(spark, "rollback"))
+    warehouse.ledger.write(_promote(spark, tables_dir).ledger(), 0)
+    warehouse.landing.write(_landed(t), 0)
+    return warehouse.undo(t.pipeline_runs.where(F.col("started") >= F.lit(UNDO_SINCE).cast("timestamp_ntz")))

@@ -142,3 +142,25 @@ def good_bars(cleansed: DataFrame) -> DataFrame:
     for c in BAR_COLUMNS:
         cond = cond & F.col(c).isNotNull()
     return cleansed.where(cond)
+
+
+def bar_versions(cleansed: DataFrame) -> DataFrame:
+    """Every version of each bar, with the responses that began and ended it.
+
+    Responses count in landing order (``response_id``), each with its row of lowest position. A version
+    begins where a value differs from the row before (NULL equals NULL), so values that return after a
+    change begin a new one. The bars as known once response N had landed are the rows with
+    ``from_response_id`` <= N whose ``to_response_id`` is NULL or greater than N.
+    """
+    values = ("open", "high", "low", "close", "volume")
+    landed = Window.partitionBy("symbol", "date").orderBy("response_id", "position")
+    in_order = Window.partitionBy("symbol", "date").orderBy("response_id")
+    first_of_response = ~F.lag("response_id").over(landed).eqNullSafe(F.col("response_id"))
+    same = F.lag(F.struct(*values)).over(in_order).eqNullSafe(F.struct(*values))
+    return (cleansed
+            .where(F.col("symbol").isNotNull() & F.col("date").isNotNull())
+            .withColumn("_first", first_of_response).where("_first")
+            .withColumn("_same", same).where("NOT _same")
+            .select("symbol", "date", F.row_number().over(in_order).alias("version"), *values,
+                    F.col("response_id").alias("from_response_id"),
+                    F.lead("response_id").over(in_order).alias("to_response_id")))

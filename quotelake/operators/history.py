@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotelake.session import checkpoint_root
+
 # Request parameters of the bar provider's history download.
 HISTORY_FROM = "2014-02-10"
 HISTORY_TO = "2024-02-10"
@@ -54,3 +56,30 @@ def provider_coverage_gaps(bars: DataFrame, series: DataFrame) -> DataFrame:
             .join(b.join(common, "symbol", "left_semi"), ["symbol", "date"], "full"))
     present = F.when(F.col("_b").isNull(), F.lit("bars_only")).when(F.col("_a").isNull(), F.lit("series_only"))
     return both.select("symbol", "date", present.alias("present_in")).where(F.col("present_in").isNotNull())
+
+
+def download_plan(bars: DataFrame, symbols: DataFrame, date_from: str = HISTORY_FROM,
+                  date_to: str = HISTORY_TO) -> DataFrame:
+    """The stretches of market days that each listed symbol lacks: what the next download has to request.
+
+    ``bars`` needs only ``symbol`` and ``date`` and may repeat them. A market day is a date in the range on
+    which any symbol has a bar, so weekends and holidays never split a stretch. Every symbol is given a bar
+    before and one after the range; what lies between two neighbouring bars of a symbol is then a stretch.
+    """
+    checkpoint_root(bars.sparkSession)
+    lo, hi = (F.lit(d).cast("timestamp_ntz") for d in (date_from, date_to))
+    edges = F.array(*[F.lit(d).cast("timestamp_ntz") for d in ("0001-01-01", "9999-12-31")])
+    held = (bars.where(F.col("symbol").isNotNull() & F.col("date").between(lo, hi))
+            .select("symbol", "date").distinct().checkpoint())
+    edge_rows = symbols.select("symbol").distinct().select("symbol", F.explode(edges).alias("date"))
+    # One row per calendar day of the range at most, so neither the window nor the broadcast grows with the data.
+    calendar = Window.orderBy("date")
+    days = held.select("date").union(edge_rows.select("date")).distinct().select(
+        "date", F.row_number().over(calendar).alias("n"),
+        F.lag("date").over(calendar).alias("day_before"), F.lead("date").over(calendar).alias("day_after"))
+    listed = held.join(symbols.select("symbol"), "symbol", "left_semi").union(edge_rows)
+    w = Window.partitionBy("symbol").orderBy("n")
+    return (listed.join(F.broadcast(days), "date")
+            .select("symbol", F.lag("day_after").over(w).alias("from_date"), F.col("day_before").alias("to_date"),
+                    (F.col("n") - F.lag("n").over(w) - 1).cast("bigint").alias("days"))
+            .where("days > 0"))

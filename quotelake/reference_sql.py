@@ -593,6 +593,108 @@ select n.object_name,
 from names n
 """
 
+BAR_VERSIONS_SQL = _with(CLEANSED_BARS_CTE, """
+, per_response as (
+    select * from (
+        select *, row_number() over (partition by symbol, date, response_id order by position) as rn
+        from typed_bars where symbol is not null and date is not null)
+    where rn = 1
+),
+compared as (
+    select *, row_number() over w = 1 or (open, high, low, close, volume) is distinct from
+              (lag(open) over w, lag(high) over w, lag(low) over w, lag(close) over w, lag(volume) over w) as begins
+    from per_response window w as (partition by symbol, date order by response_id)
+)
+select symbol, date, row_number() over w as version, open, high, low, close, volume,
+       response_id as from_response_id, lead(response_id) over w as to_response_id
+from compared where begins window w as (partition by symbol, date order by response_id)
+""")
+
+DOWNLOAD_PLAN_SQL = _with(LATEST_BARS_CTE, r"""
+, universe as (
+    select distinct upper(regexp_replace(e->>'Symbol', '^\s+|\s+$', '', 'g')) as symbol
+    from constituent_files, unnest(cast(body::JSON as JSON[])) as u(e)
+    where upper(regexp_replace(e->>'Symbol', '^\s+|\s+$', '', 'g')) <> ''
+),
+market as (
+    select date, row_number() over (order by date) as n from (
+        select distinct date from bars where date between timestamp '2014-02-10' and timestamp '2024-02-10')
+),
+lacking as (
+    select u.symbol, m.date, m.n - row_number() over (partition by u.symbol order by m.n) as stretch
+    from universe u cross join market m
+    where not exists (select 1 from bars b where b.symbol = u.symbol and b.date = m.date)
+)
+select symbol, min(date) as from_date, max(date) as to_date, count(*) as days
+from lacking group by symbol, stretch
+""")
+
+TREND_BACKTEST_SQL = _with(LATEST_BARS_CTE, """
+, trends as (
+    select symbol, date, close,
+           count(y) over w14 * sum(case when y is not null then x * y end) over w14
+             > sum(case when y is not null then x end) over w14 * sum(y) over w14 as rising
+    from (select *, cast(olhc4 * 1000000 as hugeint) as y from indexed)
+    window w14 as (partition by symbol order by date rows between 13 preceding and current row)
+),
+days as (
+    select symbol, date, cast(close as double) / lag(close) over w as g,
+           coalesce(lag(rising) over w, false) as held, row_number() over w as rn
+    from trends where close > 0 window w as (partition by symbol order by date)
+),
+rule as (
+    select *, exp(sum(case when held then ln(g) else 0 end) over (partition by symbol order by date)) as v
+    from days where rn > 1
+),
+falls as (
+    select *, 1 - v / greatest(1, max(v) over (partition by symbol order by date)) as fall from rule
+)
+select symbol, count(*) as days, count(*) filter (where held) as days_held, product(g) as hold_growth,
+       product(case when held then g else 1 end) as rule_growth, max(fall) as max_drawdown
+from falls group by symbol
+""")
+
+PEER_CORRELATIONS_SQL = _with(LATEST_BARS_CTE, """
+, returns as (
+    select symbol, date, ret from (
+        select symbol, date, cast(close as double) / nullif(lag(close) over (partition by symbol order by date), 0) - 1 as ret
+        from bars)
+    where ret is not null
+),
+pairs as (
+    select a.symbol, b.symbol as peer, corr(a.ret, b.ret) as correlation, count(*) as days
+    from returns a join returns b on a.date = b.date and a.symbol <> b.symbol
+    group by all
+    having count(*) >= 60 and min(a.ret) < max(a.ret) and min(b.ret) < max(b.ret)
+)
+select * from (
+    select symbol, row_number() over (partition by symbol order by round(correlation, 6) desc, peer) as rank,
+           peer, correlation, days
+    from pairs)
+where rank <= 5
+""")
+
+ROLLBACK_RUNS_SQL = _with(CLEANSED_BARS_CTE + "," + STAMPED_RESPONSES_CTE, """
+, landed_bars as (
+    select t.*, exists (select 1 from pipeline_runs u where u.id = s.run_id and u.started >= timestamp '2022-01-01') as gone
+    from typed_bars t join stamped s on s.response_id = t.response_id and s.run_id is not null
+    where t.symbol is not null and t.date is not null
+),
+was as (
+    select * from landed_bars
+    qualify row_number() over (partition by symbol, date order by response_id desc, position) = 1
+),
+now as (
+    select * from landed_bars where not gone
+    qualify row_number() over (partition by symbol, date order by response_id desc, position) = 1
+)
+select w.symbol, w.date, case when n.response_id is null then 'removed' else 'restored' end as change,
+       n.open, n.high, n.low, n.close, n.volume
+from was w left join now n on n.symbol = w.symbol and n.date = w.date
+where n.response_id is null
+   or (w.open, w.high, w.low, w.close, w.volume) is distinct from (n.open, n.high, n.low, n.close, n.volume)
+""")
+
 
 def reference_sql() -> dict[str, str]:
     """Reference SQL by query name."""
@@ -645,4 +747,9 @@ def reference_sql() -> dict[str, str]:
         "stamp_lineage": STAMP_LINEAGE_SQL,
         "reject_invalid_payloads": REJECTED_RESPONSES_SQL,
         "open_run_by_object": OPEN_RUN_BY_OBJECT_SQL,
+        "bar_versions": BAR_VERSIONS_SQL,
+        "download_plan": DOWNLOAD_PLAN_SQL,
+        "trend_backtest": TREND_BACKTEST_SQL,
+        "peer_correlations": PEER_CORRELATIONS_SQL,
+        "rollback_runs": ROLLBACK_RUNS_SQL,
     }
