@@ -117,6 +117,14 @@ class VersionedTable:
             return None
         return self.spark.read.parquet(f"{self.path}/v={v}")
 
+    def read_log(self, schema: str, below: int | None = None) -> DataFrame:
+        """The rows of all versions, for a table whose versions hold only what is new; ``v`` tells the version."""
+        paths = [f"{self.path}/v={v}" for v in self.versions() if below is None or v < below]
+        schema = f"{schema}, v int"
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
+
     def write(self, df: DataFrame, version: int) -> DataFrame:
         storage.overwrite(df, f"{self.path}/v={version}")
         return self.read(version)

@@ -17,6 +17,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quotelake.operators import bars as B
 from quotelake.operators import features as FT
@@ -25,7 +26,8 @@ from quotelake.operators import markov as M
 from quotelake.operators import runs as R
 from quotelake.plans.upsert import BucketedTable, VersionedTable, keyed_bars, merge_into
 from quotelake.plans import storage
-from quotelake.sources.tables import RUN_EVENTS, SCHEMAS, table_path
+from quotelake.session import checkpoint_root
+from quotelake.sources.tables import SCHEMAS, table_path
 
 
 def read_stream(spark: SparkSession, tables_dir: str, name: str, trigger_bytes: str | None = None) -> DataFrame:
@@ -121,26 +123,48 @@ def stream_bars(spark: SparkSession, tables_dir: str, root: str, derive: tuple[s
 class RunStream:
     """The runs table maintained from the event log read as a stream.
 
-    Events are merged into an event table (one row per ``event_id``); the
-    runs of every pipeline a batch touches are refolded from its events,
-    so events arriving out of time order correct earlier output.
+    Both tables are logs: a batch adds its own events, and those runs that they changed. A late event can
+    change only runs from the last one begun before it on. That run's start is known to count, so folding
+    the events from there gives the same runs as folding the whole log.
     """
 
+    EVENTS = "event_id bigint, pipeline_id bigint, action string, ts timestamp_ntz"
+    CHANGES = "run_id bigint, pipeline_id bigint, started timestamp_ntz, finished timestamp_ntz, gone boolean"
+
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
         self.root = root.rstrip("/")
         self.events = VersionedTable(spark, f"{self.root}/events")
-        self.runs = VersionedTable(spark, f"{self.root}/runs")
+        self.changes = VersionedTable(spark, f"{self.root}/runs")
+
+    def runs(self, below: int | None = None) -> DataFrame:
+        """The runs as the latest change of each left them."""
+        last = F.max_by(F.struct("pipeline_id", "started", "finished", "gone"), "v").alias("last")
+        return self.changes.read_log(self.CHANGES, below).groupBy("run_id").agg(last).where(
+            "NOT last.gone").select("run_id", "last.pipeline_id", "last.started", "last.finished")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        incoming = batch.select(*RUN_EVENTS.fieldNames())
-        previous = self.events.read(self.events.latest_version(below=batch_id))
-        merged = incoming if previous is None else previous.unionByName(incoming)
-        events = self.events.write(merged.dropDuplicates(["event_id"]), batch_id)
-        touched = incoming.select("pipeline_id").distinct()
-        fresh = R.run_intervals(events.join(touched, "pipeline_id", "left_semi"))
-        prev = self.runs.read(self.runs.latest_version(below=batch_id))
-        self.runs.write(_replace_keys(prev, fresh, touched, "pipeline_id"), batch_id)
+        checkpoint_root(batch.sparkSession)
+        incoming = self.events.write(batch.select("event_id", "pipeline_id", "action", "ts"), batch_id)
+        known = self.runs(below=batch_id)
+        since = incoming.groupBy("pipeline_id").agg(F.min(F.struct("ts", F.lit(None).cast("bigint").alias("id"))).alias("since"))
+        begun = known.join(since, "pipeline_id").where(F.col("started") < F.col("since.ts")).groupBy("pipeline_id").agg(
+            F.max(F.struct(F.col("started").alias("ts"), F.col("run_id").alias("id"))).alias("begun"))
+        # One row per pipeline of the batch.
+        since = since.join(begun, "pipeline_id", "left").select(
+            "pipeline_id", F.coalesce("begun", "since").alias("since")).checkpoint()
+        earliest = F.lit(since.agg(F.min("since.ts")).first()[0]).cast("timestamp_ntz")
+
+        def affected(rows: DataFrame, ts: str, key: str) -> DataFrame:
+            return rows.where(F.col(ts) >= earliest).join(since, "pipeline_id").where(
+                F.struct(F.col(ts).alias("ts"), F.col(key).alias("id")) >= F.col("since")).drop("since")
+
+        events = self.events.read_log(self.EVENTS, below=batch_id + 1).drop("v")
+        fresh = R.run_intervals(affected(events, "ts", "event_id"))
+        old, new = (df.select("run_id", F.struct("pipeline_id", "started", "finished").alias(name))
+                    for df, name in ((affected(known, "started", "run_id"), "old"), (fresh, "new")))
+        changed = old.join(new, "run_id", "full").where(~F.col("old").eqNullSafe(F.col("new")))
+        self.changes.write(changed.select("run_id", F.coalesce("new", "old").alias("run"), F.col("new").isNull().alias("gone"))
+                           .select("run_id", "run.*", "gone"), batch_id)
 
 
 def stream_run_intervals(spark: SparkSession, tables_dir: str, root: str, restarts: int = 1, trigger_bytes: str | None = None) -> DataFrame:
@@ -149,7 +173,7 @@ def stream_run_intervals(spark: SparkSession, tables_dir: str, root: str, restar
     for _ in range(1 + restarts):
         run_until_consumed(read_stream(spark, tables_dir, "run_events", trigger_bytes), f"{target.root}/_checkpoint",
                            target.process)
-    return target.runs.read()
+    return target.runs()
 
 
 def stream_new_payloads(spark: SparkSession, tables_dir: str, root: str, objects: DataFrame,

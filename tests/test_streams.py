@@ -1,8 +1,11 @@
 """Streams fed file by file, out of time order, with a restart between arrivals."""
 
 import os
+import random
+from datetime import datetime, timedelta
 
 from quotelake import jobs
+from quotelake.operators import runs as R
 from quotelake.sources.tables import read_table
 from quotelake.streaming import jobs as ST
 
@@ -52,3 +55,24 @@ def test_run_stream_resumes_over_late_files(spark, tiny, tmp_path):
     want = jobs.run_intervals(spark, tiny)
     assert _rows(runs, want.columns) == _rows(want, want.columns)
     assert os.path.isdir(str(tmp_path / "runs" / "_checkpoint"))
+
+
+def test_each_event_batch_writes_only_the_runs_it_changes(spark, tmp_path):
+    rnd = random.Random(5)
+    moment = lambda n: datetime(2022, 1, 1) + timedelta(minutes=20 * n)
+    events = [(n, rnd.randrange(2), rnd.choice(["start", "finish", "start", "note"]), moment(rnd.randrange(60)))
+              for n in range(120)]
+    batches = [events[at:at + 20] for at in range(0, 120, 20)]
+    batches.append(events[:3])  # repeated events
+    batches.append([(900, 0, "start", moment(500)), (901, 0, "finish", moment(501))])
+    table = ST.RunStream(spark, str(tmp_path / "runs"))
+    schema = "event_id long, pipeline_id long, action string, ts timestamp_ntz"
+    seen = []
+    for number, batch in enumerate(batches):
+        seen += batch
+        for _ in range(2 if number == 3 else 1):  # a replayed batch changes nothing
+            table.process(spark.createDataFrame(batch, schema), number)
+        want = R.run_intervals(spark.createDataFrame(seen, schema))
+        assert _rows(table.runs(), want.columns) == _rows(want, want.columns)
+    written = [table.changes.read(number).count() for number in range(len(batches))]
+    assert written[-2:] == [0, 1]
