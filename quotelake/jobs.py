@@ -527,10 +527,8 @@ def ledger_after_promotion(spark: SparkSession, tables_dir: str) -> DataFrame:
 def backfill_promotions_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Promotion replayed run by run over the whole landing history: payloads staged per run."""
     t = _tables(spark, tables_dir)
-    steps = P.backfill_by_run(_object_landed(t), t.pipeline_runs, t.hash_ledger, OBJECT_NAME)
-    out = new_work_dir(spark, "backfill")
-    storage.overwrite(steps, out)
-    return spark.read.parquet(out).drop("_started")
+    return P.backfill_by_run(_object_landed(t), t.pipeline_runs, t.hash_ledger, OBJECT_NAME,
+                             new_work_dir(spark, "backfill"))
 
 
 # Models and merges ----------------------------------------------------------------

@@ -105,45 +105,56 @@ class Promotion:
         return staged.count()
 
 
-def first_promotion_per_run(pairs: DataFrame, runs: DataFrame, base_hashes: DataFrame) -> DataFrame:
-    """Per run, how many hashes it promotes when runs are replayed in order.
-
-    Replaying promotion run by run (by the run's ``started``, then id)
-    stages a hash in the first run whose landed rows hold it and never
-    again, so the replay equals one aggregation: the minimum of
-    ``(started, run_id)`` per hash not in ``base_hashes``. ``pairs`` holds the
-    distinct ``(_hash, _run_id)`` of the landed rows.
+def promote_ranges(landed: DataFrame, runs: DataFrame, base_ledger: DataFrame, object_name: str, folder: str,
+                   unit: str = "year") -> tuple[DataFrame, DataFrame]:
+    """Replay promotion in run order, one range of run starts after another; return (contents, ledger).
+
+    Within a range, the first run that landed a hash promotes it, which is what promoting run by run gives.
+    ``contents`` holds each run's distinct hashes with the earliest landed copy, and ``ledger`` a row per
+    promoted hash. A range's ledger rows are written before the next range starts, and a rerun in the same
+    ``folder`` goes on at the first range that lacks them. ``unit`` (``year``, ``month``, ``day``) sets the ranges.
     """
-    order = runs.select(F.col("id").alias("_run_id"), F.col("started").alias("_started"))
-    firsts = (pairs.join(base_hashes, "_hash", "left_anti")
-              .join(order, "_run_id", "left")
-              .groupBy("_hash").agg(F.min(F.struct("_started", "_run_id")).alias("_first")))
-    return firsts.groupBy(F.col("_first._run_id").alias("_run_id")).agg(F.count("*").alias("staged"))
-
-
-def backfill_by_run(landed: DataFrame, runs: DataFrame, base_ledger: DataFrame,
-                    object_name: str) -> DataFrame:
+    spark = landed.sparkSession
+    contents_dir, ledger_dir = f"{folder}/contents", f"{folder}/ledger"
+    if not storage.committed(spark, contents_dir):
+        order = runs.select(F.col("id").alias("_run_id"), F.col("started").alias("_started"))
+        contents = (landed.groupBy("_hash", "_run_id")
+                    .agg(F.min(F.struct("_landing_timestamp", "landing_id"))["landing_id"].alias("landing_id"))
+                    .join(order, "_run_id", "left")
+                    .withColumn("range", F.date_format(F.date_trunc(unit, "_started"), "yyyy-MM-dd")))
+        contents.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("range").parquet(contents_dir)
+    contents = spark.read.schema("_hash string, _run_id bigint, landing_id bigint, _started timestamp_ntz, range string"
+                                 ).parquet(contents_dir)
+    seen = base_ledger.where(F.col("base_object_name") == F.lit(object_name)).select("hash")
+    ledger = spark.createDataFrame([], HASH_LEDGER).select(*LEDGER_COLUMNS)
+    # The ranges are bounded by the calendar.
+    for start in sorted(n.removeprefix("range=") for n in storage.list_children(spark, contents_dir) if "=" in n):
+        out = f"{ledger_dir}/{start}"
+        if not storage.committed(spark, out):
+            new = contents.where(F.col("range") == start).join(
+                seen.union(ledger.select("hash")), F.col("_hash") == F.col("hash"), "left_anti").groupBy("_hash").agg(
+                F.min(F.struct("_started", "_run_id", "landing_id")).alias("first"))
+            storage.overwrite(new.select(F.col("_hash").alias("hash"), F.lit(object_name).alias("base_object_name"),
+                                         "first.landing_id", F.col("first._run_id").alias("run_id")), out)
+        ledger = ledger.union(spark.read.schema(HASH_LEDGER).parquet(out).select(*LEDGER_COLUMNS))
+    return contents, ledger
+
+
+def backfill_by_run(landed: DataFrame, runs: DataFrame, base_ledger: DataFrame, object_name: str,
+                    folder: str) -> DataFrame:
     """Per run with landed rows, in run order: payloads staged and ledger size after the step.
 
-    ``staged`` counts the hashes first promoted by the run; ``ledger_size``
-    is the base ledger's rows for the object plus all staged so far. The
-    running total is taken per time bucket of the runs' starts and carried
-    across buckets through a per-bucket summary, so no single task sees
-    every run. The distinct ``(hash, run)`` pairs and the one row per run
-    are checkpointed, so the landed bodies are hashed once.
+    ``staged`` counts the hashes first promoted by the run; ``ledger_size`` is the base ledger's rows for the
+    object plus all staged so far. The running total is taken per time bucket of the runs' starts and carried
+    across buckets through a per-bucket summary, so no single task sees every run.
     """
     checkpoint_root(landed.sparkSession)
-    base = base_ledger.where(F.col("base_object_name") == F.lit(object_name))
-    base_hashes = base.select(F.col("hash").alias("_hash")).distinct()
-    base_rows = base.count()
-    pairs = landed.select("_hash", "_run_id").distinct().checkpoint()
-    staged = first_promotion_per_run(pairs, runs, base_hashes)
-    order = runs.select(F.col("id").alias("_run_id"), F.col("started").alias("_started"))
-    steps = (pairs.select("_run_id").distinct()
-             .join(order, "_run_id", "left")
+    base_rows = base_ledger.where(F.col("base_object_name") == F.lit(object_name)).count()
+    contents, ledger = promote_ranges(landed, runs, base_ledger, object_name, folder)
+    staged = ledger.groupBy(F.col("run_id").alias("_run_id")).agg(F.count("*").alias("staged"))
+    steps = (contents.select("_run_id", "_started").distinct()
              .join(staged, "_run_id", "left")
              .withColumn("staged", F.coalesce("staged", F.lit(0)).cast("bigint"))
-             .withColumn("_all", F.lit(0))
              .checkpoint())
     steps = time_buckets(steps, "_started")
     in_bucket = (Window.partitionBy("_b").orderBy("_started", "_run_id")
@@ -155,5 +166,4 @@ def backfill_by_run(landed: DataFrame, runs: DataFrame, base_ledger: DataFrame,
     carry = per_bucket.select("_b", F.coalesce(F.sum("_bucket_total").over(before), F.lit(0)).alias("_carry"))
     return (steps.join(carry, "_b", "left")
             .select(F.col("_run_id").alias("run_id"), "staged",
-                    (F.lit(base_rows) + F.col("_carry") + F.col("_in_bucket")).cast("bigint").alias("ledger_size"),
-                    "_started"))
+                    (F.lit(base_rows) + F.col("_carry") + F.col("_in_bucket")).cast("bigint").alias("ledger_size")))

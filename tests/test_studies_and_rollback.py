@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from quotelake import jobs
 from quotelake.operators import backtest, peers
 from quotelake.operators.features import with_bar_index, with_price_measures
-from quotelake.plans import forecast
+from quotelake.plans import forecast, promotion
 from quotelake.plans.rollback import Warehouse
 
 BARS = "symbol string, date timestamp_ntz, open decimal(13,4), high decimal(13,4), low decimal(13,4), " \
@@ -71,3 +71,22 @@ def test_undone_runs_leave_nothing_behind_and_can_be_undone_again(spark, tmp_pat
         assert [r.landing_id for r in house.landing.read().collect()] == [1]
         assert [r.hash for r in house.ledger.read().collect()] == ["h1"]
         assert {(r.date.day, int(r.close)) for r in house.bars.read().collect()} == {(3, 1), (4, 2)}
+
+
+def test_a_stopped_backfill_goes_on_at_the_first_unfinished_range(spark, tmp_path):
+    at = lambda year, day: datetime(year, 1, day)
+    landed = spark.createDataFrame([(1, at(2020, 2), "a", 10), (2, at(2021, 2), "a", 20), (3, at(2021, 2), "b", 20),
+                                    (4, at(2021, 4), "b", 30), (5, at(2022, 2), "old", 40)],
+                                   "landing_id long, _landing_timestamp timestamp_ntz, _hash string, _run_id long")
+    runs = spark.createDataFrame([(10, at(2020, 1)), (20, at(2021, 1)), (30, at(2021, 3)), (40, at(2022, 1))],
+                                 "id long, started timestamp_ntz")
+    base = spark.createDataFrame([("old", "o", 0, 1), ("b", "other", 0, 1)],
+                                 "hash string, base_object_name string, landing_id long, run_id long")
+    run = lambda: sorted(map(tuple, promotion.backfill_by_run(landed, runs, base, "o", str(tmp_path)).collect()))
+    want = [(10, 1, 2), (20, 1, 3), (30, 0, 3), (40, 0, 3)]
+    assert run() == want
+    files = lambda year: sorted(p.name for p in (tmp_path / "ledger" / f"{year}-01-01").glob("part-*"))
+    before = {year: files(year) for year in (2020, 2021, 2022)}
+    (tmp_path / "ledger" / "2021-01-01" / "_SUCCESS").unlink()
+    assert run() == want
+    assert files(2020) == before[2020] and files(2022) == before[2022] and files(2021) != before[2021]
