@@ -148,7 +148,8 @@ def upsert_daily_bars(cleansed_before: DataFrame, cleansed_after: DataFrame, tab
 
     Version 0 holds the bars of the earlier responses; version 1 rewrites
     only the buckets the later responses touch. Merging the same responses
-    again yields the same rows.
+    again yields the same rows. How many bars each change counts is written to
+    ``<table_path>_counts`` (``change``, ``bars``).
     """
     spark = cleansed_before.sparkSession
     table = BucketedTable(spark, table_path)
@@ -159,4 +160,7 @@ def upsert_daily_bars(cleansed_before: DataFrame, cleansed_after: DataFrame, tab
         merge_into(table, keyed_bars(cleansed_after), 1)
     merged = table.read()
     initial = initial.select(*B.BAR_COLUMNS) if initial is not None else merged.limit(0).select(*B.BAR_COLUMNS)
-    return change_report(initial, merged.select(*B.BAR_COLUMNS))
+    storage.overwrite(change_report(initial, merged.select(*B.BAR_COLUMNS)), f"{table_path}_changes")
+    report = spark.read.parquet(f"{table_path}_changes")
+    storage.overwrite(report.groupBy("change").agg(F.count("*").alias("bars")), f"{table_path}_counts")
+    return report

@@ -2,9 +2,11 @@
 
 import json
 import math
+from datetime import datetime
 
 import numpy as np
 import pandas as pd
+
 from pyspark.sql import functions as F
 
 import brute
@@ -229,7 +231,23 @@ def test_upsert_ends_at_dedupe(spark, small):
     merged = jobs.upsert_daily_bars(spark, small)
     bars = jobs.dedupe_bars(spark, small)
     assert merged.drop("change").exceptAll(bars).count() == 0 and bars.exceptAll(merged.drop("change")).count() == 0
-    assert {r.change for r in merged.select("change").distinct().collect()} <= {"inserted", "updated", "unchanged"}
+    early = jobs.B.latest_bars(jobs._cleansed(jobs._tables(spark, small)).join(
+        jobs._tables(spark, small).quote_responses.where("received_at < '2020-01-01'").select("response_id"), "response_id"))
+    old = {(r.symbol, r.date): tuple(r) for r in early.collect()}
+    label = lambda r: "inserted" if (r.symbol, r.date) not in old else \
+        "unchanged" if tuple(r)[:-1] == old[r.symbol, r.date] else "updated"
+    rows = merged.collect()
+    assert all(r.change == label(r) for r in rows) and len({r.change for r in rows}) > 1
+
+
+def test_merge_writes_its_counts(spark, tmp_path):
+    from quotelake.plans.upsert import upsert_daily_bars
+    columns = "response_id long, position int, symbol string, date timestamp_ntz, open int, high int, low int, close int, volume int"
+    bars = lambda *rows: spark.createDataFrame([(i, 0, "A", datetime(2020, 1, d), v, v, v, v, v) for i, d, v in rows], columns)
+    for _ in range(2):
+        upsert_daily_bars(bars((1, 1, 1), (1, 2, 1), (1, 3, 1)), bars((2, 2, 5), (2, 3, 1), (2, 4, 1), (2, 5, 1)), str(tmp_path / "bars"))
+        assert {r.change: r.bars for r in spark.read.parquet(str(tmp_path / "bars_counts")).collect()} == {
+            "inserted": 2, "updated": 1, "unchanged": 2}
 
 
 def test_refresh_restarts_to_the_same_row(spark, tiny, tmp_path):
