@@ -177,5 +177,6 @@ def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     kept = near_duplicate_groups(docs, doc_id, text, shingle_words, max_bits).where(
         "doc_id = component_id").select(F.col("doc_id").alias("_kept")).distinct()
     same = Window.partitionBy(doc_id).orderBy(doc_id)
-    return docs.join(kept, F.col(doc_id) == F.col("_kept"), "left").withColumn("_row", F.row_number().over(same)).where(
-        F.col(doc_id).isNull() | F.col("_kept").isNotNull() & (F.col("_row") == 1)).select(*docs.columns)
+    named = docs.join(kept, F.col(doc_id) == F.col("_kept")).withColumn("_row", F.row_number().over(same)).where("_row = 1")
+    # Rows without an id stay out of the join and the window, which would gather them in one task.
+    return named.select(*docs.columns).union(docs.where(F.col(doc_id).isNull()))
