@@ -119,6 +119,15 @@ def usable_vectors(table: DataFrame, vec_id: str, vector: str) -> DataFrame:
     return good.where(F.size("vector") == (usual.n if usual else 0))
 
 
+def sample_vectors(vectors: DataFrame, rows: int, wanted: int) -> pa.Table:
+    """About ``wanted`` of the ``rows`` vectors, drawn evenly by a hash of their ids.
+
+    Rows that share an id are drawn together, so the limit bounds what a much repeated one adds.
+    """
+    draw = F.pmod(F.xxhash64("id", F.lit(1)), F.lit(1 << 30))
+    return vectors.where(draw < min(1.0, wanted / max(rows, 1)) * (1 << 30)).select("vector").limit(2 * wanted).toArrow()
+
+
 def nearest_neighbours(table: DataFrame, queries: str, k: int = 10, vec_id: str = "vec_id",
                        vector: str = "embedding", list_ratio: float = 1.35, query_lists: int = 48,
                        boundary_ratio: float = 1.1, copies: int = 4) -> DataFrame:
@@ -134,9 +143,7 @@ def nearest_neighbours(table: DataFrame, queries: str, k: int = 10, vec_id: str
     vectors = usable_vectors(table, vec_id, vector)
     rows = vectors.count()
     lists = max(1, min(MOST_LISTS, math.ceil(rows / LIST_VECTORS)))
-    wanted = lists * SAMPLE_PER_LIST
-    sample = vectors.where(F.xxhash64("id", F.lit(1)) % 1_000_000 < min(1, 1.2 * wanted / max(rows, 1)) * 1_000_000
-                           ).select("vector").limit(wanted).toArrow() if rows > wanted else vectors.select("vector").toArrow()
+    sample = sample_vectors(vectors, rows, lists * SAMPLE_PER_LIST)
     empty = "query_id bigint, rank int, vec_id bigint, score double"
     if not len(sample):
         return spark.createDataFrame([], empty)

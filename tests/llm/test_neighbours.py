@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from quotelake.llm.neighbours import CentroidGraph, nearest_neighbours
+from quotelake.llm.neighbours import CentroidGraph, nearest_neighbours, sample_vectors
 
 
 def plain(rows, k):
@@ -47,6 +47,16 @@ def test_few_and_odd_vectors(spark):
     assert found(spark, odd) == {}
 
 
+def test_sample_covers_the_whole_table(spark):
+    vectors = spark.range(40_000, numPartitions=8).selectExpr("id", "array(double(id)) AS vector")
+    drawn = np.array([v[0] for v in sample_vectors(vectors, 40_000, 2_000)["vector"].to_pylist()])
+    assert 1_700 < len(drawn) < 2_300
+    assert np.histogram(drawn, 8, (0, 40_000))[0].min() > 150
+    hot = int(sample_vectors(vectors, 40_000, 100)["vector"][0].as_py()[0])
+    assert len(sample_vectors(vectors.selectExpr(f"{hot}L AS id", "vector"), 40_000, 100)) == 200
+    assert len(sample_vectors(vectors, 40_000, 50_000)) == 40_000
+
+
 def test_graph_finds_the_nearest_centroids():
     rnd = np.random.default_rng(1)
     centroids, at = rnd.normal(size=(600, 8)), rnd.normal(size=(50, 8))
