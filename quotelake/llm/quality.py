@@ -132,10 +132,13 @@ def _features(table: pa.Table | pa.RecordBatch, names: tuple[str, ...]) -> tuple
 def learn_quality(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text",
                   label: str = "quality", metadata: tuple[str, ...] = METADATA,
                   fit_documents: int = FIT_DOCUMENTS) -> QualityModel:
-    """Fit the classifier on at most ``fit_documents`` labelled and as many unlabelled documents, chosen by hash."""
+    """Fit the classifier on at most ``fit_documents`` labelled and as many unlabelled documents, chosen by hash.
+
+    Rows that share an id count as one document.
+    """
     known = labels.where(F.col(label).isin(0, 1)).groupBy(F.col(doc_id).alias("own_id")).agg(
         F.max(label).cast("double").alias("own_quality"))
-    ids = docs.select(F.col(doc_id).alias("own_id")).where("own_id is not null").join(known, "own_id", "left")
+    ids = docs.select(F.col(doc_id).alias("own_id")).where("own_id is not null").distinct().join(known, "own_id", "left")
     n = {r.known: r["count"] for r in ids.groupBy(F.col("own_quality").isNotNull().alias("known")).count().collect()}
     draw = F.pmod(F.xxhash64("own_id", F.lit("fit")), F.lit(1 << 30)) / float(1 << 30)
     share = lambda own: min(1.0, fit_documents / max(1, n.get(own, 0)))
@@ -150,7 +153,8 @@ def learn_quality(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", te
     # About 2 * fit_documents rows of an id and a number.
     rows = docs.select(F.col(doc_id).alias("own_id"), F.col(text).cast("binary").alias("text"), *metadata).join(
         F.broadcast(chosen), "own_id").mapInArrow(
-        features, "id string, quality double, content array<float>, metadata array<float>").toArrow().sort_by("id")
+        features, "id string, quality double, content array<float>, metadata array<float>").groupBy("id", "quality").agg(
+        F.min(F.struct("content", "metadata")).alias("own")).select("id", "quality", "own.*").toArrow().sort_by("id")
     if not len(rows):
         return co_train(np.zeros((0, _N * _N + 7)), np.zeros((0, METADATA_BUCKETS)), np.zeros(0))
     view = lambda name: rows[name].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)

@@ -48,6 +48,8 @@ def test_quality(spark):
     got = {r.doc_id: r.quality_scores.score for r in quality.score_quality(docs, model).collect()}
     assert len(got) == 402 and all(0 <= s <= 1 for s in got.values())
     assert np.mean([(got[i] >= 0.5) == (i % 4 > 0) for i in range(1, 400, 2)]) > 0.97
+    again = quality.learn_quality(docs.union(docs.where("doc_id < 9").crossJoin(spark.range(50)).drop("id")), labels)
+    assert np.allclose(again.content, model.content) and np.allclose(again.metadata, model.metadata)
     untaught = quality.score_quality(docs, quality.learn_quality(docs, labels.limit(0)))
     assert {round(r.quality_scores.score, 6) for r in untaught.collect()} == {0.5}
     assert quality.score_quality(docs.limit(0), quality.learn_quality(docs.limit(0), labels)).count() == 0
