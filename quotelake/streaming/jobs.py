@@ -91,7 +91,8 @@ class BarStream:
         table.write(_replace_keys(previous, fresh, touched_symbols, "symbol"), batch_id)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        incoming = keyed_bars(B.cleansed_bars(batch.select("response_id", "body"))).cache()
+        checkpoint_root(self.spark)
+        incoming = keyed_bars(B.cleansed_bars(batch.select("response_id", "body"))).checkpoint()
         buckets = merge_into(self.bars, incoming, batch_id)
         touched = incoming.select("symbol").distinct()
         current = self.bars.read(below=batch_id + 1, buckets=buckets)
@@ -103,7 +104,6 @@ class BarStream:
                 states = M.label_states(FT.with_price_measures(history), "relative_oc",
                                         M.RELATIVE_MOVE_STATES)
                 self._refresh(self.counts, M.transition_counts(states), touched, buckets, batch_id)
-        incoming.unpersist()
 
 
 def stream_bars(spark: SparkSession, tables_dir: str, root: str, derive: tuple[str, ...] = (),
