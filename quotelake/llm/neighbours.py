@@ -2,7 +2,8 @@
 
 Vectors are filed under the centroid nearest to them; those near a boundary are also filed under
 the next ones. A query searches the centroids through an in-memory graph, keeps the lists whose
-centroid is not much farther than the nearest one, and is compared with every vector in them.
+centroid is not much farther than the nearest ones, and is compared with every vector in them.
+The more lists there are, the more of them hold a query's neighbours, so their number grows with the table.
 Lists that outgrow a block are dealt over several, so no task holds a whole crowded list.
 """
 
@@ -24,8 +25,12 @@ MOST_LISTS = 8192
 SAMPLE_PER_LIST = 24
 BLOCK_VECTORS = 4096
 GRAPH_LINKS = 24
-#: Centroids kept during a search, for a query and for a vector to be filed.
-SEARCH_WIDTH = 64
+#: Lists searched for a query: this power of the number of lists, and no fewer than LEAST_SEARCHED.
+#: Vectors spread evenly over a sphere of 64 dimensions need about that many for 95% of the neighbours.
+SEARCH_POWER = 2 / 3
+LEAST_SEARCHED = 48
+#: Centroids kept during a search: for a query so many times the lists wanted, for a vector to be filed so many.
+SEARCH_MARGIN = 4 / 3
 FILING_WIDTH = 12
 LEAST_LISTS = 8
 
@@ -61,10 +66,10 @@ class CentroidGraph:
                             for part in np.array_split(centroids, len(centroids) // 1024 + 1)]),
             np.random.default_rng(seed).integers(len(centroids), size=(len(centroids), 4))], axis=1)
 
-    def search(self, vectors: np.ndarray, width: int = SEARCH_WIDTH) -> tuple[np.ndarray, np.ndarray]:
+    def search(self, vectors: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
         """For each vector the ``width`` nearest centroids found, nearest first, and their distances.
 
-        Follows the links of the nearest centroid not yet visited until all that are kept were visited.
+        Follows the links of the nearest centroids not yet visited until all that are kept were visited.
         """
         n, width = len(vectors), min(width, len(self.centroids))
         rows = np.arange(n)[:, None]
@@ -72,14 +77,18 @@ class CentroidGraph:
         kept = np.tile(start, (n, 1))
         away = _distances(vectors, self.centroids[start])
         done = np.zeros_like(kept, bool)
+        seen = np.zeros((n, len(self.centroids)), bool)
+        seen[:, start] = True
         while not done.all():
-            nearest = np.where(done, np.inf, away).argmin(1)
-            done[rows[:, 0], nearest] = True
-            new = np.sort(self.links[kept[rows[:, 0], nearest]], axis=1)
-            gap = ((self.centroids[new] - vectors[:, None]) ** 2).sum(2)
-            known = (new[:, :, None] == kept[:, None]).any(2)
+            nearest = np.argsort(np.where(done, np.inf, away), axis=1)[:, :width // 64 + 1]
+            done[rows, nearest] = True
+            new = np.sort(self.links[kept[rows, nearest]].reshape(n, -1), axis=1)
+            known = seen[rows, new]
             known[:, 1:] |= new[:, 1:] == new[:, :-1]
-            gap[known] = np.inf
+            row, at = np.nonzero(~known)
+            gap = np.full(new.shape, np.inf)
+            gap[row, at] = ((self.centroids[new[row, at]] - vectors[row]) ** 2).sum(1)
+            seen[row, new[row, at]] = True
             kept, away = np.concatenate([kept, new], 1), np.concatenate([away, gap], 1)
             done = np.concatenate([done, known], 1)
             best = np.argsort(away, axis=1, kind="stable")[:, :width]
@@ -93,17 +102,17 @@ def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def _filed(vectors: DataFrame, graph, ratio: float, most: int, width: int, least: int = 1) -> DataFrame:
-    """(id, vector, list) for each of the lists within ``ratio`` times the nearest centroid's distance.
+    """(id, vector, list) for each of the lists within ``ratio`` times the distance of the ``least``-th nearest centroid.
 
-    The ``least`` nearest lists are always taken: the nearest centroid may have a short list, or lie on the vector.
+    The nearest one may have a short list, or lie on the vector, and would then say nothing about the others.
     """
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, len(batch), 1024):
-                part = batch.slice(at, 1024)
+            for at in range(0, len(batch), 512):
+                part = batch.slice(at, 512)
                 lists, away = graph.value.search(_matrix(part.column(1)), width)
                 lists, away = lists[:, :most], away[:, :most]
-                row, rank = np.nonzero((away <= ratio * away[:, :1]) | (np.arange(away.shape[1]) < least))
+                row, rank = np.nonzero(away <= ratio * away[:, :least][:, -1:])
                 yield pa.record_batch([*part.take(pa.array(row)).columns, pa.array(lists[row, rank].astype(np.int32))],
                                       names=["id", "vector", "list"])
 
@@ -129,13 +138,14 @@ def sample_vectors(vectors: DataFrame, rows: int, wanted: int) -> pa.Table:
 
 
 def nearest_neighbours(table: DataFrame, queries: str, k: int = 10, vec_id: str = "vec_id",
-                       vector: str = "embedding", list_ratio: float = 1.35, query_lists: int = 48,
+                       vector: str = "embedding", list_ratio: float = 1.35, query_lists: int | None = None,
                        boundary_ratio: float = 1.1, copies: int = 4) -> DataFrame:
     """Return (query_id, rank, vec_id, score): the ``k`` nearest rows found for each query row.
 
     ``queries`` is a SQL condition on the column ``id`` that selects the query rows; every other row is a
     candidate. ``score`` is the Euclidean distance in double precision, computed on the stored vectors; ties go
-    to the smaller id. Rows without an id, and vectors that are null, zero or hold null or non-finite
+    to the smaller id. At most ``query_lists`` posting lists are searched for a query; by default their number grows
+    with the table, so that it finds as many of the neighbours in a large one. Rows without an id, and vectors that are null, zero or hold null or non-finite
     components, take no part. Repeated rows count once.
     """
     spark = table.sparkSession
@@ -149,8 +159,11 @@ def nearest_neighbours(table: DataFrame, queries: str, k: int = 10, vec_id: str
         return spark.createDataFrame([], empty)
     graph = spark.sparkContext.broadcast(CentroidGraph(fit_centroids(_matrix(sample.column(0)), lists)))
 
+    query_lists = query_lists or max(LEAST_SEARCHED, math.ceil(lists ** SEARCH_POWER))
+
     posted = _filed(vectors, graph, boundary_ratio, copies, FILING_WIDTH).checkpoint()
-    asked = _filed(vectors.where(queries), graph, list_ratio, query_lists, SEARCH_WIDTH, LEAST_LISTS).checkpoint()
+    asked = _filed(vectors.where(queries), graph, list_ratio, query_lists, math.ceil(SEARCH_MARGIN * query_lists),
+                   LEAST_LISTS).checkpoint()
 
     def blocks(filed: DataFrame, name: str) -> DataFrame:
         return filed.groupBy("list").agg(F.ceil(F.count("*") / BLOCK_VECTORS).cast("int").alias(name))
@@ -168,13 +181,17 @@ def nearest_neighbours(table: DataFrame, queries: str, k: int = 10, vec_id: str
         found = []
         if len(own) and len(questions):
             ids, stored = own["id"].to_numpy(), _matrix(own["vector"])
+            size = (stored * stored).sum(1)
             for query, at in zip(questions["id"].to_numpy(), _matrix(questions["vector"])):
-                score = np.sqrt(((stored - at) ** 2).sum(1))
+                # Products are quick but round off; whatever may be among the nearest is then measured in full.
+                rough = size - 2 * (stored @ at)
                 others = np.flatnonzero(ids != query)
                 if len(others) > k:
-                    others = others[score[others] <= np.partition(score[others], k - 1)[k - 1]]
-                best = others[np.lexsort((ids[others], score[others]))[:k]]
-                found.append((np.full(len(best), query), ids[best], score[best]))
+                    slack = 1e-12 * (size.max() + at @ at)
+                    others = others[~(rough[others] > np.partition(rough[others], k - 1)[k - 1] + slack)]
+                score = np.sqrt(((stored[others] - at) ** 2).sum(1))
+                best = np.lexsort((ids[others], score))[:k]
+                found.append((np.full(len(best), query), ids[others[best]], score[best]))
         columns = [np.concatenate(c) for c in zip(*found)] or [np.zeros(0, np.int64)] * 2 + [np.zeros(0)]
         return pa.table(dict(zip(("query_id", "vec_id", "score"), columns)))
 

@@ -2,6 +2,7 @@
 
 import numpy as np
 
+from quotelake.llm import neighbours
 from quotelake.llm.neighbours import CentroidGraph, nearest_neighbours, sample_vectors
 
 
@@ -38,6 +39,15 @@ def test_recall_and_scores(spark):
     assert got[500] == want[500]
 
 
+def test_recall_among_many_lists(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "LIST_VECTORS", 8)
+    x = np.random.default_rng(5).normal(size=(16_000, 24))
+    rows = [(i, v.tolist()) for i, v in enumerate((x / np.linalg.norm(x, axis=1)[:, None]).astype(np.float32))]
+    want, got = plain(rows, 10), found(spark, rows)
+    hits = sum(len({i for i, _ in want[q]} & {i for i, _ in got[q]}) for q in want)
+    assert hits >= 0.95 * 10 * len(want)
+
+
 def test_few_and_odd_vectors(spark):
     rows = [(0, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [0.0, 2.0]), (100, [3.0, 0.0]), (100, [3.0, 0.0])]
     odd = [(3, None), (4, [0.0, 0.0]), (5, [1.0, None]), (6, [float("nan"), 1.0]), (7, [float("inf"), 1.0]), (8, []),
