@@ -14,8 +14,6 @@ from quotelake.session import checkpoint_root
 
 LEAST_SITES = 5
 LEAST_CHARS = 16
-#: A document that would lose more than this share of its text is a copy, not a page with boilerplate.
-MOST_REMOVED = 0.5
 SKETCH_BITS = 10
 #: Three standard errors of a sketch of 2**SKETCH_BITS buckets.
 SKETCH_ERROR = 3 * 1.04 / 2 ** (SKETCH_BITS / 2)
@@ -25,21 +23,33 @@ def _line_hash(line: Column) -> Column:
     return F.xxhash64(F.trim(line))
 
 
+def _counts(line: Column) -> Column:
+    """Whether a line is long enough to count."""
+    return F.length(line) >= LEAST_CHARS
+
+
 def _line_hashes(text: Column) -> Column:
-    """Distinct hashes of the lines that are long enough to count."""
-    lines = F.filter(F.split(text, "\n"), lambda x: F.length(x) >= LEAST_CHARS)
-    return F.array_distinct(F.transform(lines, _line_hash))
+    """Distinct hashes of the lines that count."""
+    return F.array_distinct(F.transform(F.filter(F.split(text, "\n"), _counts), _line_hash))
+
+
+def _all_lines_hash(hashes: Column) -> Column:
+    """One hash for a set of lines; documents with the same lines share it."""
+    return F.xxhash64(F.lit("all lines"), F.array_sort(hashes))
 
 
 def spread_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", site: str = "source",
                  least_sites: int = LEAST_SITES) -> DataFrame:
     """Where lines that stand on at least ``least_sites`` sites occur: (doc_id, line, keeper).
 
-    ``line`` is a hash of the trimmed line and ``keeper`` the smallest id of a document that has it.
+    ``line`` is a hash of the trimmed line and ``keeper`` the smallest id of a document that has it. All lines of a
+    document together count as one more line, which is spread when copies of the document are.
     """
     checkpoint_root(docs.sparkSession)
+    hashes = F.col("hashes")
     lines = docs.select(F.col(doc_id).alias("doc_id"), F.col(site).cast("string").alias("site"),
-                        F.explode(_line_hashes(F.col(text))).alias("line"))
+                        _line_hashes(F.col(text)).alias("hashes")).where(F.size(hashes) > 0).select(
+        "doc_id", "site", F.explode(F.array_append(hashes, _all_lines_hash(hashes))).alias("line"))
     counted = lines.groupBy("line").agg(F.hll_sketch_agg("site", SKETCH_BITS).alias("sketch"),
                                         F.min("doc_id").alias("keeper"))
     margin = max(1.0, SKETCH_ERROR * least_sites)
@@ -52,24 +62,25 @@ def spread_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", si
 
 
 def remove_spread_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", site: str = "source",
-                        least_sites: int = LEAST_SITES, most_removed: float = MOST_REMOVED,
-                        into: str = "lines_removed") -> DataFrame:
+                        least_sites: int = LEAST_SITES, into: str = "lines_removed") -> DataFrame:
     """Cut lines that stand on at least ``least_sites`` different sites out of ``text``; add their number as ``into``.
 
     The document with the smallest id keeps its copy of each line, so no text is lost altogether. Lines under
-    16 characters stay. A document that would lose more than ``most_removed`` of its characters is a copy of
-    others, which is left whole for the deduplication of documents. A null site counts as no site and a null text
+    16 characters stay. A document that would lose every line is left whole for the deduplication of documents if
+    it is a copy: the first document with one of its lines has them all, or documents with just these lines
+    stand on ``least_sites`` sites themselves. A null site counts as no site and a null text
     stays null. Rows that share an id count as one document. A column already named ``into`` is replaced.
     """
     removed = spread_lines(docs, doc_id, text, site, least_sites).where(
         ~F.col("doc_id").eqNullSafe(F.col("keeper"))).groupBy(F.col("doc_id").alias("_id")).agg(
-        F.collect_set("line").alias("_lines"))
+        F.collect_set("line").alias("_lines"), (F.min("keeper") == F.max("keeper")).alias("_one_keeper"))
     joined = docs.drop(into).join(removed, F.col(doc_id).eqNullSafe(F.col("_id")), "left")
     lines = F.split(F.col(text), "\n")
-    kept = F.filter(lines, lambda x: (F.length(x) < LEAST_CHARS) | ~F.array_contains("_lines", _line_hash(x)))
+    kept = F.filter(lines, lambda x: ~_counts(x) | ~F.array_contains("_lines", _line_hash(x)))
     cleaned = joined.withColumn("_kept", F.when(F.col("_lines").isNotNull(), kept)).withColumn(
         "_text", F.array_join("_kept", "\n"))
-    use = F.length("_text") >= (1 - most_removed) * F.length(text)
+    copy = F.col("_one_keeper") | F.array_contains("_lines", _all_lines_hash(_line_hashes(F.col(text))))
+    use = F.exists("_kept", _counts) | ~copy
     return cleaned.select(
         *[F.when(use, F.col("_text")).otherwise(F.col(text)).alias(text) if c == text else F.col(c)
           for c in docs.columns if c != into],

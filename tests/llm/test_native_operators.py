@@ -38,6 +38,14 @@ def test_boilerplate(spark):
     assert boilerplate.remove_spread_lines(docs.limit(0)).count() == 0
 
 
+def test_boilerplate_of_short_pages(spark):
+    head, foot = "A long header that stands on every site of the network", "A long footer that stands on every site, too"
+    rows = [(0, head, "s0"), (1, foot, "s1")] + [(i, f"{head}\nOwn text of page {i}\n{foot}", f"s{i % 6}") for i in range(2, 20)]
+    rows += [(30, f"{foot}\n{head}", "s1")]
+    got = {r.doc_id: (r.text, r.lines_removed) for r in boilerplate.remove_spread_lines(spark.createDataFrame(rows, DOCS)).collect()}
+    assert got == {0: (head, 0), 1: (foot, 0), 30: ("", 2)} | {i: (f"Own text of page {i}", 2) for i in range(2, 20)}
+
+
 def test_poisson_mix(spark):
     docs = spark.createDataFrame([(i, f"t{i}", "a" if i % 4 else "b") for i in range(4000)] + [(None, "x", None)], DOCS)
     weights = spark.createDataFrame([("a", 1.0), ("b", 3.0), ("c", 5.0)], "source string, weight double")
