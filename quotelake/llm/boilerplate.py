@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from quotelake.session import checkpoint_root
 
 LEAST_SITES = 5
-LEAST_CHARS = 16
 SKETCH_BITS = 10
 #: Three standard errors of a sketch of 2**SKETCH_BITS buckets.
 SKETCH_ERROR = 3 * 1.04 / 2 ** (SKETCH_BITS / 2)
@@ -24,8 +23,8 @@ def _line_hash(line: Column) -> Column:
 
 
 def _counts(line: Column) -> Column:
-    """Whether a line is long enough to count."""
-    return F.length(line) >= LEAST_CHARS
+    """Whether a line has letters or digits; closing brackets and rules say nothing."""
+    return line.rlike(r"[\p{L}\p{N}]")
 
 
 def _line_hashes(text: Column) -> Column:
@@ -65,8 +64,8 @@ def remove_spread_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
                         least_sites: int = LEAST_SITES, into: str = "lines_removed") -> DataFrame:
     """Cut lines that stand on at least ``least_sites`` different sites out of ``text``; add their number as ``into``.
 
-    The document with the smallest id keeps its copy of each line, so no text is lost altogether. Lines under
-    16 characters stay. A document that would lose every line is left whole for the deduplication of documents if
+    The document with the smallest id keeps its copy of each line, so no text is lost altogether. Lines without
+    letters or digits stay. A document that would lose every line is left whole for the deduplication of documents if
     it is a copy: the first document with one of its lines has them all, or documents with just these lines
     stand on ``least_sites`` sites themselves. A null site counts as no site and a null text
     stays null. Rows that share an id count as one document. A column already named ``into`` is replaced.

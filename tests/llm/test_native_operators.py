@@ -46,6 +46,12 @@ def test_boilerplate_of_short_pages(spark):
     assert got == {0: (head, 0), 1: (foot, 0), 30: ("", 2)} | {i: (f"Own text of page {i}", 2) for i in range(2, 20)}
 
 
+def test_short_boilerplate(spark):
+    rows = [(i, f"Own text {i} {{\nLog in\n}}\n---\nПодробнее", f"s{i % 6}") for i in range(12)]
+    got = {r.doc_id: (r.text, r.lines_removed) for r in boilerplate.remove_spread_lines(spark.createDataFrame(rows, DOCS)).collect()}
+    assert got == {0: (rows[0][1], 0)} | {i: (f"Own text {i} {{\n}}\n---", 2) for i in range(1, 12)}
+
+
 def test_poisson_mix(spark):
     docs = spark.createDataFrame([(i, f"t{i}", "a" if i % 4 else "b") for i in range(4000)] + [(None, "x", None)], DOCS)
     weights = spark.createDataFrame([("a", 1.0), ("b", 3.0), ("c", 5.0)], "source string, weight double")
