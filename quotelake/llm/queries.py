@@ -5,19 +5,24 @@ Each function takes a session and the folder and covers every row of the table t
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.llm import (
+    alignment,
     boilerplate,
     decontamination,
     language,
     licenses,
+    manifest,
     mixture,
     neighbours,
     quality,
     secrets,
     simhash,
+    toxicity,
     warc,
 )
 from quotelake.session import new_work_dir
@@ -112,3 +117,37 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = language.learn_languages(docs.where(~kept_aside))
     return language.identify_languages(docs.drop("lang"), model).select(
         "doc_id", kept_aside.alias("held_out"), F.col("language.lang").alias("lang_pred"), "language.score")
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The chance that each document is toxic, learned from four fifths of the labelled ones, and its toxic passages."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    kept_aside = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+    model = toxicity.learn_toxicity(docs.where(~kept_aside), _table(spark, tables_dir, "labels"))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", kept_aside.alias("held_out"), "toxicity.score",
+        (F.col("toxicity.score") >= 0.5).cast("int").alias("predicted"), "toxicity.passages")
+
+
+def document_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A Merkle manifest of all documents, and which of them would fail its check once half of them lose their line ends."""
+    fields = ["doc_id", "source", "lang", "n_chars", "text"]
+    docs = _table(spark, tables_dir, "documents").select(*fields)
+    joined = F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0, F.translate("text", "\n", "")).otherwise(
+        F.col("text"))
+    rows = docs.select("doc_id", "source", manifest.row_digest(*map(F.col, fields)).alias("digest"),
+                       manifest.row_digest(*map(F.col, fields[:-1]), joined).alias("found"))
+    return manifest.check_rows(rows, "source", "doc_id").select(
+        "doc_id", F.col("digest").alias("leaf"), "subroot", "root", F.col("proof").alias("proof_sha256"),
+        F.col("folded").alias("folded_root"), (F.col("folded") == F.col("root")).alias("verified"))
+
+
+def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two public tokenizers correspond in each document, and how usual these links are.
+
+    The tokenizers' files are in the folder that TOKENIZER_DIR names.
+    """
+    files = os.environ["TOKENIZER_DIR"]
+    aligned, _ = alignment.align_corpus(_table(spark, tables_dir, "documents"), os.path.join(files, "byte_bpe_50k.json"),
+                                        os.path.join(files, "piece_bpe_32k.model"))
+    return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
