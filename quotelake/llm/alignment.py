@@ -12,6 +12,7 @@ import json
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -109,10 +110,10 @@ class Aligner:
     def align(self, texts: list[bytes]) -> pa.StructArray:
         """One ``ALIGNED`` row for each text; they are coalesced side by side in one pass."""
         encoded = [self.encode(t) for t in texts]
-        count = np.array([[len(a), len(b)] for a, b in encoded]).reshape(-1, 2)
+        count = np.array([[len(a), len(b)] for a, b in encoded], np.int64).reshape(-1, 2)
         side = np.repeat([0, 1], count.sum(0))
         text = np.concatenate([np.repeat(np.arange(len(texts)), count[:, k]) for k in (0, 1)])
-        token = np.array([x for k in (0, 1) for own in encoded for x in own[k]], np.int64)
+        token = np.fromiter(chain.from_iterable(own[k] for k in (0, 1) for own in encoded), np.int64)
         length = np.concatenate([self.lengths[k][token[side == k]] for k in (0, 1)])
         end = np.concatenate([np.cumsum(length[side == k]) for k in (0, 1)])
         group = coalesce_intervals(end - length, end)

@@ -62,6 +62,11 @@ def test_equals_plain_version(spark, tiny):
     assert alignment.align_corpus(docs.limit(0), *FILES)[0].count() == 0
 
 
+def test_no_texts():
+    own = alignment.Aligner(*(open(f, "rb").read() for f in FILES))
+    assert len(own.align([])) == 0 and own.align([b"", b"\xff"]).field("n_a").to_pylist() == [0, 0]
+
+
 def test_coalesced_intervals():
     start, end = [0, 4, 7, 0, 2, 4, 9], [4, 7, 12, 2, 4, 9, 12]
     assert alignment.coalesce_intervals(*map(alignment.np.array, (start, end))).tolist() == [0, 1, 1, 0, 0, 1, 1]
