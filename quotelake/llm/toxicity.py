@@ -28,6 +28,8 @@ WORD_COST = 0.5
 #: One in so many labelled texts is kept from the word counts, and at most so many of these calibrate the scores.
 ASIDE = 5
 CALIBRATION_DOCUMENTS = 20_000
+#: So many labels are sent to every task; more are joined to the texts by a shuffle.
+BROADCAST_LABELS = 1_000_000
 #: Words that are longer than this many bytes count as several.
 CHUNK_BYTES = 1 << 18
 
@@ -186,12 +188,13 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", t
     draw = F.pmod(F.xxhash64("own_id", F.lit("aside")), F.lit(1 << 30))
     aside = draw % ASIDE == 0
 
+    n = {r.own_label: r["count"] for r in known.groupBy("own_label").count().collect()}
+    counted = known.where(~aside)
     counts = np.zeros((2, 2 << BUCKET_BITS))
-    table = texts.join(known.where(~aside), "own_id").select("own_text", "own_label").mapInArrow(
+    table = texts.join(F.broadcast(counted) if sum(n.values()) <= BROADCAST_LABELS else counted, "own_id").select("own_text", "own_label").mapInArrow(
         _count_words, "bucket int, ordinary bigint, toxic bigint").groupBy("bucket").agg(
         F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")).toArrow()
     counts[:, table["bucket"].to_numpy()] = table["ordinary"].to_numpy(), table["toxic"].to_numpy()
-    n = {r.own_label: r["count"] for r in known.groupBy("own_label").count().collect()}
     share = (n.get(1, 0) + 1) / (sum(n.values()) + 2)
     model = ToxicityModel(*np.split(counts, 2, 1), share, shift=np.log(share / (1 - share)))
 
