@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.functions.hashing import parse_payload, payload_hash_of
+from quotelake.functions.hashing import payload_hash
 from quotelake.operators import bars as B
 
 LANDING_COLUMNS = ("landing_id", "raw_data", "_landing_timestamp", "_hash", "_run_id")
@@ -26,7 +26,7 @@ NO_OPEN_RUN = "no_open_run"
 
 def hashed_responses(responses: DataFrame) -> DataFrame:
     """Responses with ``_hash``: the payload hash of the body, NULL when it is not JSON."""
-    return responses.withColumn("_hash", payload_hash_of(parse_payload("body")))
+    return responses.withColumn("_hash", payload_hash("body"))
 
 
 def landing_candidates(responses: DataFrame, lineage: DataFrame) -> DataFrame:

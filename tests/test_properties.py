@@ -1,6 +1,7 @@
 """Laws that hold for any input: generated bar series checked with hypothesis."""
 
 import datetime as dt
+import json
 import math
 import random
 from decimal import Decimal
@@ -9,6 +10,8 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from brute import canonical_hash
+from quotelake.functions.hashing import payload_hash
 from quotelake.operators import features as FT
 from quotelake.operators import markov as M
 
@@ -66,3 +69,27 @@ def test_linear_series_returns_its_slope(spark, slope, intercept, n):
     got = FT.trend_features(spark.createDataFrame(rows, SCHEMA)).where("x >= 2").collect()
     assert all(math.isclose(r.slope_olhc_14, slope, abs_tol=1e-9) for r in got)
     assert all(math.isclose(r.intercept_olhc_14, intercept + 10_000, rel_tol=1e-9) for r in got)
+
+
+# Keys and texts from below and above the surrogates, with signs that JSON escapes, and digits inside texts.
+texts = st.lists(st.sampled_from(list('ab,:{["\\/\n 0～�😀𝒳é\u0001') + ["9" * 45]), max_size=6).map("".join)
+values = st.recursive(st.one_of(texts, st.integers(-10**60, 10**60), st.integers(-9, 9), st.none(), st.booleans()),
+                      lambda inner: st.one_of(st.lists(inner, max_size=3), st.dictionaries(texts, inner, max_size=4)), max_leaves=9)
+
+
+@settings(SETTINGS, max_examples=15)
+@given(st.lists(values, min_size=20, max_size=40))
+def test_hash_equals_canonical_json_in_any_writing(spark, bodies):
+    written = [json.dumps(b, ensure_ascii=k % 2 == 0, indent=[None, 1][k % 3 == 0]) for k, b in enumerate(bodies * 2)]
+    df = spark.createDataFrame(list(enumerate(written)), "id long, body string")
+    got = [r.h for r in df.select("id", payload_hash("body").alias("h")).orderBy("id").collect()]
+    assert got == [canonical_hash(w) for w in written]
+
+
+def test_hash_of_rare_keys_and_numbers(spark):
+    long = "1" * 39
+    bodies = ['{"～":1,"😀":2}', '{"\\ud83d\\ude00":2, "～":1}', f'{{"a":{10**40}}}', f'["{long},{long}", -{long} ,{long}]',
+              f'{{"b":0.5,"a":[{long}, "\\\\\\ud83d\\ude00"]}}', '"' + '\\"' * 50_000 + f'" ', f'[{"1," * 100_000}{long}]']
+    df = spark.createDataFrame(list(enumerate(bodies)), "id long, body string")
+    got = [r.h for r in df.select("id", payload_hash("body").alias("h")).orderBy("id").collect()]
+    assert got == [canonical_hash(b) for b in bodies] and got[0] == got[1]
