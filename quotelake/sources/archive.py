@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotelake.sources.files import read_files, write_files
+
 
 def latest_response_per_symbol(responses: DataFrame) -> DataFrame:
     """Per requested symbol (case kept): the body of the latest response by received_at, then id."""
@@ -14,23 +16,14 @@ def latest_response_per_symbol(responses: DataFrame) -> DataFrame:
 
 
 def write_payload_archive(responses: DataFrame, path: str) -> None:
-    """Write each symbol's latest body to ``{path}/symbol={symbol}/``.
+    """Write each symbol's latest body, as received, to ``{path}/{symbol}/{symbol}_1D.json``.
 
-    Partition overwrite is dynamic, so a later run replaces only the
-    folders of the symbols it writes. Bodies are written as received.
+    A later run replaces only the files of the symbols that it writes.
     """
-    latest = latest_response_per_symbol(responses)
-    (latest.repartition("symbol")
-     .write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("symbol")
-     .option("lineSep", "\n")
-     .text(path))
+    write_files(latest_response_per_symbol(responses).select(
+        F.col("symbol").alias("name"), F.col("body").cast("binary").alias("content")), path)
 
 
 def read_payload_archive(spark: SparkSession, path: str) -> DataFrame:
-    """Read the archive back as ``(symbol, body)``: one whole file per symbol folder."""
-    files = spark.read.schema("value string, symbol string").text(path, wholetext=True)
-    # The writer ends each body with one line end, and files an empty symbol like a missing one.
-    body = F.substr("value", F.lit(1), F.length("value") - 1)
-    return files.select(F.coalesce("symbol", F.lit("")).alias("symbol"), body.alias("body"))
+    """Read the archive back as ``(symbol, body)``."""
+    return read_files(spark, path).select(F.col("name").alias("symbol"), F.col("content").cast("string").alias("body"))

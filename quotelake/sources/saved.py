@@ -8,26 +8,20 @@ from pyspark.sql import functions as F
 from quotelake.functions.hashing import payload_hash
 from quotelake.operators.bars import flatten_payload
 from quotelake.plans.ingest import append_new
+from quotelake.sources.files import read_files
 
 
 def read_saved_responses(spark: SparkSession, folder: str, object_name: str) -> DataFrame:
     """Every ``<name>_1D.json`` file below ``folder`` as a row of the responses table.
 
-    ``response_id`` is the number that the file's name begins with, and ``received_at`` the time it was saved.
+    ``response_id`` is the file's name as a number, and ``received_at`` the time it was saved.
     Texts are kept byte for byte, those of empty files and of files that aren't JSON too.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).option(
-        "pathGlobFilter", "*_1D.json").load(folder)
-    number = F.regexp_extract("path", r"([^/]*)_1D\.json$", 1).try_cast("bigint").alias("response_id")
     body = F.col("content").cast("string")
-    filled = files.select(number, flatten_payload(body)[0].alias("requested_symbol"), F.col("path").alias("source_path"),
-                          F.col("modificationTime").cast("timestamp_ntz").alias("received_at"), body.alias("body"))
-    # Spark lists empty files but never reads them; they arrive with the time of loading.
-    listed = spark.createDataFrame([(path,) for path in files.inputFiles()], "path string")
-    empty = listed.select(number, F.lit(None).cast("string").alias("requested_symbol"), F.col("path").alias("source_path"),
-                          F.localtimestamp().alias("received_at"), F.lit("").alias("body")).join(
-        filled.select("response_id"), "response_id", "left_anti")
-    return filled.unionByName(empty).withColumn("object_name", F.lit(object_name))
+    return read_files(spark, folder).select(
+        F.col("name").try_cast("bigint").alias("response_id"), F.lit(object_name).alias("object_name"),
+        flatten_payload(body)[0].alias("requested_symbol"), F.col("path").alias("source_path"),
+        F.col("modified").cast("timestamp_ntz").alias("received_at"), body.alias("body"))
 
 
 def load_saved_responses(spark: SparkSession, folder: str, table: str, object_name: str) -> DataFrame:

@@ -184,6 +184,12 @@ def test_archive_keeps_every_byte(spark, tmp_path):
     archive.write_payload_archive(responses, str(tmp_path / "archive"))
     read = archive.read_payload_archive(spark, str(tmp_path / "archive")).collect()
     assert sorted(map(tuple, read)) == [("", "a\nb\r\n"), ("X", "line\n\n"), ("x", "")]
+    assert (tmp_path / "archive/X/X_1D.json").read_bytes() == b"line\n\n"
+    later = [(5, "X", "new", 3), (6, "../é/%2F", "odd", 3), (7, "..", "dots", 3)]
+    archive.write_payload_archive(spark.createDataFrame(later, responses.schema), str(tmp_path / "archive"))
+    read = {r.symbol: r.body for r in archive.read_payload_archive(spark, str(tmp_path / "archive")).collect()}
+    assert read == {"": "a\nb\r\n", "X": "new", "x": "", "../é/%2F": "odd", "..": "dots"}
+    assert not [f for f in tmp_path.rglob("*") if f.is_file() and not f.name.endswith("_1D.json") and "archive" not in f.parts]
 
 
 def test_text_after_json_and_bad_elements(spark):
