@@ -15,13 +15,17 @@ from quotelake.operators import approx as AP
 from quotelake.operators import audit as AU
 from quotelake.operators import backtest as BT
 from quotelake.operators import bars as B
+from quotelake.operators import breaks as BK
 from quotelake.operators import features as FT
 from quotelake.operators import history as H
 from quotelake.operators import inventory as INV
+from quotelake.operators import joint as JM
 from quotelake.operators import landing as L
 from quotelake.operators import markov as M
+from quotelake.operators import overlaps as OV
 from quotelake.operators import peers as PE
 from quotelake.operators import quality as Q
+from quotelake.operators import regimes as RG
 from quotelake.operators import rollup as RU
 from quotelake.operators import runs as R
 from quotelake.plans import forecast, ingest, models, rollback, storage
@@ -441,6 +445,12 @@ def stamp_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.stamp_lineage(t.quote_responses, t.pipeline_objects, t.pipeline_runs)
 
 
+def overlapping_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of one object that were open at the same time, and the responses whose run is therefore uncertain."""
+    t = _tables(spark, tables_dir)
+    return OV.overlapping_runs(t.quote_responses, t.pipeline_objects, t.pipeline_runs)
+
+
 # Landing and promotion ------------------------------------------------------------
 
 def _candidates(t: Tables) -> DataFrame:
@@ -574,21 +584,21 @@ def daily_quote_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_bars_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The bars table kept current from the response stream, across a restart."""
     stream = ST.stream_bars(spark, tables_dir, new_work_dir(spark, "stream_bars"))
-    return stream.bars.read().select(*B.BAR_COLUMNS)
+    return stream.bars()
 
 
 def stream_transition_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Relative-move transition counts kept current from the response stream."""
     stream = ST.stream_bars(spark, tables_dir, new_work_dir(spark, "stream_counts"),
                             derive=("transition_counts",))
-    return stream.counts.read()
+    return stream.derived("transition_counts")
 
 
 def stream_trend_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trend features kept current from the response stream."""
     stream = ST.stream_bars(spark, tables_dir, new_work_dir(spark, "stream_features"),
                             derive=("trend_features",))
-    return stream.features.read().select(
+    return stream.derived("trend_features").select(
         "symbol", "date", "x", "olhc4", "ma_vol_14", "ma_olhc_14", "slope_olhc_14",
         "intercept_olhc_14", "phi_slope_olhc_14")
 
@@ -605,6 +615,17 @@ def stream_new_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
                                   t.pipeline_objects, t.pipeline_runs, t.hash_ledger, OBJECT_NAME)
 
 
+def overdue_runs_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs that were open for more than a day, reported while the event log streams in."""
+    return ST.overdue_runs_stream(spark, tables_dir, new_work_dir(spark, "overdue_runs"))
+
+
+def arrival_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bursts in which responses arrived per object, to find downloads that the run bookkeeping missed."""
+    t = _tables(spark, tables_dir)
+    return ST.arrival_sessions(spark, tables_dir, new_work_dir(spark, "arrivals"), t.pipeline_objects, t.pipeline_runs)
+
+
 # Rollups and audits ---------------------------------------------------------------
 
 def period_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -665,6 +686,21 @@ def peer_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return PE.peer_correlations(_bars(_tables(spark, tables_dir)))
 
 
+def market_regimes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each day of a symbol belongs to a wild phase rather than a calm one."""
+    return RG.market_regimes(_measured(_tables(spark, tables_dir)))
+
+
+def trend_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stretches of each symbol's history with one price trend each."""
+    return BK.trend_breaks(FT.with_bar_index(_measured(_tables(spark, tables_dir))))
+
+
+def joint_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of symbols that make large moves of their own on the same days."""
+    return JM.joint_moves(_bars(_tables(spark, tables_dir)))
+
+
 def range_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far each symbol's price will range on its next trading day, learned from the years before 2022."""
     return forecast.range_forecast(_measured(_tables(spark, tables_dir)), HOLDOUT_START,
@@ -674,7 +710,7 @@ def range_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rollback_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Withdraw what the runs since 2022 landed and promoted; return the bars that this removed or restored."""
     t = _tables(spark, tables_dir)
-    warehouse = rollback.Warehouse(spark, new_work_dir(spark, "rollback"))
-    warehouse.ledger.write(_promote(spark, tables_dir).ledger(), 0)
-    warehouse.landing.write(_landed(t), 0)
-    return warehouse.undo(t.pipeline_runs.where(F.col("started") >= F.lit(UNDO_SINCE).cast("timestamp_ntz")))
+    folder = new_work_dir(spark, "rollback")
+    storage.overwrite(_promote(spark, tables_dir).ledger(), f"{folder}/ledger")
+    storage.overwrite(_landed(t), f"{folder}/landing")
+    return rollback.Warehouse(spark, folder).undo(t.pipeline_runs.where(F.col("started") >= F.lit(UNDO_SINCE).cast("timestamp_ntz")))

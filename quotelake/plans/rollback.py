@@ -1,8 +1,7 @@
 """Undo faulty runs: withdraw what they landed and promoted, and restore the bars that it had replaced.
 
-Each table is a ``VersionedTable``. An undo writes the next version of the bars, then of the ledger and last
-of the landing table, from which the other two follow. A stopped undo can therefore be run again: as long as
-its landing version is missing, everything is computed once more from the same rows.
+An undo adds the withdrawn runs to a small table of their own, which the landing table and the ledger are read
+without; neither is rewritten. That is its last step, so a stopped undo can be run again.
 """
 
 from __future__ import annotations
@@ -11,15 +10,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.operators import bars as B
-from quotelake.plans.upsert import VALUE_COLUMNS, VersionedTable
+from quotelake.plans import storage
+from quotelake.plans.upsert import VALUE_COLUMNS
 
 
 class Warehouse:
-    """Landing table, hash ledger and bars under one folder."""
+    """Landing table (``landing``), hash ledger (``ledger``) and bars (``bars``) under one folder."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.landing, self.ledger, self.bars, self.changes = (
-            VersionedTable(spark, f"{folder.rstrip('/')}/{name}") for name in ("landing", "ledger", "bars", "changes"))
+        self.spark, self.folder = spark, folder.rstrip("/")
+
+    def _withdrawn(self) -> DataFrame:
+        return storage.read_table(self.spark, f"{self.folder}/withdrawn", "run bigint, batch int").select("run").distinct()
+
+    def landing(self) -> DataFrame:
+        """The landed payloads without those of withdrawn runs."""
+        rows = self.spark.read.parquet(f"{self.folder}/landing")
+        return rows.join(self._withdrawn(), F.col("_run_id") == F.col("run"), "left_anti")
+
+    def ledger(self) -> DataFrame:
+        """The promoted hashes without those of withdrawn runs, whose content thus counts as new again."""
+        rows = self.spark.read.parquet(f"{self.folder}/ledger")
+        return rows.join(self._withdrawn(), F.col("run_id") == F.col("run"), "left_anti")
+
+    def bars(self) -> DataFrame:
+        """The bars as the last undo left them."""
+        return self.spark.read.parquet(f"{self.folder}/bars")
 
     def undo(self, runs: DataFrame) -> DataFrame:
         """Withdraw everything that ``runs`` (column ``id``) brought in; return the bars that changed.
@@ -27,11 +43,9 @@ class Warehouse:
         ``change`` is ``removed`` if no other response carries the bar, else ``restored``, with the values that
         now hold. Bars whose values stay the same aren't listed. Undoing the same runs again changes nothing.
         """
-        version = self.landing.latest_version() + 1
-        before = version - 1
-        landing, ledger = self.landing.read(before), self.ledger.read(before)
-        gone = runs.select(F.col("id").alias("_run_id"), F.lit(True).alias("_gone")).distinct()
-        marked = landing.join(gone, "_run_id", "left").select(
+        undo = len(storage.committed_partitions(self.spark, f"{self.folder}/withdrawn", "batch"))
+        gone = runs.select(F.col("id").alias("run"), F.lit(True).alias("_gone")).distinct()
+        marked = self.landing().join(gone, F.col("_run_id") == F.col("run"), "left").select(
             F.col("landing_id").alias("response_id"), F.col("raw_data").alias("body"),
             F.coalesce("_gone", F.lit(False)).alias("gone"))
         latest = F.struct("response_id", -F.col("position"))
@@ -41,8 +55,9 @@ class Warehouse:
             "symbol IS NOT NULL AND date IS NOT NULL").groupBy("symbol", "date").agg(
             F.max_by(values, latest).alias("was"), F.max_by(values, F.when(~F.col("gone"), latest)).alias("now"))
         change = F.when(F.col("now").isNull(), "removed").when(~F.col("was").eqNullSafe(F.col("now")), "restored")
-        compared = self.changes.write(both.select("symbol", "date", change.alias("change"), "now"), version)
-        self.bars.write(compared.where("now IS NOT NULL").select("symbol", "date", "now.*"), version)
-        self.ledger.write(ledger.join(gone, ledger.run_id == gone["_run_id"], "left_anti"), version)
-        self.landing.write(landing.join(gone, "_run_id", "left_anti").select(*landing.columns), version)
+        changes = f"{self.folder}/changes"
+        storage.write_batch(both.select("symbol", "date", change.alias("change"), "now"), changes, undo)
+        compared = self.spark.read.parquet(f"{changes}/batch={undo}")
+        storage.overwrite(compared.where("now IS NOT NULL").select("symbol", "date", "now.*"), f"{self.folder}/bars")
+        storage.write_batch(gone.select("run"), f"{self.folder}/withdrawn", undo)
         return compared.where("change IS NOT NULL").select("symbol", "date", "change", "now.*")

@@ -68,3 +68,16 @@ def read(spark: SparkSession, path: str, schema=None) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(path)
+
+
+def write_batch(df: DataFrame, path: str, batch: int, partition_by: tuple[str, ...] = ()) -> None:
+    """Add a batch to the table at ``path``, as its partition ``batch``. Writing it again replaces only this batch."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(
+        f"{path}/batch={batch}")
+
+
+def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The table at ``path`` with all its partitions; one without rows if nothing was written yet."""
+    if not has_data(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)

@@ -1,15 +1,11 @@
 """Keyed bar tables merged from newly received responses.
 
-A bar table keeps, per ``(symbol, date)``, the row of the greatest
-``response_id`` (then the lowest position), so merges commute: arrival
-order and repeated merges do not change the result.
-
-Tables are versioned and bucketed by a hash of the symbol
-(``v=<n>/bucket=<b>``). A merge writes version ``n`` holding only the
-buckets its rows touch; a reader takes every bucket from its newest
-committed version. A stopped merge leaves earlier versions intact, a
-replay of version ``n`` rewrites the same rows, and the work of a merge is
-proportional to the buckets it touches, not to the whole table.
+A bar table keeps, per ``(symbol, date)``, the row of the greatest ``response_id`` (then the lowest position), so
+merges commute: arrival order and repeated merges do not change the result. Each batch of responses is therefore
+stored as an ordinary partition of its own, and nothing written earlier is touched. A batch that is written again
+after a stop replaces its own partition. Reading takes the latest row of each key.
+
+Within a batch, bars are split by a hash of their symbol (``part``), so that some symbols' bars can be read alone.
 """
 
 from __future__ import annotations
@@ -20,8 +16,11 @@ from pyspark.sql import functions as F
 from quotelake.operators import bars as B
 from quotelake.plans import storage
 
+KEYED_SCHEMA = ("symbol string, date timestamp_ntz, response_id bigint, position int, open decimal(13,4), "
+                "high decimal(13,4), low decimal(13,4), close decimal(13,4), volume bigint, batch int, part int")
 KEYED_COLUMNS = ("symbol", "date", "response_id", "position", "open", "high", "low", "close", "volume")
 VALUE_COLUMNS = ("open", "high", "low", "close", "volume")
+PARTS = 64
 
 
 def keyed_bars(cleansed: DataFrame) -> DataFrame:
@@ -32,102 +31,20 @@ def keyed_bars(cleansed: DataFrame) -> DataFrame:
             .select(*KEYED_COLUMNS))
 
 
-def merge_bars(current: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Merge keyed bars: a row is replaced only by one from a greater ``response_id``."""
-    return keyed_bars(current.select(*KEYED_COLUMNS).unionByName(incoming.select(*KEYED_COLUMNS)))
-
-
-BUCKETS = 64
-
-
-class BucketedTable:
-    """A table keyed by ``key`` stored as versions of hash buckets."""
-
-    def __init__(self, spark: SparkSession, path: str, key: str = "symbol", buckets: int = BUCKETS):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.key = key
-        self.buckets = buckets
-
-    def bucket_of(self) -> Column:
-        return F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int")
-
-    def versions(self) -> list[int]:
-        return sorted(int(v) for v in storage.committed_partitions(self.spark, self.path, "v"))
-
-    def layout(self, below: int | None = None) -> dict[int, int]:
-        """Bucket -> newest committed version holding it (versions below ``below`` only)."""
-        out: dict[int, int] = {}
-        for v in self.versions():
-            if below is not None and v >= below:
-                continue
-            for name in storage.list_children(self.spark, f"{self.path}/v={v}"):
-                if name.startswith("bucket="):
-                    out[int(name[len("bucket="):])] = v
-        return out
-
-    def read(self, below: int | None = None, buckets: set[int] | None = None) -> DataFrame | None:
-        """The current rows, optionally of some buckets only; None when nothing is committed."""
-        paths = [f"{self.path}/v={v}/bucket={b}" for b, v in sorted(self.layout(below).items())
-                 if buckets is None or b in buckets]
-        if not paths:
-            return None
-        return self.spark.read.parquet(*paths)
-
-    def touched(self, df: DataFrame) -> set[int]:
-        """Buckets holding rows of ``df``; at most ``buckets`` values reach the driver."""
-        return {r[0] for r in df.select(self.bucket_of()).distinct().collect()}
-
-    def write(self, df: DataFrame, version: int) -> None:
-        """Write version ``version`` holding the buckets of ``df``'s rows."""
-        # Rebalancing splits a large bucket over several tasks, so their number has no ceiling.
-        out = df.withColumn("bucket", self.bucket_of()).hint("rebalance", "bucket")
-        # A version folder is written whole; a static overwrite also leaves the
-        # commit marker that readers look for.
-        (out.write.mode("overwrite").option("partitionOverwriteMode", "static")
-         .partitionBy("bucket").parquet(f"{self.path}/v={version}"))
-
-
-def merge_into(table: BucketedTable, incoming: DataFrame, version: int) -> set[int]:
-    """Merge keyed bars into ``table`` as ``version``; return the buckets rewritten."""
-    touched = table.touched(incoming)
-    current = table.read(below=version, buckets=touched)
-    merged = incoming if current is None else merge_bars(current, incoming)
-    table.write(merged.select(*KEYED_COLUMNS), version)
-    return touched
-
-
-class VersionedTable:
-    """A table stored as numbered, fully written versions under one folder."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-
-    def versions(self) -> list[int]:
-        return sorted(int(v) for v in storage.committed_partitions(self.spark, self.path, "v"))
+def part_of(symbol: str = "symbol") -> Column:
+    return F.pmod(F.xxhash64(symbol), F.lit(PARTS)).cast("int")
 
-    def latest_version(self, below: int | None = None) -> int | None:
-        vs = [v for v in self.versions() if below is None or v < below]
-        return vs[-1] if vs else None
 
-    def read(self, version: int | None = None) -> DataFrame | None:
-        v = self.latest_version() if version is None else version
-        if v is None:
-            return None
-        return self.spark.read.parquet(f"{self.path}/v={v}")
+def merge_bars(cleansed: DataFrame, path: str, batch: int) -> None:
+    """Merge cleansed bars into the table at ``path`` as batch number ``batch``."""
+    # Rebalancing splits a large part over several tasks, so their number has no ceiling.
+    parts = keyed_bars(cleansed).withColumn("part", part_of()).hint("rebalance", "part")
+    storage.write_batch(parts, path, batch, ("part",))
 
-    def read_log(self, schema: str, below: int | None = None) -> DataFrame:
-        """The rows of all versions, for a table whose versions hold only what is new; ``v`` tells the version."""
-        paths = [f"{self.path}/v={v}" for v in self.versions() if below is None or v < below]
-        schema = f"{schema}, v int"
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
 
-    def write(self, df: DataFrame, version: int) -> DataFrame:
-        storage.overwrite(df, f"{self.path}/v={version}")
-        return self.read(version)
+def merged_bars(spark: SparkSession, path: str, where: str = "true") -> DataFrame:
+    """The table's current bars, optionally only from rows that meet ``where`` (on ``batch`` or ``part``)."""
+    return keyed_bars(storage.read_table(spark, path, KEYED_SCHEMA).where(where))
 
 
 def change_report(initial: DataFrame, final: DataFrame) -> DataFrame:
@@ -146,21 +63,14 @@ def change_report(initial: DataFrame, final: DataFrame) -> DataFrame:
 def upsert_daily_bars(cleansed_before: DataFrame, cleansed_after: DataFrame, table_path: str) -> DataFrame:
     """Write the initial bars table, merge the later responses into it and report each row's change.
 
-    Version 0 holds the bars of the earlier responses; version 1 rewrites
-    only the buckets the later responses touch. Merging the same responses
-    again yields the same rows. How many bars each change counts is written to
+    Merging the same responses again yields the same rows. How many bars each change counts is written to
     ``<table_path>_counts`` (``change``, ``bars``).
     """
     spark = cleansed_before.sparkSession
-    table = BucketedTable(spark, table_path)
-    if 0 not in table.versions():
-        table.write(keyed_bars(cleansed_before), 0)
-    initial = table.read(below=1)
-    if 1 not in table.versions():
-        merge_into(table, keyed_bars(cleansed_after), 1)
-    merged = table.read()
-    initial = initial.select(*B.BAR_COLUMNS) if initial is not None else merged.limit(0).select(*B.BAR_COLUMNS)
-    storage.overwrite(change_report(initial, merged.select(*B.BAR_COLUMNS)), f"{table_path}_changes")
+    merge_bars(cleansed_before, table_path, 0)
+    merge_bars(cleansed_after, table_path, 1)
+    storage.overwrite(change_report(merged_bars(spark, table_path, "batch = 0"), merged_bars(spark, table_path)),
+                      f"{table_path}_changes")
     report = spark.read.parquet(f"{table_path}_changes")
     storage.overwrite(report.groupBy("change").agg(F.count("*").alias("bars")), f"{table_path}_counts")
     return report

@@ -696,6 +696,48 @@ where n.response_id is null
 """)
 
 
+OVERLAPPING_RUNS_SQL = """
+with owned as (
+    select distinct lower(base_name) as object_key, pipeline_id from pipeline_objects where base_name is not null
+),
+opened as (
+    select object_key, id, started, coalesce(finished, timestamp '9999-01-01') as finished
+    from pipeline_runs join owned using (pipeline_id)
+    where started is not null and (finished is null or finished > started)
+),
+pairs as (
+    select a.object_key, a.id, b.id as other, greatest(a.started, b.started) as since, least(a.finished, b.finished) as until
+    from opened a join opened b on a.object_key = b.object_key and a.id <> b.id
+        and a.started < b.finished and b.started < a.finished
+)
+select object_key, id as run_id, count(distinct other) as overlaps, count(distinct response_id) as shared_responses
+from pairs p left join quote_responses r
+    on lower(r.object_name) = p.object_key and r.received_at >= p.since and r.received_at < p.until
+group by all
+"""
+
+OVERDUE_RUNS_SQL = f"""
+with runs as ({RUN_INTERVALS_SQL}), clock as (select max(ts) as now from run_events)
+select run_id, pipeline_id, started, finished, started + interval 24 hours as overdue_at
+from runs, clock where coalesce(finished, now) > started + interval 24 hours
+"""
+
+ARRIVAL_SESSIONS_SQL = f"""
+with stamped as ({STAMP_LINEAGE_SQL}),
+marked as (
+    select lower(object_name) as object_key, received_at, _run_id,
+           received_at > lag(received_at) over (partition by lower(object_name) order by received_at) + interval 6 hours as later
+    from quote_responses join stamped on landing_id = response_id
+),
+numbered as (
+    select *, count(*) filter (where later) over (partition by object_key order by received_at) as burst from marked
+)
+select object_key, min(received_at) as started, max(received_at) as ended, count(*) as responses,
+       count(*) filter (where _run_id is null) as without_run
+from numbered group by object_key, burst
+"""
+
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL by query name."""
     return {
@@ -752,4 +794,7 @@ def reference_sql() -> dict[str, str]:
         "trend_backtest": TREND_BACKTEST_SQL,
         "peer_correlations": PEER_CORRELATIONS_SQL,
         "rollback_runs": ROLLBACK_RUNS_SQL,
+        "overlapping_runs": OVERLAPPING_RUNS_SQL,
+        "overdue_runs_stream": OVERDUE_RUNS_SQL,
+        "arrival_sessions": ARRIVAL_SESSIONS_SQL,
     }

@@ -4,12 +4,8 @@ Every job reads its table as a file stream, runs until the available input
 is consumed (``availableNow``) and keeps its progress in a checkpoint, so a
 restart resumes after the last committed micro-batch.
 
-Micro-batches are merged into versioned tables (``v=<batch_id>``): batch
-``n`` reads the newest versions below ``n`` and writes version ``n``. A batch
-replayed after a stop rewrites the same version from the same inputs, so a
-restart neither loses nor doubles a batch. Bar tables are bucketed by
-symbol and a batch rewrites only the buckets it touches; derived tables
-are recomputed only for the symbols a batch touches.
+Every micro-batch writes partitions of its own, named by its number. A batch replayed after a stop overwrites
+them with the same rows, so a restart neither loses nor doubles a batch.
 """
 
 from __future__ import annotations
@@ -23,9 +19,10 @@ from quotelake.operators import bars as B
 from quotelake.operators import features as FT
 from quotelake.operators import landing as L
 from quotelake.operators import markov as M
+from quotelake.operators import overlaps as O
 from quotelake.operators import runs as R
-from quotelake.plans.upsert import BucketedTable, VersionedTable, keyed_bars, merge_into
 from quotelake.plans import storage
+from quotelake.plans.upsert import merge_bars, merged_bars, part_of
 from quotelake.session import checkpoint_root
 from quotelake.sources.tables import SCHEMAS, table_path
 
@@ -58,52 +55,41 @@ def run_until_consumed(stream: DataFrame, checkpoint: str,
     writer.start().awaitTermination()
 
 
-def _replace_keys(previous: DataFrame | None, fresh: DataFrame, touched: DataFrame, key: str) -> DataFrame:
-    """``previous`` without the touched keys, plus the freshly computed rows of those keys."""
-    if previous is None:
-        return fresh
-    kept = previous.join(touched, key, "left_anti")
-    return kept.unionByName(fresh.select(*previous.columns))
-
-
 class BarStream:
     """Bars merged from the response stream, with trend features and transition counts.
 
-    ``bars`` is keyed by ``(symbol, date)``; a row is replaced only by one
-    from a greater ``response_id``. After each merge the features and counts
-    of the symbols the batch touched are recomputed from their whole
-    history, because a late bar renumbers and refits every bar after it.
-    All three tables are bucketed by symbol, so a batch reads and rewrites
-    only the buckets of the symbols it carries.
+    Each micro-batch adds its bars as a partition. A late bar renumbers and refits every bar after it, so the
+    derived tables are computed anew from the merged bars, for those parts whose symbols the batch touches, and
+    these parts are overwritten. They follow from the bars alone: a replayed batch writes the same rows.
     """
 
+    DERIVED = {
+        "trend_features": lambda bars: FT.trend_features(bars),
+        "transition_counts": lambda bars: M.transition_counts(
+            M.label_states(FT.with_price_measures(bars), "relative_oc", M.RELATIVE_MOVE_STATES)),
+    }
+
     def __init__(self, spark: SparkSession, root: str, derive: tuple[str, ...] = ()):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.bars = BucketedTable(spark, f"{self.root}/bars")
-        self.features = BucketedTable(spark, f"{self.root}/trend_features")
-        self.counts = BucketedTable(spark, f"{self.root}/transition_counts")
         self.derive = derive
 
-    def _refresh(self, table: BucketedTable, fresh: DataFrame, touched_symbols: DataFrame,
-                 buckets: set[int], batch_id: int) -> None:
-        previous = table.read(below=batch_id, buckets=buckets)
-        table.write(_replace_keys(previous, fresh, touched_symbols, "symbol"), batch_id)
+    def bars(self, where: str = "true") -> DataFrame:
+        return merged_bars(self.spark, f"{self.root}/bars", where).select(*B.BAR_COLUMNS)
+
+    def derived(self, name: str) -> DataFrame:
+        """A derived table as the last batch left it."""
+        schema = self.DERIVED[name](self.bars()).schema
+        return storage.read_table(self.spark, f"{self.root}/{name}", schema)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        checkpoint_root(self.spark)
-        incoming = keyed_bars(B.cleansed_bars(batch.select("response_id", "body"))).checkpoint()
-        buckets = merge_into(self.bars, incoming, batch_id)
-        touched = incoming.select("symbol").distinct()
-        current = self.bars.read(below=batch_id + 1, buckets=buckets)
-        if current is not None and self.derive:
-            history = current.join(touched, "symbol", "left_semi").select(*B.BAR_COLUMNS)
-            if "trend_features" in self.derive:
-                self._refresh(self.features, FT.trend_features(history), touched, buckets, batch_id)
-            if "transition_counts" in self.derive:
-                states = M.label_states(FT.with_price_measures(history), "relative_oc",
-                                        M.RELATIVE_MOVE_STATES)
-                self._refresh(self.counts, M.transition_counts(states), touched, buckets, batch_id)
+        merge_bars(B.cleansed_bars(batch.select("response_id", "body")), f"{self.root}/bars", batch_id)
+        written = storage.list_children(self.spark, f"{self.root}/bars/batch={batch_id}")
+        parts = [name.removeprefix("part=") for name in written if name.startswith("part=")]
+        for name in self.derive if parts else ():
+            history = self.bars(f"part IN ({', '.join(parts)}) AND batch <= {batch_id}")
+            storage.overwrite(self.DERIVED[name](history).withColumn("part", part_of()).hint("rebalance", "part"),
+                              f"{self.root}/{name}", ("part",))
 
 
 def stream_bars(spark: SparkSession, tables_dir: str, root: str, derive: tuple[str, ...] = (),
@@ -128,24 +114,30 @@ class RunStream:
     the events from there gives the same runs as folding the whole log.
     """
 
-    EVENTS = "event_id bigint, pipeline_id bigint, action string, ts timestamp_ntz"
-    CHANGES = "run_id bigint, pipeline_id bigint, started timestamp_ntz, finished timestamp_ntz, gone boolean"
+    EVENTS = "event_id bigint, pipeline_id bigint, action string, ts timestamp_ntz, batch int"
+    CHANGES = "run_id bigint, pipeline_id bigint, started timestamp_ntz, finished timestamp_ntz, gone boolean, batch int"
 
     def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
         self.root = root.rstrip("/")
-        self.events = VersionedTable(spark, f"{self.root}/events")
-        self.changes = VersionedTable(spark, f"{self.root}/runs")
 
-    def runs(self, below: int | None = None) -> DataFrame:
+    def events(self) -> DataFrame:
+        return storage.read_table(self.spark, f"{self.root}/events", self.EVENTS)
+
+    def changes(self) -> DataFrame:
+        return storage.read_table(self.spark, f"{self.root}/runs", self.CHANGES)
+
+    def runs(self, where: str = "true") -> DataFrame:
         """The runs as the latest change of each left them."""
-        last = F.max_by(F.struct("pipeline_id", "started", "finished", "gone"), "v").alias("last")
-        return self.changes.read_log(self.CHANGES, below).groupBy("run_id").agg(last).where(
+        last = F.max_by(F.struct("pipeline_id", "started", "finished", "gone"), "batch").alias("last")
+        return self.changes().where(where).groupBy("run_id").agg(last).where(
             "NOT last.gone").select("run_id", "last.pipeline_id", "last.started", "last.finished")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         checkpoint_root(batch.sparkSession)
-        incoming = self.events.write(batch.select("event_id", "pipeline_id", "action", "ts"), batch_id)
-        known = self.runs(below=batch_id)
+        storage.write_batch(batch.select("event_id", "pipeline_id", "action", "ts"), f"{self.root}/events", batch_id)
+        incoming = self.events().where(F.col("batch") == batch_id)
+        known = self.runs(f"batch < {batch_id}")
         since = incoming.groupBy("pipeline_id").agg(F.min(F.struct("ts", F.lit(None).cast("bigint").alias("id"))).alias("since"))
         begun = known.join(since, "pipeline_id").where(F.col("started") < F.col("since.ts")).groupBy("pipeline_id").agg(
             F.max(F.struct(F.col("started").alias("ts"), F.col("run_id").alias("id"))).alias("begun"))
@@ -158,13 +150,87 @@ class RunStream:
             return rows.where(F.col(ts) >= earliest).join(since, "pipeline_id").where(
                 F.struct(F.col(ts).alias("ts"), F.col(key).alias("id")) >= F.col("since")).drop("since")
 
-        events = self.events.read_log(self.EVENTS, below=batch_id + 1).drop("v")
+        events = self.events().where(F.col("batch") <= batch_id).drop("batch")
         fresh = R.run_intervals(affected(events, "ts", "event_id"))
         old, new = (df.select("run_id", F.struct("pipeline_id", "started", "finished").alias(name))
                     for df, name in ((affected(known, "started", "run_id"), "old"), (fresh, "new")))
         changed = old.join(new, "run_id", "full").where(~F.col("old").eqNullSafe(F.col("new")))
-        self.changes.write(changed.select("run_id", F.coalesce("new", "old").alias("run"), F.col("new").isNull().alias("gone"))
-                           .select("run_id", "run.*", "gone"), batch_id)
+        storage.write_batch(changed.select("run_id", F.coalesce("new", "old").alias("run"), F.col("new").isNull().alias(
+            "gone")).select("run_id", "run.*", "gone"), f"{self.root}/runs", batch_id)
+
+
+class OverdueRuns(RunStream):
+    """Runs that stay open for too long, reported while the event log streams in.
+
+    The newest time in the log is its clock. A batch looks only at runs that it changed and at those whose limit
+    the clock has just passed, so a run is reported without an event of its own pipeline. Each batch writes the
+    reports that it changes; a late event can withdraw one.
+    """
+
+    REPORTS = "run_id bigint, pipeline_id bigint, started timestamp_ntz, finished timestamp_ntz, overdue boolean, batch int"
+
+    def __init__(self, spark: SparkSession, root: str, hours: int = 24):
+        super().__init__(spark, root)
+        self.limit = F.make_dt_interval(hours=F.lit(hours))
+
+    def reports(self, where: str = "true") -> DataFrame:
+        """The latest report on each run, withdrawn ones too."""
+        last = F.max_by(F.struct("pipeline_id", "started", "finished", "overdue"), "batch").alias("last")
+        return storage.read_table(self.spark, f"{self.root}/reports", self.REPORTS).where(where).groupBy("run_id").agg(
+            last).select("run_id", "last.*")
+
+    def overdue(self) -> DataFrame:
+        return self.reports().where("overdue").select(
+            "run_id", "pipeline_id", "started", "finished", (F.col("started") + self.limit).alias("overdue_at"))
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        super().process(batch, batch_id)
+        storage.write_batch(batch.agg(F.max("ts").alias("ts")), f"{self.root}/clock", batch_id)
+        clock = storage.read_table(self.spark, f"{self.root}/clock", "ts timestamp_ntz, batch int").where(f"batch <= {batch_id}")
+        now, before = (F.lit(clock.where(c).agg(F.max("ts")).first()[0]).cast("timestamp_ntz")
+                       for c in ("true", f"batch < {batch_id}"))
+        latest = self.changes().where(f"batch <= {batch_id}")
+        passed = (F.col("started") + self.limit).between(F.coalesce(before, F.col("started")), now)
+        touched = latest.where(passed | (F.col("batch") == batch_id)).select("run_id").distinct()
+        last = F.max_by(F.struct("pipeline_id", "started", "finished", "gone"), "batch").alias("last")
+        # A run's start never changes, so its earlier states are all found among the rows of touched runs.
+        state = latest.join(touched, "run_id", "left_semi").groupBy("run_id").agg(last).select(
+            "run_id", "last.pipeline_id", "last.started", "last.finished",
+            (~F.col("last.gone") & (F.coalesce("last.finished", now) > F.col("last.started") + self.limit)).alias("overdue"))
+        known = self.reports(f"batch < {batch_id}").select("run_id", "overdue", F.col("finished").alias("reported"))
+        fresh = state.join(known.withColumnRenamed("overdue", "was"), "run_id", "left").where(
+            F.when(F.coalesce("was", F.lit(False)), ~F.col("overdue") | ~F.col("finished").eqNullSafe(F.col("reported"))).otherwise(
+                F.col("overdue")))
+        storage.write_batch(fresh.select("run_id", "pipeline_id", "started", "finished", "overdue"), f"{self.root}/reports", batch_id)
+
+
+def overdue_runs_stream(spark: SparkSession, tables_dir: str, root: str, restarts: int = 1, trigger_bytes: str | None = None) -> DataFrame:
+    """Consume the event stream and return the runs that were open for more than a day."""
+    target = OverdueRuns(spark, root)
+    for _ in range(1 + restarts):
+        run_until_consumed(read_stream(spark, tables_dir, "run_events", trigger_bytes), f"{target.root}/_checkpoint",
+                           target.process)
+    return target.overdue()
+
+
+def arrival_sessions(spark: SparkSession, tables_dir: str, root: str, objects: DataFrame, runs: DataFrame,
+                     restarts: int = 1, trigger_bytes: str | None = None) -> DataFrame:
+    """Consume the response stream and return the bursts in which responses arrived.
+
+    Each micro-batch adds its sums over stretches of six hours as a partition. Bursts are read from the sums of all
+    batches, so a late response can extend a burst or join two.
+    """
+    path = f"{root.rstrip('/')}/arrivals"
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        stamped = R.stamp_lineage(batch, objects, runs).select(F.col("landing_id").alias("response_id"), "_run_id")
+        keyed = batch.select("response_id", F.lower("object_name").alias("object_key"), "received_at").join(stamped, "response_id")
+        storage.write_batch(O.arrivals(keyed), path, batch_id)
+
+    for _ in range(1 + restarts):
+        run_until_consumed(read_stream(spark, tables_dir, "quote_responses", trigger_bytes), f"{root.rstrip('/')}/_checkpoint", add)
+    return O.bursts(storage.read_table(spark, path, "object_key string, stretch bigint, started timestamp_ntz, "
+                                       "ended timestamp_ntz, responses bigint, without_run bigint, batch int"))
 
 
 def stream_run_intervals(spark: SparkSession, tables_dir: str, root: str, restarts: int = 1, trigger_bytes: str | None = None) -> DataFrame:

@@ -248,8 +248,9 @@ def test_upsert_ends_at_dedupe(spark, small):
 
 def test_merge_writes_its_counts(spark, tmp_path):
     from quotelake.plans.upsert import upsert_daily_bars
-    columns = "response_id long, position int, symbol string, date timestamp_ntz, open int, high int, low int, close int, volume int"
-    bars = lambda *rows: spark.createDataFrame([(i, 0, "A", datetime(2020, 1, d), v, v, v, v, v) for i, d, v in rows], columns)
+    columns = "response_id long, position int, symbol string, date timestamp_ntz, volume long"
+    prices = {c: F.col("volume").cast("decimal(13,4)") for c in ("open", "high", "low", "close")}
+    bars = lambda *rows: spark.createDataFrame([(i, 0, "A", datetime(2020, 1, d), v) for i, d, v in rows], columns).withColumns(prices)
     for _ in range(2):
         upsert_daily_bars(bars((1, 1, 1), (1, 2, 1), (1, 3, 1)), bars((2, 2, 5), (2, 3, 1), (2, 4, 1), (2, 5, 1)), str(tmp_path / "bars"))
         assert {r.change: r.bars for r in spark.read.parquet(str(tmp_path / "bars_counts")).collect()} == {

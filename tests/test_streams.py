@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 
 from quotelake import jobs
 from quotelake.operators import runs as R
-from quotelake.sources.tables import read_table
+from quotelake.sources.tables import SCHEMAS, read_table
 from quotelake.streaming import jobs as ST
 
 SLICES = 3
@@ -32,14 +32,14 @@ def test_bar_stream_resumes_over_late_files(spark, tiny, tmp_path):
     for i, part in enumerate(slices):
         part.coalesce(1).write.mode("append").parquet(f"{src}/quote_responses.parquet")
         stream = ST.stream_bars(spark, src, root, derive=("trend_features", "transition_counts"), restarts=0)
-        assert len(stream.bars.versions()) == i + 1
+        assert len(list((tmp_path / "stream" / "bars").glob("batch=*"))) == i + 1
     bars = jobs.dedupe_bars(spark, tiny)
-    assert _rows(stream.bars.read(), bars.columns) == _rows(bars, bars.columns)
+    assert _rows(stream.bars(), bars.columns) == _rows(bars, bars.columns)
     counts = jobs.transition_counts(spark, tiny)
-    assert _rows(stream.counts.read(), counts.columns) == _rows(counts, counts.columns)
+    assert _rows(stream.derived("transition_counts"), counts.columns) == _rows(counts, counts.columns)
     feats = jobs.trend_features(spark, tiny)
     cols = ["symbol", "date", "x", "olhc4", "ma_vol_14", "ma_olhc_14"]
-    assert _rows(stream.features.read(), cols) == _rows(feats, cols)
+    assert _rows(stream.derived("trend_features"), cols) == _rows(feats, cols)
 
 
 def test_run_stream_resumes_over_late_files(spark, tiny, tmp_path):
@@ -74,5 +74,38 @@ def test_each_event_batch_writes_only_the_runs_it_changes(spark, tmp_path):
             table.process(spark.createDataFrame(batch, schema), number)
         want = R.run_intervals(spark.createDataFrame(seen, schema))
         assert _rows(table.runs(), want.columns) == _rows(want, want.columns)
-    written = [table.changes.read(number).count() for number in range(len(batches))]
+    written = [table.changes().where(f"batch = {number}").count() for number in range(len(batches))]
     assert written[-2:] == [0, 1]
+
+
+def test_overdue_runs_are_reported_and_withdrawn(spark, tmp_path):
+    rnd = random.Random(6)
+    moment = lambda n: datetime(2022, 1, 1) + timedelta(hours=7 * n)
+    events = [(n, rnd.randrange(3), rnd.choice(["start", "finish", "note"]), moment(rnd.randrange(80))) for n in range(90)]
+    schema = "event_id long, pipeline_id long, action string, ts timestamp_ntz"
+    table, seen, days, reported = ST.OverdueRuns(spark, str(tmp_path / "runs")), [], timedelta(days=1), []
+    for number, at in enumerate(range(0, 90, 15)):
+        seen += events[at:at + 15]
+        for _ in range(2 if number == 2 else 1):
+            table.process(spark.createDataFrame(events[at:at + 15], schema), number)
+        now = max(e[3] for e in seen)
+        want = [(*r, r.started + days) for r in R.run_intervals(spark.createDataFrame(seen, schema)).collect()
+                if (r.finished or now) > r.started + days]
+        assert sorted(map(tuple, table.overdue().collect())) == sorted(want)
+        reported.append({r[0] for r in want})
+    assert any(a - b for a, b in zip(reported, reported[1:]))  # late events withdrew some
+
+
+def test_late_responses_join_bursts(spark, tmp_path):
+    at = lambda h: datetime(2022, 1, 1) + timedelta(hours=h)
+    src = str(tmp_path / "src")
+    objects = spark.createDataFrame([(1, 1, "Bars")], "id long, pipeline_id long, base_name string")
+    runs = spark.createDataFrame([(7, 1, at(0), at(2))], "id long, pipeline_id long, started timestamp_ntz, finished timestamp_ntz")
+    arrived = {0: (0, 1, 12), 10: (19,), 20: (6.5,)}
+    want = [{(0, 1, 2, 0), (12, 12, 1, 1)}, {(0, 1, 2, 0), (12, 12, 1, 1), (19, 19, 1, 1)}, {(0, 12, 4, 2), (19, 19, 1, 1)}]
+    for (first, hours), expected in zip(arrived.items(), want):
+        rows = [(first + k, "bars" if k else "BARS", "S", "", at(h), "") for k, h in enumerate(hours)]
+        spark.createDataFrame(rows, SCHEMAS["quote_responses"]).coalesce(1).write.mode("append").parquet(f"{src}/quote_responses.parquet")
+        got = ST.arrival_sessions(spark, src, str(tmp_path / "out"), objects, runs, restarts=0).collect()
+        found = {((r.started - at(0)).total_seconds() / 3600, (r.ended - at(0)).total_seconds() / 3600, r.responses, r.without_run) for r in got}
+        assert found == expected

@@ -61,16 +61,17 @@ def test_undone_runs_leave_nothing_behind_and_can_be_undone_again(spark, tmp_pat
     landed = [(1, body(("01/03/2022", 1), ("01/04/2022", 2)), at, "h1", 10),
               (2, body(("01/03/2022", 9), ("01/04/2022", 2), ("01/05/2022", 3)), at, "h2", 20)]
     house = Warehouse(spark, str(tmp_path))
-    house.landing.write(spark.createDataFrame(
-        landed, "landing_id long, raw_data string, _landing_timestamp timestamp_ntz, _hash string, _run_id long"), 0)
-    house.ledger.write(spark.createDataFrame(
-        [("h1", "o", 1, 10), ("h2", "o", 2, 20)], "hash string, base_object_name string, landing_id long, run_id long"), 0)
+    spark.createDataFrame(
+        landed, "landing_id long, raw_data string, _landing_timestamp timestamp_ntz, _hash string, _run_id long").write.parquet(
+        str(tmp_path / "landing"))
+    spark.createDataFrame([("h1", "o", 1, 10), ("h2", "o", 2, 20)], "hash string, base_object_name string, landing_id long, run_id long"
+                          ).write.parquet(str(tmp_path / "ledger"))
     runs = spark.createDataFrame([(20,)], "id long")
     for expected in ({(3, "restored", 1), (5, "removed", None)}, set()):
         assert {(r.date.day, r.change, r.close and int(r.close)) for r in house.undo(runs).collect()} == expected
-        assert [r.landing_id for r in house.landing.read().collect()] == [1]
-        assert [r.hash for r in house.ledger.read().collect()] == ["h1"]
-        assert {(r.date.day, int(r.close)) for r in house.bars.read().collect()} == {(3, 1), (4, 2)}
+        assert [r.landing_id for r in house.landing().collect()] == [1]
+        assert [r.hash for r in house.ledger().collect()] == ["h1"]
+        assert {(r.date.day, int(r.close)) for r in house.bars().collect()} == {(3, 1), (4, 2)}
 
 
 def test_a_stopped_backfill_goes_on_at_the_first_unfinished_range(spark, tmp_path):
