@@ -71,16 +71,18 @@ def remove_spread_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     stays null. Rows that share an id count as one document. A column already named ``into`` is replaced.
     """
     removed = spread_lines(docs, doc_id, text, site, least_sites).where(
-        ~F.col("doc_id").eqNullSafe(F.col("keeper"))).groupBy(F.col("doc_id").alias("_id")).agg(
-        F.collect_set("line").alias("_lines"), (F.min("keeper") == F.max("keeper")).alias("_one_keeper"))
-    joined = docs.drop(into).join(removed, F.col(doc_id).eqNullSafe(F.col("_id")), "left")
-    lines = F.split(F.col(text), "\n")
-    kept = F.filter(lines, lambda x: ~_counts(x) | ~F.array_contains("_lines", _line_hash(x)))
-    cleaned = joined.withColumn("_kept", F.when(F.col("_lines").isNotNull(), kept)).withColumn(
-        "_text", F.array_join("_kept", "\n"))
-    copy = F.col("_one_keeper") | F.array_contains("_lines", _all_lines_hash(_line_hashes(F.col(text))))
-    use = F.exists("_kept", _counts) | ~copy
-    return cleaned.select(
-        *[F.when(use, F.col("_text")).otherwise(F.col(text)).alias(text) if c == text else F.col(c)
-          for c in docs.columns if c != into],
-        F.when(use, F.size(lines) - F.size("_kept")).otherwise(0).alias(into))
+        ~F.col("doc_id").eqNullSafe(F.col("keeper"))).groupBy("doc_id").agg(
+        F.collect_set("line").alias("lines"), (F.min("keeper") == F.max("keeper")).alias("one_keeper"))
+    # The document is carried as one column, so its own columns may have any names.
+    columns = [c for c in docs.columns if c != into]
+    own = lambda c: F.col("doc").getField(c)
+    joined = docs.select(F.struct(*[docs[f"`{c}`"] for c in columns]).alias("doc")).join(
+        removed, own(doc_id).eqNullSafe(F.col("doc_id")), "left")
+    lines = F.split(own(text), "\n")
+    kept = F.filter(lines, lambda x: ~_counts(x) | ~F.array_contains("lines", _line_hash(x)))
+    cleaned = joined.withColumn("kept", F.when(F.col("lines").isNotNull(), kept)).withColumn(
+        "text", F.array_join("kept", "\n"))
+    copy = F.col("one_keeper") | F.array_contains("lines", _all_lines_hash(_line_hashes(own(text))))
+    use = F.exists("kept", _counts) | ~copy
+    return cleaned.select(*[F.when(use, F.col("text")).otherwise(own(c)).alias(c) if c == text else own(c).alias(c) for c in columns],
+                          F.when(use, F.size(lines) - F.size("kept")).otherwise(0).alias(into))

@@ -7,7 +7,6 @@ language is added only while it improves the likelihood by more than its penalty
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,7 +22,6 @@ OVERLAP = 3
 CHUNK_BYTES = 1 << 20
 UNKNOWN = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
 _GRAM_BYTES = bytes(b if b >= 0x80 or 0x61 <= b <= 0x7A else b + 32 if 0x41 <= b <= 0x5A else 32 for b in range(256))
 _PREDICTED = pa.struct([("lang", pa.string()), ("score", pa.float64()), ("languages", pa.list_(
     pa.struct([("lang", pa.string()), ("share", pa.float64())])))])
@@ -111,7 +109,7 @@ def identify_languages(docs: DataFrame, model: Mixture, text: str = "text", into
             rows = []
             for value in texts:
                 value = value.as_py() or b""
-                known = held.value.languages and _LETTER.search(value.decode())
+                known = held.value.languages and any(map(str.isalpha, value.decode()))
                 found = held.value.predict(value) if known else [(UNKNOWN, 0.0)]
                 rows.append({"lang": found[0][0], "score": min(1.0, found[0][1]),
                              "languages": [{"lang": a, "share": b} for a, b in found if known]})

@@ -172,11 +172,13 @@ def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
                          max_bits: int = MOST_BITS) -> DataFrame:
     """Keep one document of each near-duplicate group, that with the smallest id.
 
-    Rows that repeat an id count as one document. Rows without an id all stay.
+    Where several texts share that id, the least one by its hash stays. Rows without an id all stay.
     """
     kept = near_duplicate_groups(docs, doc_id, text, shingle_words, max_bits).where(
-        "doc_id = component_id").select(F.col("doc_id").alias("_kept")).distinct()
-    same = Window.partitionBy(doc_id).orderBy(doc_id)
-    named = docs.join(kept, F.col(doc_id) == F.col("_kept")).withColumn("_row", F.row_number().over(same)).where("_row = 1")
+        "doc_id = component_id").select(F.col("doc_id").alias("kept")).distinct()
+    own = lambda c: F.col("doc").getField(c)
+    rows = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("doc"))
+    same = Window.partitionBy("kept").orderBy(F.xxhash64(own(text)), own(text), F.xxhash64("doc"))
+    named = rows.join(kept, own(doc_id) == F.col("kept")).withColumn("row", F.row_number().over(same)).where("row = 1")
     # Rows without an id stay out of the join and the window, which would gather them in one task.
-    return named.select(*docs.columns).union(docs.where(F.col(doc_id).isNull()))
+    return named.select("doc.*").union(docs.where(F.col(doc_id).isNull()))

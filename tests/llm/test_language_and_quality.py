@@ -20,7 +20,7 @@ def test_languages(spark):
                                                            "doc_id long, text string, lang string"))
     assert model.languages == list(WORDS)
     mixed = sentence("aa", 60, rnd) + " " + sentence("bb", 30, rnd)
-    odd = [(-1, None, None), (-2, "", None), (-3, "12 + 3 = ?", None), (-4, mixed, None), (-5, sentence("cc", 400_000, rnd), None)]
+    odd = [(-1, None, None), (-2, "", None), (-3, "12 + 3 = ? ½ ² ① Ⅷ", None), (-4, mixed, None), (-5, sentence("cc", 400_000, rnd), None)]
     docs = spark.createDataFrame(rows[180:] + odd, "doc_id long, text string, language string")
     got = [(r.doc_id, r.language) for r in language.identify_languages(docs, model).collect()]
     right = [found.lang == row[2] for (key, found), row in zip(got, rows[180:]) if key >= 0]

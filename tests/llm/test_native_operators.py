@@ -7,7 +7,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from quotelake.llm import boilerplate, licenses, mixture, secrets
+from quotelake.llm import boilerplate, licenses, mixture, secrets, simhash
 
 DOCS = "doc_id long, text string, source string"
 
@@ -86,3 +86,25 @@ def test_secrets(spark):
         random_found[row.doc_id] = any(s.kind == secrets.RANDOM for s in row.secrets)
     assert sum(random_found[i] for i in range(9, 39)) >= 27
     assert sum(random_found[i] for i in range(39, 69)) <= 3
+
+
+def test_any_other_columns(spark):
+    rows = [(k, f"Own text {k}\nA line on all of the sites", f"s{k % 6}") for k in range(12)]
+    docs = spark.createDataFrame(rows, DOCS)
+    names = ["_id", "id", "lines", "doc", "kept", "key", "copies", "chances", "_source", "draws", "order", "rate", "a.b", "one_keeper"]
+    clash = docs.withColumns({name: F.lit(name) for name in names})
+    for result, added in ((boilerplate.remove_spread_lines(clash), "lines_removed"),
+                          (mixture.mix_sources(clash, mixture.target_rates(clash, size=3.0)), "copy"),
+                          (simhash.drop_near_duplicates(clash), None)):
+        assert result.columns == clash.columns + [added] * bool(added)
+        found = result.collect()
+        assert found and all(r[name] == name for r in found for name in names)
+
+
+def test_high_rates(spark):
+    docs = spark.createDataFrame([(k, "t", "big" if k else "small") for k in range(40)], DOCS)
+    rates = spark.createDataFrame([("big", 400.0), ("small", 1_000_000.0)], "source string, rate double")
+    count = {r.doc_id: r["count"] for r in mixture.mix_sources(docs, rates).groupBy("doc_id").count().collect()}
+    assert abs(count.pop(0) - 1_000_000) < 5_000
+    mean = sum(count.values()) / 39
+    assert abs(mean - 400) < 5 * 20 / math.sqrt(39) and 100 < sum((n - mean)**2 for n in count.values()) / 38 < 1000
