@@ -1,23 +1,29 @@
 """Web archives in WARC 1.1 without repeated payloads.
 
 Narrow headers are shuffled by payload digest to find the first page of each payload; the
-others become revisit records that refer to it. Archives are written by Spark's text writer
-and read back by their length headers, so a payload may hold anything.
+others become revisit records that refer to it. Every record is a gzip member of its own, so tools can
+seek to single records. Records are read back by their length headers, so a payload may hold anything.
 """
 
 from __future__ import annotations
 
 import gzip
 import io
+import uuid
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, WriterCommitMessage
 
 from quotelake.session import checkpoint_root
 
 LEAST_REVISIT_BYTES = 100
+#: A file ends with the record that takes it beyond so many bytes, since a task reads a file as a whole.
+FILE_BYTES = 128_000_000
 #: Payload bytes that the reader hands on at once.
 BATCH_BYTES = 8_000_000
 _RECORD = pa.schema([("record_id", pa.string()), ("record_type", pa.string()), ("refers_to", pa.string()),
@@ -47,11 +53,56 @@ def _record_id(page_id: Column) -> Column:
     return F.concat(F.lit("<urn:page:"), page_id.cast("string"), F.lit(">"))
 
 
+@dataclass
+class Written(WriterCommitMessage):
+    names: list[str]
+
+
+class ArchiveWriter(DataSourceArrowWriter):
+    """Files are written under hidden names and shown once all tasks are done."""
+
+    def __init__(self, address: str):
+        self.address = address
+
+    def write(self, iterator: Iterator[pa.RecordBatch]) -> Written:
+        system, top = fs.FileSystem.from_uri(self.address)
+        names, file = [], None
+        for batch in iterator:
+            for record in batch.column(0):
+                if file is None:
+                    names.append(f"{uuid.uuid4().hex}.warc.gz")
+                    system.create_dir(top, recursive=True)
+                    file = system.open_output_stream(f"{top}/.{names[-1]}", compression=None)
+                file.write(gzip.compress(record.as_py(), mtime=0))
+                if file.tell() > FILE_BYTES:
+                    file.close()
+                    file = None
+        if file is not None:
+            file.close()
+        return Written(names)
+
+    def commit(self, messages: list[Written | None]) -> None:
+        system, top = fs.FileSystem.from_uri(self.address)
+        system.create_dir(top, recursive=True)
+        for name in (n for m in messages if m for n in m.names):
+            system.move(f"{top}/.{name}", f"{top}/{name}")
+
+
+class ArchiveFiles(DataSource):
+    """A sink for whole WARC records (record binary)."""
+
+    @classmethod
+    def name(cls) -> str:
+        return "warc_files"
+
+    def writer(self, schema, overwrite: bool) -> DataSourceArrowWriter:
+        return ArchiveWriter(self.options["path"])
+
+
 def write_archive(records: DataFrame, path: str) -> None:
     """Write one WARC record for each row of (page_id, url, payload, payload_digest, refers_to) under ``path``.
 
-    Rows with ``refers_to`` become revisit records without a payload. Files are gzip-compressed as a
-    whole; a null url leaves out the target header.
+    Rows with ``refers_to`` become revisit records without a payload. A null url leaves out the target header.
     """
     revisit = F.col("refers_to").isNotNull()
     body = F.when(revisit, "").otherwise(F.col("payload"))
@@ -68,8 +119,9 @@ def write_archive(records: DataFrame, path: str) -> None:
         F.when(revisit, "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"),
         F.lit("Content-Type: application/http; msgtype=response"),
         line("Content-Length", (F.octet_length(body) + len(http)).cast("string")))
-    records.select(F.concat(header, F.lit("\r\n\r\n" + http), body, F.lit("\r\n")).alias("value")).write.option(
-        "lineSep", "\r\n").option("compression", "gzip").text(path)
+    records.sparkSession.dataSource.register(ArchiveFiles)
+    records.select(F.concat(header, F.lit("\r\n\r\n" + http), body, F.lit("\r\n\r\n")).cast("binary").alias("record")).write.format(
+        ArchiveFiles.name()).mode("append").save(path)
 
 
 def parse_records(file: io.BufferedIOBase) -> Iterator[dict]:
