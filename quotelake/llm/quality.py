@@ -1,7 +1,7 @@
 """Document quality by co-training two views: what a text looks like, and what is known about its page.
 
-Each view learns from the labelled documents. Over several rounds it labels those unlabelled
-documents that it is sure of, for the other view to learn from. Both are then calibrated on
+Each view learns from the labelled documents. Over several rounds it looks through all other
+documents for those that it is sure of, for the other view to learn from. Both are then calibrated on
 labelled documents kept aside, and their evidence is added up.
 """
 
@@ -9,34 +9,42 @@ from __future__ import annotations
 
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-#: At most so many labelled and so many unlabelled documents are used for fitting.
+from quotelake.session import new_work_dir
+
+#: At most so many labelled documents are used for fitting.
 FIT_DOCUMENTS = 20_000
 ROUNDS = 4
 SURE = 0.97
-PER_ROUND = 0.1
+#: In each round a view teaches the other by so many documents that it is sure of.
+TAUGHT_DOCUMENTS = 1_000
 #: Only documents that are very likely bad are rejected.
 KEEP_SCORE = 0.1
 METADATA = ("source", "lang", "n_chars")
 METADATA_BUCKETS = 128
+#: Words and pairs of neighbouring words are counted in so many buckets.
+WORD_BITS = 7
 
 #: Kinds of bytes whose neighbourhoods describe a text's look.
 _KINDS = ("abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", " \t", "\n\r", ".", ",;:", "!?",
           "'\"()", "-/_", "|<>{}[]\\=+")
 _KIND = bytes(next((i for i, own in enumerate(_KINDS) if chr(b) in own), 12 if b >= 0x80 else 11) for b in range(256))
 _N = len(_KINDS) + 2
+CONTENT_FEATURES = _N * _N + (1 << WORD_BITS) + 7
 CHUNK_BYTES = 1 << 20
 
 
 def content_features(text: bytes) -> np.ndarray:
-    """Shares of neighbouring character kinds, and how words and lines repeat."""
+    """Shares of neighbouring character kinds, of words and pairs of words, and how words and lines repeat."""
     kinds = np.frombuffer(text.translate(_KIND), np.uint8)
     pairs = np.zeros(_N * _N)
     for at in range(0, len(kinds) - 1, CHUNK_BYTES):
@@ -47,7 +55,10 @@ def content_features(text: bytes) -> np.ndarray:
     counts = Counter(words)
     again = sum(map(bytes.__eq__, words[1:], words))
     lines = text.count(b"\n") + 1
-    return np.concatenate([np.sqrt(pairs / max(1, len(kinds))), [
+    own = np.fromiter(map(zlib.crc32, words), np.uint32, len(words))
+    grams = np.concatenate([own, own[:-1] * np.uint32(31) ^ own[1:]]) * np.uint32(2654435761)
+    grams = np.bincount(grams >> np.uint32(32 - WORD_BITS), minlength=1 << WORD_BITS)
+    return np.concatenate([np.sqrt(pairs / max(1, len(kinds))), np.sqrt(grams / (2 * n)), [
         np.log1p(n) / 10, len(counts) / n, max(counts.values(), default=0) / n, again / n,
         len(text) / n / 10, np.log1p(n / lines) / 5, 1.0]]).astype(np.float32)
 
@@ -98,27 +109,28 @@ class QualityModel:
         return _sigmoid(a), _sigmoid(b), _sigmoid(a + b - self.prior)
 
 
-def co_train(content: np.ndarray, metadata: np.ndarray, quality: np.ndarray, rounds: int = ROUNDS) -> QualityModel:
-    """Fit both views; ``quality`` is 1, 0 or, for unlabelled documents, NaN. Every fourth labelled one calibrates."""
-    labelled = np.flatnonzero(~np.isnan(quality))
-    aside, known = labelled[::4], np.setdiff1d(labelled, labelled[::4])
-    views = (content, metadata)
-    if len(np.unique(quality[known])) < 2 or len(np.unique(quality[aside])) < 2:
-        share = (np.nansum(quality) + 1) / (len(labelled) + 2)
+#: For each view the documents that the other one is sure of: (content, metadata, quality).
+Taught = list[tuple[np.ndarray, np.ndarray, np.ndarray]]
+
+
+def co_train(content: np.ndarray, metadata: np.ndarray, quality: np.ndarray,
+             find_sure: Callable[[tuple[np.ndarray, np.ndarray], float], Taught], rounds: int = ROUNDS) -> QualityModel:
+    """Fit both views on labelled documents and those that ``find_sure`` finds; every fourth labelled one calibrates.
+
+    ``find_sure`` takes the weights of both views and the share of good documents.
+    """
+    aside = np.arange(len(quality)) % 4 == 0
+    if len(np.unique(quality[~aside])) < 2 or len(np.unique(quality[aside])) < 2:
+        share = (quality.sum() + 1) / (len(quality) + 2)
         flat = np.array([0.0, _logit(share)])
         return QualityModel(np.zeros(content.shape[1]), np.zeros(metadata.shape[1]), (flat, flat), _logit(share))
-    taught = [np.where(np.isin(np.arange(len(quality)), known), quality, np.nan) for _ in views]
-    pool = np.flatnonzero(np.isnan(quality))
-    for turn in range(rounds + 1):
-        weights = [fit_logistic(x[own], y[own]) for x, y in zip(views, taught) for own in [~np.isnan(y)]]
-        if turn == rounds:
-            break
-        for view, other in ((0, 1), (1, 0)):
-            good = _sigmoid(views[view][pool] @ weights[view])
-            for label, sure in ((1, good), (0, 1 - good)):
-                best = np.argsort(-sure, kind="stable")[:int(PER_ROUND * len(pool) * np.mean(quality[known] == label))]
-                taught[other][pool[best[sure[best] >= SURE]]] = label
-    calibration = tuple(fit_logistic(np.stack([x[aside] @ w, np.ones(len(aside))], 1), quality[aside], 0.01)
+    views, known = (content, metadata), quality[~aside]
+    weights = tuple(fit_logistic(x[~aside], known) for x in views)
+    for _ in range(rounds):
+        taught = find_sure(weights, float(known.mean()))
+        weights = tuple(fit_logistic(np.concatenate([x[~aside], more[k]]), np.concatenate([known, more[2]]))
+                        for k, (x, more) in enumerate(zip(views, taught)))
+    calibration = tuple(fit_logistic(np.stack([x[aside] @ w, np.ones(aside.sum())], 1), quality[aside], 0.01)
                         for x, w in zip(views, weights))
     return QualityModel(*weights, calibration, _logit(np.mean(quality[aside])))
 
@@ -129,36 +141,78 @@ def _features(table: pa.Table | pa.RecordBatch, names: tuple[str, ...]) -> tuple
             np.array([metadata_features(r) for r in rows]).reshape(len(rows), METADATA_BUCKETS))
 
 
+def _arrays(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Both views' features of stored rows."""
+    return tuple(np.frombuffer(b"".join(rows.column(name).to_pylist()), kind).reshape(len(rows), width).astype(np.float32)
+                 for name, kind, width in (("content", np.float16, CONTENT_FEATURES), ("metadata", np.uint8, METADATA_BUCKETS)))
+
+
+def sure_documents(stored: DataFrame, weights: tuple[np.ndarray, np.ndarray], share: float,
+                   most: int = TAUGHT_DOCUMENTS) -> Taught:
+    """Up to ``most`` documents for each view that the other one is sure of, good and bad ones by their ``share``.
+
+    All rows of ``stored`` are scored. Those with the same metadata take turns, so rare kinds of pages are
+    among the documents chosen however few they are.
+    """
+    quota = {1: max(1, round(most * share)), 0: max(1, round(most * (1 - share)))}
+    held = stored.sparkSession.sparkContext.broadcast(weights)
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for view, (x, w) in enumerate(zip(_arrays(batch), held.value)):
+                good = _sigmoid(x @ w)
+                sure = np.flatnonzero((good >= SURE) | (good <= 1 - SURE))
+                yield pa.record_batch({
+                    "own_id": batch.column("own_id").take(pa.array(sure)), "draw": batch.column("draw").take(pa.array(sure)),
+                    "view": np.full(len(sure), 1 - view, np.int32), "label": (good[sure] > 0.5).astype(np.int32),
+                    "kind": pa.array([zlib.crc32(batch.column("metadata")[k].as_py()) for k in sure.tolist()], pa.int64())})
+
+    limit = F.when(F.col("label") == 1, quota[1]).otherwise(quota[0])
+    sure = stored.mapInArrow(find, "own_id string, draw bigint, view int, label int, kind bigint").distinct()
+    turn = Window.partitionBy("view", "label", "kind").orderBy("draw", "own_id")
+    rank = Window.partitionBy("view", "label").orderBy("turn", "draw", "own_id")
+    chosen = sure.withColumn("turn", F.row_number().over(turn)).where(F.col("turn") <= max(quota.values())).withColumn(
+        "rank", F.row_number().over(rank)).where(F.col("rank") <= max(quota.values())).where(F.col("rank") <= limit)
+    # At most 2 * most rows.
+    found = stored.join(F.broadcast(chosen.select("own_id", "view", "label")), "own_id").groupBy("own_id", "view", "label").agg(
+        F.min(F.struct("content", "metadata")).alias("own")).select("own_id", "view", "label", "own.*").toArrow().sort_by("own_id")
+    return [(*_arrays(own), own["label"].to_numpy().astype(float))
+            for view in (0, 1) for own in [found.filter(pa.compute.equal(found["view"], view))]]
+
+
 def learn_quality(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text",
                   label: str = "quality", metadata: tuple[str, ...] = METADATA,
                   fit_documents: int = FIT_DOCUMENTS) -> QualityModel:
-    """Fit the classifier on at most ``fit_documents`` labelled and as many unlabelled documents, chosen by hash.
+    """Fit the classifier on at most ``fit_documents`` labelled documents, chosen by hash, and on all others.
 
-    Rows that share an id count as one document.
+    The features of every document are stored once; each round reads them all. Rows that share an id count as one
+    document, documents without one are left out.
     """
-    known = labels.where(F.col(label).isin(0, 1)).groupBy(F.col(doc_id).alias("own_id")).agg(
-        F.max(label).cast("double").alias("own_quality"))
-    ids = docs.select(F.col(doc_id).alias("own_id")).where("own_id is not null").distinct().join(known, "own_id", "left")
-    n = {r.known: r["count"] for r in ids.groupBy(F.col("own_quality").isNotNull().alias("known")).count().collect()}
-    draw = F.pmod(F.xxhash64("own_id", F.lit("fit")), F.lit(1 << 30)) / float(1 << 30)
-    share = lambda own: min(1.0, fit_documents / max(1, n.get(own, 0)))
-    chosen = ids.where(draw < F.when(F.col("own_quality").isNotNull(), share(True)).otherwise(share(False)))
+    spark = docs.sparkSession
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             content, page = _features(batch, metadata)
-            yield pa.record_batch({"id": batch.column("own_id").cast(pa.string()), "quality": batch.column("own_quality"),
-                                   "content": list(content), "metadata": list(page)})
-
-    # About 2 * fit_documents rows of an id and a number.
-    rows = docs.select(F.col(doc_id).alias("own_id"), F.col(text).cast("binary").alias("text"), *metadata).join(
-        F.broadcast(chosen), "own_id").mapInArrow(
-        features, "id string, quality double, content array<float>, metadata array<float>").groupBy("id", "quality").agg(
-        F.min(F.struct("content", "metadata")).alias("own")).select("id", "quality", "own.*").toArrow().sort_by("id")
-    if not len(rows):
-        return co_train(np.zeros((0, _N * _N + 7)), np.zeros((0, METADATA_BUCKETS)), np.zeros(0))
-    view = lambda name: rows[name].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
-    return co_train(view("content"), view("metadata"), rows["quality"].to_numpy(zero_copy_only=False))
+            yield pa.record_batch({"own_id": batch.column("own_id"), "draw": batch.column("draw"),
+                                   "content": pa.array([x.tobytes() for x in content.astype(np.float16)], pa.binary()),
+                                   "metadata": pa.array([x.tobytes() for x in page.astype(np.uint8)], pa.binary())})
+
+    path = new_work_dir(spark, "quality")
+    docs.where(F.col(doc_id).isNotNull()).select(
+        F.col(doc_id).cast("string").alias("own_id"), F.xxhash64(F.col(doc_id), F.lit("fit")).alias("draw"),
+        F.col(text).cast("binary").alias("text"), *metadata).mapInArrow(
+        features, "own_id string, draw bigint, content binary, metadata binary").write.parquet(path)
+    stored = spark.read.parquet(path)
+
+    known = labels.where(F.col(label).isin(0, 1)).groupBy(F.col(doc_id).cast("string").alias("own_id")).agg(
+        F.max(label).cast("double").alias("own_quality"), F.first(F.xxhash64(F.col(doc_id), F.lit("fit"))).alias("own_draw"))
+    share = min(1.0, fit_documents / max(1, known.count()))
+    chosen = F.broadcast(known.where(F.pmod("own_draw", F.lit(1 << 30)) < share * (1 << 30)).drop("own_draw"))
+    # About fit_documents rows of an id and a number.
+    rows = stored.join(chosen, "own_id").groupBy("own_id", "own_quality").agg(
+        F.min(F.struct("content", "metadata")).alias("own")).select("own_id", "own_quality", "own.*").toArrow().sort_by("own_id")
+    others = stored.join(chosen, "own_id", "left_anti")
+    return co_train(*_arrays(rows), rows["own_quality"].to_numpy(), lambda weights, good: sure_documents(others, weights, good))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, text: str = "text", metadata: tuple[str, ...] = METADATA,

@@ -53,3 +53,27 @@ def test_quality(spark):
     untaught = quality.score_quality(docs, quality.learn_quality(docs, labels.limit(0)))
     assert {round(r.quality_scores.score, 6) for r in untaught.collect()} == {0.5}
     assert quality.score_quality(docs.limit(0), quality.learn_quality(docs.limit(0), labels)).count() == 0
+
+
+def test_every_kind_of_page_teaches(spark):
+    rnd = random.Random(3)
+    text = lambda good: (sentence("aa", 40, rnd) + ".") if good else sentence("aa", 40, rnd).upper().replace(" ", "!! ")
+    rows = [(i, text(i % 2), "aa", "any", 200) for i in range(3000)] + [(5000 + i, text(0), "aa", "rare", 200) for i in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(200)], "doc_id long, quality int")
+    chosen = []
+    original = quality.sure_documents
+
+    def watched(*given):
+        chosen.append(original(*given, most=20))
+        return chosen[-1]
+
+    quality.sure_documents = watched
+    try:
+        quality.learn_quality(docs, labels)
+    finally:
+        quality.sure_documents = original
+    rare = quality.metadata_features({"source": "rare", "lang": "aa", "n_chars": 200})
+    assert len(chosen) == quality.ROUNDS
+    content, metadata, label = chosen[0][1]  # what the content view teaches the other
+    assert len(label) == 20 and any((row == rare).all() for row in metadata[label == 0])
