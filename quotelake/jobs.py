@@ -16,10 +16,12 @@ from quotelake.operators import audit as AU
 from quotelake.operators import backtest as BT
 from quotelake.operators import bars as B
 from quotelake.operators import breaks as BK
+from quotelake.operators import dependence as DP
 from quotelake.operators import features as FT
 from quotelake.operators import history as H
 from quotelake.operators import inventory as INV
 from quotelake.operators import joint as JM
+from quotelake.operators import known as KN
 from quotelake.operators import landing as L
 from quotelake.operators import markov as M
 from quotelake.operators import overlaps as OV
@@ -28,7 +30,8 @@ from quotelake.operators import quality as Q
 from quotelake.operators import regimes as RG
 from quotelake.operators import rollup as RU
 from quotelake.operators import runs as R
-from quotelake.plans import forecast, ingest, models, rollback, storage
+from quotelake.operators import sectors as SE
+from quotelake.plans import compaction, forecast, ingest, models, rehash, rollback, storage
 from quotelake.plans import promotion as P
 from quotelake.plans import refresh as RF
 from quotelake.plans import upsert as U
@@ -714,3 +717,34 @@ def rollback_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     storage.overwrite(_promote(spark, tables_dir).ledger(), f"{folder}/ledger")
     storage.overwrite(_landed(t), f"{folder}/landing")
     return rollback.Warehouse(spark, folder).undo(t.pipeline_runs.where(F.col("started") >= F.lit(UNDO_SINCE).cast("timestamp_ntz")))
+
+
+def features_as_first_known(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each bar's trend as it could be known when the bar first landed, beside today's."""
+    return KN.features_as_first_known(_cleansed(_tables(spark, tables_dir)))
+
+
+def sector_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A daily index per sector of the constituent lists."""
+    t = _tables(spark, tables_dir)
+    return SE.sector_index(_bars(t), t.constituent_files)
+
+
+def markov_dependence_test(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For which symbols the next relative-move state depends on the current one."""
+    return DP.markov_dependence_test(transition_counts(spark, tables_dir))
+
+
+# Upkeep of the landing data and the ledger -------------------------------------------
+
+def compact_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive the responses that no current bar comes from; return what each response is used for."""
+    return compaction.CompactedLanding(spark, new_work_dir(spark, "compaction")).write(
+        _tables(spark, tables_dir).quote_responses)
+
+
+def rehash_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Move the ledger to SHA-256 hashes, so that no payload is promoted a second time."""
+    t = _tables(spark, tables_dir)
+    return rehash.rehash_ledger(t.hash_ledger, t.quote_responses, _object_landed(t), OBJECT_NAME,
+                                new_work_dir(spark, "rehash"))

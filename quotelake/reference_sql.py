@@ -593,8 +593,9 @@ select n.object_name,
 from names n
 """
 
-BAR_VERSIONS_SQL = _with(CLEANSED_BARS_CTE, """
-, per_response as (
+# The values of each bar from one response to the next that changed them.
+BAR_VERSIONS_CTE = CLEANSED_BARS_CTE + """,
+per_response as (
     select * from (
         select *, row_number() over (partition by symbol, date, response_id order by position) as rn
         from typed_bars where symbol is not null and date is not null)
@@ -604,10 +605,67 @@ compared as (
     select *, row_number() over w = 1 or (open, high, low, close, volume) is distinct from
               (lag(open) over w, lag(high) over w, lag(low) over w, lag(close) over w, lag(volume) over w) as begins
     from per_response window w as (partition by symbol, date order by response_id)
+),
+versions as (
+    select symbol, date, row_number() over w as version, open, high, low, close, volume,
+           response_id as from_response_id, lead(response_id) over w as to_response_id
+    from compared where begins window w as (partition by symbol, date order by response_id)
+)"""
+
+BAR_VERSIONS_SQL = _with(BAR_VERSIONS_CTE, "select * from versions")
+
+FEATURES_AS_FIRST_KNOWN_SQL = _with(BAR_VERSIONS_CTE, """
+, moments as (
+    select symbol, date, from_response_id as first_response_id, 'then' as moment, from_response_id as until
+    from versions where version = 1
+    union all
+    select symbol, date, from_response_id, 'now', 9223372036854775807 from versions where version = 1
+),
+frames as (
+    select m.*, cast(cast((v.open + v.high + v.low + v.close) * 0.25 as decimal(17,6)) as double) as y, v.volume,
+           row_number() over (partition by m.symbol, m.date, m.moment order by v.date desc) as back
+    from moments m join versions v on v.symbol = m.symbol and v.date <= m.date and v.from_response_id <= m.until
+                                  and (v.to_response_id is null or v.to_response_id > m.until)
+    qualify back <= 14
+),
+trends as (
+    select symbol, date, first_response_id, moment, avg(volume) as ma_vol,
+           case when count(y) >= 2 then regr_slope(y, -back) end as slope
+    from frames group by all
+)
+select symbol, date, first_response_id,
+       max(slope) filter (where moment = 'then') as slope_then, max(ma_vol) filter (where moment = 'then') as ma_vol_then,
+       max(slope) filter (where moment = 'now') as slope_now, max(ma_vol) filter (where moment = 'now') as ma_vol_now
+from trends group by all
+""")
+
+COMPACT_LANDING_SQL = _with(FLATTENED_BARS_CTE, """
+, latest as (
+    select max(response_id) as response_id from text_bars where symbol is not null and date is not null
+    group by symbol, date
+)
+select response_id, coalesce(e.bars, 0) as bars, coalesce(l.used, 0) as used, l.used is not null as kept
+from quote_responses
+left join (select response_id, count(*) as bars from text_bars group by 1) e using (response_id)
+left join (select response_id, count(*) as used from latest group by 1) l using (response_id)
+""")
+
+SECTOR_INDEX_SQL = _with(LATEST_BARS_CTE, r"""
+, sectors as (
+    select upper(regexp_replace(e->>'Symbol', '^\s+|\s+$', '', 'g')) as symbol, e->>'Sector' as sector
+    from constituent_files, unnest(cast(body::JSON as JSON[])) with ordinality as u(e, place)
+    where e->>'Sector' is not null
+    qualify row_number() over (partition by symbol order by loaded_at desc, file_id desc, place) = 1
+),
+returns as (
+    select symbol, date, cast(close as double) / nullif(lag(close) over (partition by symbol order by date), 0) - 1 as ret
+    from bars
+),
+daily as (
+    select coalesce(s.sector, 'Unclassified') as sector, date, count(*) as members, avg(ret) as mean_return
+    from returns left join sectors s using (symbol) where ret is not null group by 1, 2
 )
-select symbol, date, row_number() over w as version, open, high, low, close, volume,
-       response_id as from_response_id, lead(response_id) over w as to_response_id
-from compared where begins window w as (partition by symbol, date order by response_id)
+select *, 100 * product(1 + mean_return) over (partition by sector order by date) as level from daily
 """)
 
 DOWNLOAD_PLAN_SQL = _with(LATEST_BARS_CTE, r"""
@@ -797,4 +855,7 @@ def reference_sql() -> dict[str, str]:
         "overlapping_runs": OVERLAPPING_RUNS_SQL,
         "overdue_runs_stream": OVERDUE_RUNS_SQL,
         "arrival_sessions": ARRIVAL_SESSIONS_SQL,
+        "features_as_first_known": FEATURES_AS_FIRST_KNOWN_SQL,
+        "compact_landing": COMPACT_LANDING_SQL,
+        "sector_index": SECTOR_INDEX_SQL,
     }
