@@ -26,6 +26,35 @@ def test_licenses(spark):
     assert licenses.find_licenses(docs.limit(0), licenses.license_templates(spark)).count() == 0
 
 
+def test_related_licenses_are_told_apart(spark):
+    gnu = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by "
+           "the Free Software Foundation{} either version {} of the License, or (at your option) any later version. It comes without warranty.")
+    bsd = ("Redistribution and use in source and binary forms are permitted. 2. Redistributions in binary form must reproduce the above "
+           "copyright notice in the documentation and/or other materials provided with the distribution. {}THIS SOFTWARE IS PROVIDED BY "
+           "THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\" AND ANY EXPRESS OR IMPLIED WARRANTIES ARE DISCLAIMED.")
+    third = ("3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
+             "derived from this software without specific prior written permission. ")
+    texts = {"GPL-3.0": gnu.format("General Public License", ",", "3"), "GPL-2.0": gnu.format("General Public License", ";", "2"),
+             "AGPL-3.0": gnu.format("Affero General Public License", ",", "3"),
+             "LGPL-3.0": gnu.format("Lesser General Public License", ",", "3"),
+             "LGPL-2.1": gnu.format("Lesser General Public License", ";", "2.1"),
+             "BSD-2-Clause": bsd.format(""), "BSD-3-Clause": bsd.format(third),
+             "Unlicense": "This is free and unencumbered software released into the public domain."}
+    both = texts["AGPL-3.0"] + " " + texts["GPL-3.0"]
+    docs = spark.createDataFrame([(i, t, "s") for i, t in enumerate([*texts.values(), both])], DOCS)
+    want = {(i, name) for i, name in enumerate(texts)} | {(len(texts), "AGPL-3.0"), (len(texts), "GPL-3.0")}
+    templates = licenses.license_templates(spark)
+    for most in (licenses.MOST_MINIMA, 100):  # the second takes several passes
+        assert {(r.doc_id, r.license) for r in licenses.find_licenses(docs, templates, most_minima=most).collect()} == want
+
+
+def test_many_notices_in_one_text_take_linear_time(spark):
+    notice = "This work is licensed under a Creative Commons Attribution 4.0 International License and w{} more. "
+    docs = spark.createDataFrame([(1, "".join(notice.format(i) for i in range(20_000)), "s")], DOCS)
+    found = licenses.find_licenses(docs, licenses.license_templates(spark)).collect()
+    assert [tuple(r) for r in found] == [(1, "CC-BY-4.0", 1.0, 1)]
+
+
 def test_boilerplate(spark):
     shared, near, own = "Read our cookie policy here", "This line is on four sites only", "Some text of page number "
     rows = [(i, f"{own}{i}\n{shared}\n{own}{i} again, and more of it" + (f"\n{near}" if i < 4 else ""), f"s{i % 6}") for i in range(40)]
