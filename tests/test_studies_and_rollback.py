@@ -2,6 +2,7 @@
 
 from datetime import datetime, timedelta
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from quotelake import jobs
@@ -43,6 +44,20 @@ def test_peers_do_not_depend_on_blocks(spark, small):
     assert peers.peer_correlations(bars.limit(0)).count() == 0
 
 
+def test_blocks_of_returns_compare_as_single_series_do():
+    rng = np.random.default_rng(1)
+    returns = rng.normal(0, 0.02, (300, 200))
+    returns[rng.random(returns.shape) < 0.4] = np.nan
+    returns[0], returns[1], returns[2] = 0, 0.01, 0.01 + returns[3] * 1e-7  # flat, steady, and hardly varying
+    returns[4, 100:] = 0
+    close, days = peers.block_correlations(returns[:290], returns, 60)
+    for row in range(290):
+        want, shared = peers.correlations(returns[row], returns, 60)
+        np.testing.assert_allclose(close[row], want, atol=1e-10)
+        assert (days[row] == shared).all()
+    assert np.isnan(close[:2]).all() and not np.isnan(close[2, 3])
+
+
 def test_a_flat_price_is_no_rising_trend(spark):
     flat = [("A", datetime(2020, 1, 1) + timedelta(n), *["0.1"] * 4, 1) for n in range(40)]
     text = BARS.replace("decimal(13,4)", "string")
