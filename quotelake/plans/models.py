@@ -17,7 +17,7 @@ from quotelake.operators import features as FT
 from quotelake.operators import markov as M
 from quotelake.operators import quality as Q
 from quotelake.plans import storage
-from quotelake.session import checkpoint_root
+from quotelake.session import new_work_dir
 
 TEXT_MODEL = "historical_1d_quotes"
 CLEANSED_MODEL = "historical_1d_quotes_cleansed"
@@ -43,7 +43,8 @@ def materialize(df: DataFrame, path: str, mode: str = "overwrite", buckets: int
     ``overwrite`` replaces the buckets written (dynamic partition
     overwrite), so rerunning over the same input keeps one copy of every
     row. A replay of some symbols carries the other symbols of their buckets
-    over unchanged. ``replace_all`` replaces the whole table instead.
+    over unchanged; it reads ``df`` twice, first for its symbols.
+    ``replace_all`` replaces the whole table instead.
     ``append`` adds the rows again. Files are sorted by symbol and date, so a
     reader of one symbol skips most of them; a large bucket is written by
     several tasks.
@@ -53,10 +54,11 @@ def materialize(df: DataFrame, path: str, mode: str = "overwrite", buckets: int
     out = df.withColumn("symbol_bucket", symbol_bucket(buckets))
     spark = df.sparkSession
     if mode == "overwrite" and not replace_all and storage.has_data(spark, path):
-        checkpoint_root(spark)
+        # As a small table of known size, the symbols can be sent to the rows they are compared with.
+        written = storage.stored(df.select("symbol").distinct(), f"{new_work_dir(spark, 'replaced')}/symbols")
         kept = (spark.read.parquet(path)
-                .join(out.select("symbol_bucket").distinct(), "symbol_bucket", "left_semi")
-                .join(df.select("symbol").distinct(), "symbol", "left_anti"))
+                .join(written.select(symbol_bucket(buckets).alias("symbol_bucket")).distinct(), "symbol_bucket", "left_semi")
+                .join(written, "symbol", "left_anti"))
         # Written elsewhere first: a table can't be read while it is replaced.
         out = out.unionByName(kept.checkpoint())
     order = [c for c in ("symbol_bucket", "symbol", "date") if c in out.columns]

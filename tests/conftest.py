@@ -32,3 +32,24 @@ def small(data_root):
 @pytest.fixture(scope="session")
 def tiny(data_root):
     return os.path.join(data_root, "sf0.001")
+
+
+@pytest.fixture()
+def responses_read(spark, monkeypatch):
+    """Counts the responses that bar jobs read, again for each time they read them."""
+    from quotelake import jobs
+
+    read = spark.sparkContext.accumulator(0)
+    plain = jobs._responses
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    def counted(tables):
+        responses = plain(tables)
+        return responses.mapInArrow(count, responses.schema)
+
+    monkeypatch.setattr(jobs, "_responses", counted)
+    return read

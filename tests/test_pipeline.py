@@ -233,6 +233,11 @@ def test_materialized_model_equals_features(spark, tiny):
     assert a.count() == b.count() and a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
+def test_a_model_written_twice_reads_the_responses_once(spark, tiny, responses_read):
+    assert jobs.materialize_model(spark, tiny).count() > 0
+    assert responses_read.value == spark.read.parquet(f"{tiny}/quote_responses.parquet").count()
+
+
 def test_upsert_ends_at_dedupe(spark, small):
     merged = jobs.upsert_daily_bars(spark, small)
     bars = jobs.dedupe_bars(spark, small)
