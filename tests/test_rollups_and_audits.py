@@ -60,6 +60,11 @@ def test_ordered_models(spark, tiny):
     assert report["trend_features"].rows == jobs.trend_features(spark, tiny).count()
 
 
+def test_ordered_models_read_the_responses_once(spark, tiny, responses_read):
+    assert jobs.publish_ordered_models(spark, tiny).count() == 4
+    assert responses_read.value == spark.read.parquet(f"{tiny}/quote_responses.parquet").count()
+
+
 def test_saved_responses(spark, tmp_path):
     texts = {1: " {\"a\": 1}\r\n", 2: "", 3: "<html>é\n\n", 4: '{"data":{"symbol":"S","tradesTable":{"rows":[{},{}]}}}'}
 
